@@ -24,6 +24,13 @@ CSV_OPTIONS = {
 }
 
 
+# Reading: an unquoted empty field is handed over as this marker and turned into
+# NULL, while a quoted empty field stays empty text.  (With an empty marker the
+# two would both become NULL.)  A value consisting of exactly this control
+# character would also read as NULL.
+READ_NULL_MARKER = "\u0000"
+
+
 class ExtractLoadError(ValueError):
     """A CSV extract whose header or values do not fit the table's schema."""
 
@@ -42,6 +49,8 @@ def read_csv(spark: SparkSession, table: str, schema: T.StructType, path: str) -
     """
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
