@@ -37,18 +37,19 @@ def is_valid_change() -> Column:
     return invalid_reason().isNull()
 
 
+def quarantine_rows(feed: DataFrame) -> DataFrame:
+    """Invalid feed rows with the reason, repeats kept (usable on a stream)."""
+    return feed.select(
+        "change_id", "received_at", "subscription_id", "change_type", "changed_at", invalid_reason().alias("reason")
+    ).where(F.col("reason").isNotNull())
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be applied, one per delivery, with the reason.
 
     Values inside valid rows (a negative MRR, an unknown status) are not reasons.
     """
-    return (
-        feed.select(
-            "change_id", "received_at", "subscription_id", "change_type", "changed_at", invalid_reason().alias("reason")
-        )
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    return quarantine_rows(feed).distinct()
 
 
 def valid_changes(feed: DataFrame) -> DataFrame:
