@@ -134,9 +134,14 @@ GROUP BY ALL
 """
 
 
+# After the whole feed is consumed the incremental store holds the post-feed mart.
+RECONCILIATION_INCREMENTAL_REFRESH_SQL = MERGED_RECONCILIATION_SQL
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL of the change-feed jobs by query name."""
     return {
+        "reconciliation_incremental_refresh": RECONCILIATION_INCREMENTAL_REFRESH_SQL,
         "subscription_change_merge": SUBSCRIPTION_CHANGE_MERGE_SQL,
         "change_feed_quarantine": CHANGE_FEED_QUARANTINE_SQL,
         "change_delivery_dedup": CHANGE_DELIVERY_DEDUP_SQL,
