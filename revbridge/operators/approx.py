@@ -1,8 +1,9 @@
 """Approximate aggregates for dashboards over very large tables.
 
 All of them are single-pass, mergeable sketches evaluated by Spark's partial
-aggregation: HyperLogLog++ for distinct counts and the Greenwald-Khanna based
-``percentile_approx`` for quantiles, each with a stated error bound.
+aggregation: a DataSketches HyperLogLog for distinct counts and the
+Greenwald-Khanna based ``percentile_approx`` for quantiles, each with a stated
+error bound.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from revbridge.session import ensure_checkpoint_dir
 TOTAL = "decimal(38,2)"
 
 
-def approx_active_subscriptions(snapshot: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_active_subscriptions(snapshot: DataFrame, lg_k: int = 16) -> DataFrame:
     """Approximate distinct subscriptions and exact MRR per snapshot month.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ estimate;
-    0.005 keeps the error well inside 2% at four standard deviations.
+    The sketch has ``2**lg_k`` buckets: at 16 its relative standard error is
+    about 0.4%, so a 2% tolerance sits five standard errors out.  The sketch is
+    a compact binary buffer (about 32 KB), which keeps the aggregate inside
+    generated code; Spark's HLL++ at a comparable error needs thousands of
+    buffer fields.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("subscription_id", lg_k))
     return snapshot.groupBy("report_month").agg(
-        F.approx_count_distinct("subscription_id", rsd).cast("double").alias("approx_subscriptions"),
+        estimate.cast("double").alias("approx_subscriptions"),
         F.sum("mrr_amount").cast(TOTAL).alias("total_mrr"),
     )
 
