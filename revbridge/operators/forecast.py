@@ -19,12 +19,13 @@ from revbridge.functions.dates import add_months, month_window
 
 def segment_monthly_mrr(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     """Total MRR per (segment, month); rows of unknown accounts drop out."""
+    from revbridge.operators.reports import account_segments
+
     pre = snapshot.groupBy("report_month", "crm_account_id").agg(F.sum("mrr_amount").alias("mrr"))
-    dims = accounts.select(F.col("account_id").alias("crm_account_id"), "segment")
     return (
-        pre.join(dims, "crm_account_id")
+        pre.join(account_segments(accounts), "crm_account_id")
         .groupBy("segment", "report_month")
-        .agg(F.sum("mrr").cast("decimal(38,2)").alias("total_mrr"))
+        .agg(F.sum(F.col("mrr") * F.col("copies")).cast("decimal(38,2)").alias("total_mrr"))
     )
 
 

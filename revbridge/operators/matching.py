@@ -43,25 +43,39 @@ def match_subscriptions(opportunities: DataFrame, subscriptions: DataFrame) -> D
 
     One row per deal and matching subscription (exact text equality), or one row
     with NULL billing columns for an unbilled deal; repeated rows multiply.
-    Subscriptions naming no deal drop out.  The join shuffles both sides on the
-    deal id, which is nearly unique, so no key is hot; subscriptions with a NULL
-    reference are removed before the exchange because they can never match.
+    Subscriptions naming no deal drop out, and those with a NULL reference are
+    removed before any exchange because they can never match.
+
+    The outer join is written as an inner join plus the unmatched deals, found
+    by an anti-join against the distinct billing references.  Adaptive execution
+    can split a hot key on either side of the inner join, and the distinct keys
+    collapse any group of repeated references before the shuffle, so no single
+    deal id (or group of copied subscription rows) lands in one task; a plain
+    left join could only split the deal side.  Both branches read the deals
+    through the same exchange, which Spark reuses.
     """
-    subs = subscriptions.where(F.col("crm_opportunity_id").isNotNull()).select(
-        "crm_opportunity_id",
-        "subscription_id",
-        "subscription_status",
-        "subscription_start_date",
-        "subscription_end_date",
-        "mrr_amount",
-        "actual_term_months",
-        "is_active",
-        "is_canceled",
-    )
+    subs = subscriptions.where(F.col("crm_opportunity_id").isNotNull()).select(*_SUB_COLUMNS)
     o = opportunities.alias("o")
-    s = subs.alias("s")
-    joined = o.join(s, F.col("o.opportunity_id") == F.col("s.crm_opportunity_id"), "left")
-    return joined.select(*[F.col(c) for c in MATCHED_COLUMNS])
+    matched = o.join(subs.alias("s"), F.col("o.opportunity_id") == F.col("s.crm_opportunity_id"), "inner")
+    refs = subs.select(F.col("crm_opportunity_id").alias("ref")).distinct()
+    unmatched = o.join(refs, F.col("o.opportunity_id") == F.col("ref"), "left_anti").select(
+        "o.*", *[F.lit(None).cast(subs.schema[c].dataType).alias(c) for c in _SUB_COLUMNS]
+    )
+    cols = [F.col(c) for c in MATCHED_COLUMNS]
+    return matched.select(*cols).unionByName(unmatched.select(*cols))
+
+
+_SUB_COLUMNS = [
+    "crm_opportunity_id",
+    "subscription_id",
+    "subscription_status",
+    "subscription_start_date",
+    "subscription_end_date",
+    "mrr_amount",
+    "actual_term_months",
+    "is_active",
+    "is_canceled",
+]
 
 
 def with_variances(matched: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ TOTAL = "decimal(38,2)"
 
 def account_mrr_monthly(snapshot: DataFrame) -> DataFrame:
     """MRR, ARR and distinct subscriptions per (account, month); NULL account kept."""
-    return snapshot.groupBy("crm_account_id", "report_month").agg(
-        F.count_distinct("subscription_id").alias("subscriptions"),
-        F.sum("mrr_amount").cast(TOTAL).alias("mrr"),
-        F.sum("arr_amount").cast(TOTAL).alias("arr"),
-    )
+    from revbridge.operators.reports import distinct_with_sums
+
+    sums = {"mrr": F.col("mrr_amount"), "arr": F.col("arr_amount")}
+    return distinct_with_sums(
+        snapshot, ["crm_account_id", "report_month"], "subscription_id", sums, "subscriptions"
+    ).select("crm_account_id", "report_month", "subscriptions", "mrr", "arr")
 
 
 def paired_months(account_mrr: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:

@@ -55,6 +55,21 @@ def executive_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def distinct_with_sums(df: DataFrame, keys: list[str], distinct_col: str, sums: dict, count_name: str) -> DataFrame:
+    """Exact distinct count of ``distinct_col`` plus sums, per ``keys``.
+
+    Aggregates twice, first per (keys, distinct value) and then per keys,
+    instead of Spark's single-step rewrite that expands every row in two.  Both
+    steps combine partially before their shuffle, sums of sums are exact, and a
+    sum stays NULL when all of its inputs are.
+    """
+    first = df.groupBy(*keys, distinct_col).agg(*[F.sum(expr).alias(name) for name, expr in sums.items()])
+    return first.groupBy(*keys).agg(
+        F.count(distinct_col).alias(count_name),
+        *[_sum(name).alias(name) for name in sums],
+    )
+
+
 def mrr_trend(snapshot: DataFrame) -> DataFrame:
     """Monthly MRR and ARR with the clean and at-risk parts, newest month first.
 
@@ -63,57 +78,71 @@ def mrr_trend(snapshot: DataFrame) -> DataFrame:
     the total.
     """
     mrr = F.col("mrr_amount")
+    sums = {
+        "total_mrr": mrr,
+        "total_arr": F.col("arr_amount"),
+        "clean_mrr": F.when(F.col("reconciliation_status") == "Matched", mrr).otherwise(F.lit(0)),
+        "at_risk_mrr": F.when(F.col("data_quality_severity") == "Critical", mrr).otherwise(F.lit(0)),
+    }
     return (
-        snapshot.groupBy("report_month")
-        .agg(
-            F.count_distinct("subscription_id").alias("active_subscriptions"),
-            _sum(mrr).alias("total_mrr"),
-            _sum("arr_amount").alias("total_arr"),
-            _sum(F.when(F.col("reconciliation_status") == "Matched", mrr).otherwise(F.lit(0))).alias("clean_mrr"),
-            _sum(F.when(F.col("data_quality_severity") == "Critical", mrr).otherwise(F.lit(0))).alias("at_risk_mrr"),
-        )
+        distinct_with_sums(snapshot, ["report_month"], "subscription_id", sums, "active_subscriptions")
+        .select("report_month", "active_subscriptions", *sums)
         .orderBy(F.desc("report_month"))
     )
 
 
+def account_segments(accounts: DataFrame) -> DataFrame:
+    """Distinct (account, segment, region) with the number of account rows holding it.
+
+    A join to this instead of the raw account rows gives the same totals when
+    sums are weighted by ``copies``, while any group of repeated account rows
+    collapses map-side to one row: no account id can be hot on the dimension
+    side of a join.
+    """
+    return accounts.groupBy(F.col("account_id").alias("crm_account_id"), "segment", "region").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+def _weighted(c: str) -> F.Column:
+    return F.col(c) * F.col("copies")
+
+
 def _segment_rows(snapshot: DataFrame, accounts: DataFrame, keys: list[str]) -> DataFrame:
     """Snapshot rows pre-summed per (keys, account, subscription), joined to accounts.
 
     Summing before the join shrinks the join input and keeps the distinct
     subscription count exact; an account present in several account rows joins
-    each of them, and snapshot rows of unknown accounts drop out.
+    each of them (sums weighted by the copies of each distinct account row),
+    and snapshot rows of unknown accounts drop out.
     """
     pre = snapshot.groupBy(*keys, "crm_account_id", "subscription_id").agg(
         F.sum("mrr_amount").alias("mrr"),
         F.sum("arr_amount").alias("arr"),
     )
-    dims = accounts.select(F.col("account_id").alias("crm_account_id"), "segment", "region")
-    return pre.join(dims, "crm_account_id", "inner")
+    joined = pre.join(account_segments(accounts), "crm_account_id", "inner")
+    return joined.select(*keys, "crm_account_id", "subscription_id", "segment", "region",
+                         _weighted("mrr").alias("mrr"), _weighted("arr").alias("arr"))
+
+
+def _segment_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    sums = {"total_mrr": F.col("mrr"), "total_arr": F.col("arr")}
+    return distinct_with_sums(rows, keys, "subscription_id", sums, "active_subscriptions").select(
+        *keys, "active_subscriptions", "total_mrr", "total_arr"
+    )
 
 
 def mrr_by_segment(snapshot: DataFrame, accounts: DataFrame, as_of: dt.date) -> DataFrame:
     """Current month's subscriptions, MRR and ARR per segment and region."""
     current = dt.date(as_of.year, as_of.month, 1)
     rows = _segment_rows(snapshot.where(F.col("report_month") == F.lit(current)), accounts, [])
-    return (
-        rows.groupBy("segment", "region")
-        .agg(
-            F.count_distinct("subscription_id").alias("active_subscriptions"),
-            _sum("mrr").alias("total_mrr"),
-            _sum("arr").alias("total_arr"),
-        )
-        .orderBy(F.desc("total_mrr"), "segment", "region")
-    )
+    return _segment_totals(rows, ["segment", "region"]).orderBy(F.desc("total_mrr"), "segment", "region")
 
 
 def mrr_trend_by_segment(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly subscriptions, MRR and ARR per segment and region."""
     rows = _segment_rows(snapshot, accounts, ["report_month"])
-    return rows.groupBy("report_month", "segment", "region").agg(
-        F.count_distinct("subscription_id").alias("active_subscriptions"),
-        _sum("mrr").alias("total_mrr"),
-        _sum("arr").alias("total_arr"),
-    )
+    return _segment_totals(rows, ["report_month", "segment", "region"])
 
 
 def orphan_summary(fact: DataFrame) -> DataFrame:
@@ -195,10 +224,6 @@ def source_profile(opportunities: DataFrame, subscriptions: DataFrame) -> DataFr
     )
 
 
-def _account_dims(accounts: DataFrame) -> DataFrame:
-    return accounts.select(F.col("account_id").alias("crm_account_id"), "segment", "region")
-
-
 def reconciliation_by_segment(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Deals, impact and expected MRR per segment, region and status.
 
@@ -211,11 +236,13 @@ def reconciliation_by_segment(fact: DataFrame, accounts: DataFrame) -> DataFrame
         F.sum("annual_financial_impact").alias("impact"),
         F.sum("crm_expected_mrr").alias("expected"),
     )
-    joined = pre.join(_account_dims(accounts), "crm_account_id", "left")
+    joined = pre.join(account_segments(accounts), "crm_account_id", "left").withColumn(
+        "copies", F.coalesce(F.col("copies"), F.lit(1))
+    )
     return joined.groupBy("segment", "region", "reconciliation_status").agg(
-        F.sum("deals").cast("bigint").alias("deals"),
-        _sum("impact").alias("total_financial_impact"),
-        _sum("expected").alias("expected_mrr"),
+        F.sum(_weighted("deals")).cast("bigint").alias("deals"),
+        _sum(_weighted("impact")).alias("total_financial_impact"),
+        _sum(_weighted("expected")).alias("expected_mrr"),
     )
 
 
@@ -236,12 +263,16 @@ def zombie_leakage_by_segment(zombies: DataFrame, accounts: DataFrame) -> DataFr
         F.sum("annual_revenue_at_risk").alias("annual"),
         F.sum("total_revenue_leaked").alias("leaked"),
     )
-    joined = pre.join(_account_dims(accounts), "crm_account_id", "left")
-    return joined.groupBy("segment", "region").agg(
-        F.count_distinct("subscription_id").alias("zombies"),
-        _sum("monthly").alias("monthly_leakage"),
-        _sum("annual").alias("annual_at_risk"),
-        _sum("leaked").alias("total_leaked"),
+    joined = pre.join(account_segments(accounts), "crm_account_id", "left").withColumn(
+        "copies", F.coalesce(F.col("copies"), F.lit(1))
+    )
+    sums = {
+        "monthly_leakage": _weighted("monthly"),
+        "annual_at_risk": _weighted("annual"),
+        "total_leaked": _weighted("leaked"),
+    }
+    return distinct_with_sums(joined, ["segment", "region"], "subscription_id", sums, "zombies").select(
+        "segment", "region", "zombies", *sums
     )
 
 
