@@ -175,6 +175,14 @@ def zombie_subscriptions(fact: DataFrame, as_of: dt.date, run_ts: dt.datetime) -
     )
 
 
+def month_spine(spark, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """First-of-month dates of the snapshot window (``lookback_months + 1`` rows)."""
+    first, last = month_window(as_of, lookback_months)
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("report_month")
+    )
+
+
 def live_months(fact: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Expand billed fact rows into the window months they were live.
 
