@@ -170,14 +170,12 @@ def refresh(
     return nxt
 
 
-# Slice ends used when a caller gives none: half a month, then month ends, a
-# repeated slice, and finally everything that has arrived.
+# Slice ends used when a caller gives none: a month, the same slice again, six
+# more weeks, and finally everything that has arrived.
 DEFAULT_SLICE_ENDS: tuple[dt.datetime | None, ...] = (
-    dt.datetime(2025, 1, 16, tzinfo=dt.timezone.utc),
     dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc),
     dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc),
-    dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc),
     None,
 )
 

@@ -26,6 +26,22 @@ from revbridge.operators import changes
 from revbridge.schemas import SUBSCRIPTION_CHANGES, SUBSCRIPTION_STATE_COLUMNS
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared
+    folder) instead of executor heap, unless another provider was chosen.
+
+    The state holds one winner per subscription ever changed, which grows with
+    the billing table.  The provider is fixed in a query's checkpoint at its
+    first start, so this only affects new queries.
+    """
+    if spark.conf.get(STATE_STORE_KEY, "").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 WINNER_COLUMNS = ["subscription_id", "changed_at", "change_id", "change_type", *SUBSCRIPTION_STATE_COLUMNS]
 
 
@@ -107,6 +123,7 @@ def run_change_stream(
     max_files_per_trigger: int = 1,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
+    use_rocksdb_state_store(spark)
     ensure_base(spark, subscriptions, state_dir)
     queries = [
         start_quarantine(spark, landing_dir, state_dir, True, max_files_per_trigger),

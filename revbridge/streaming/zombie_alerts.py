@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.functions.money import annualize
 from revbridge.schemas import STAGE_CHURNED
-from revbridge.streaming.change_stream import feed_stream, winners
+from revbridge.streaming.change_stream import feed_stream, use_rocksdb_state_store, winners
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
 FLAG_SCHEMA = T.StructType([
@@ -127,6 +127,7 @@ def run_zombie_alerts(
     max_files_per_trigger: int = 1,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
+    use_rocksdb_state_store(spark)
     churned = churned_deals(opportunities)
     ensure_alert_base(spark, subscriptions, churned, state_dir)
     start_zombie_alerts(spark, landing_dir, state_dir, churned, True, max_files_per_trigger).awaitTermination()
