@@ -47,6 +47,20 @@ FACT_COLUMNS = [
     "updated_at",
 ]
 
+ACCOUNT_DIMENSION_COLUMNS = [
+    "account_id",
+    "account_name",
+    "segment",
+    "region",
+    "is_enterprise",
+    "is_mid_market",
+    "is_smb",
+    "is_amer",
+    "is_emea",
+    "is_apac",
+    "updated_at",
+]
+
 SUBSCRIPTION_MRR_COLUMNS = [
     "subscription_id",
     "opportunity_id",

@@ -71,7 +71,7 @@ def read_mart(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A mart written by :func:`build_marts`, columns in their defined order."""
     df = spark.read.parquet(f"{output_dir}/{name}")
     order = {
-        "account_dimension": None,
+        "account_dimension": marts.ACCOUNT_DIMENSION_COLUMNS,
         "reconciliation_fact": marts.FACT_COLUMNS,
         "subscription_mrr": marts.SUBSCRIPTION_MRR_COLUMNS,
         "zombie_subscriptions": marts.ZOMBIE_COLUMNS,

@@ -11,12 +11,13 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revbridge.operators import diagnostics, marts, reports
 from revbridge.operators.matching import deal_billing_match as _match
 from revbridge.plans import inputs
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS, VARIANCE_TOLERANCE
+from revbridge.session import new_work_dir
+from revbridge.sources.sinks import publish_table
 from revbridge.sources.tables import read_source
 
 
@@ -35,26 +36,46 @@ def deal_billing_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return _match(inputs.staged_opportunities(spark, source_dir), inputs.staged_subscriptions(spark, source_dir))
 
 
-def reconciliation_fact(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The central reconciliation mart: status, severity and impact per pair."""
-    return inputs.fact(spark, source_dir, run_ts)
+def _stored_mart(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Replace mart ``name`` under ``output_dir`` with ``df``; return the stored table."""
+    from revbridge.plans.builds import read_mart
 
+    root = output_dir or new_work_dir(spark, name)
+    publish_table(df, f"{root}/{name}", partition_by=["report_month"] if name == "mrr_snapshot_monthly" else ())
+    return read_mart(spark, root, name)
 
-def account_dimension(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Accounts with one flag per segment and region."""
-    return inputs.accounts_dim(spark, source_dir, run_ts)
+
+def reconciliation_fact(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the central reconciliation mart (status, severity and impact per pair)."""
+    return _stored_mart(spark, inputs.fact(spark, source_dir, run_ts), "reconciliation_fact", output_dir)
+
+
+def account_dimension(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the account dimension with one flag per segment and region."""
+    return _stored_mart(spark, inputs.accounts_dim(spark, source_dir, run_ts), "account_dimension", output_dir)
 
 
-def subscription_mrr(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Subscription-grain MRR and ARR mart."""
-    return marts.subscription_mrr(inputs.fact(spark, source_dir, run_ts), run_ts)
+def subscription_mrr(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the subscription-grain MRR and ARR mart."""
+    df = marts.subscription_mrr(inputs.fact(spark, source_dir, run_ts), run_ts)
+    return _stored_mart(spark, df, "subscription_mrr", output_dir)
 
 
 def zombie_subscriptions(
-    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Active subscriptions of churned deals with revenue leaked so far."""
-    return inputs.zombies(spark, source_dir, as_of, run_ts)
+    """Write the zombie mart: active subscriptions of churned deals with leakage."""
+    return _stored_mart(spark, inputs.zombies(spark, source_dir, as_of, run_ts), "zombie_subscriptions", output_dir)
 
 
 def mrr_snapshot_monthly(
@@ -63,9 +84,11 @@ def mrr_snapshot_monthly(
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     lookback_months: int = LOOKBACK_MONTHS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """One row per billed subscription and window month it was live."""
-    return inputs.snapshot(spark, source_dir, as_of, run_ts, lookback_months)
+    """Write the monthly snapshot, partitioned by month; months that left the window go."""
+    df = inputs.snapshot(spark, source_dir, as_of, run_ts, lookback_months)
+    return _stored_mart(spark, df, "mrr_snapshot_monthly", output_dir)
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +197,8 @@ def upcoming_renewals(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 90
 ) -> DataFrame:
     """Active subscriptions ending within the renewal window."""
-    return reports.upcoming_renewals(subscription_mrr(spark, source_dir), as_of, window_days)
+    sub_mrr = marts.subscription_mrr(inputs.fact(spark, source_dir), DEFAULT_RUN_TS)
+    return reports.upcoming_renewals(sub_mrr, as_of, window_days)
 
 
 def active_past_end(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

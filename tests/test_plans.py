@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from revbridge.operators.matching import MATCHED_COLUMNS, match_subscriptions
 from revbridge.operators.staging import stage_opportunities, stage_subscriptions
-from revbridge.plans import reporting
+from revbridge.plans import inputs, reporting
 from revbridge.schemas import OPPORTUNITIES, SUBSCRIPTIONS
 
 
@@ -17,7 +17,7 @@ def _plan(df) -> str:
 
 
 def test_snapshot_needs_no_range_join_and_no_python(spark, sf_small):
-    plan = _plan(reporting.mrr_snapshot_monthly(spark, sf_small))
+    plan = _plan(inputs.snapshot(spark, sf_small))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "Generate" in plan
     assert "EvalPython" not in plan
