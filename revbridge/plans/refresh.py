@@ -79,9 +79,10 @@ def _live(state: DataFrame) -> DataFrame:
     )
 
 
-def _layers(spark: SparkSession, root: str, upto: int) -> DataFrame:
+def _layers(spark: SparkSession, root: str, upto: int, base: int = 0) -> DataFrame:
+    """Layers ``base`` to ``upto``; partition pruning skips the other versions."""
     df = spark.read.option("basePath", root).parquet(root)
-    return df.where(F.col("v") <= upto)
+    return df.where((F.col("v") >= base) & (F.col("v") <= upto))
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     done = latest_commit(spark, store_dir)
     if done is None:
         raise FileNotFoundError(f"no committed reconciliation store under {store_dir}")
-    facts = _layers(spark, f"{store_dir}/fact", done[0])
+    facts = _layers(spark, f"{store_dir}/fact", done[0], done[1].get("base", 0))
     newest = F.max("v").over(Window.partitionBy("opportunity_id"))
     return facts.withColumn("__newest", newest).where(F.col("v") == F.col("__newest")).drop("__newest", "v")
 
@@ -125,6 +126,7 @@ def refresh(
         done = (0, {"received_at": None})
     version, payload = done
     position = payload.get("received_at")
+    base = payload.get("base", 0)
     feed = read_source(spark, "subscription_changes", source_dir)
     window = F.lit(True)
     if position is not None:
@@ -140,11 +142,11 @@ def refresh(
         last = arrived.agg(F.max("received_at")).first()[0]
         new_position = last.replace(tzinfo=dt.timezone.utc).isoformat() if last is not None else position
     if slice_rows.isEmpty():
-        commit(spark, store_dir, version + 1, {"received_at": new_position})
+        commit(spark, store_dir, version + 1, {"received_at": new_position, "base": base})
         return version + 1
 
     nxt = version + 1
-    stored_subs = _layers(spark, f"{store_dir}/subs", version).drop("v")
+    stored_subs = _layers(spark, f"{store_dir}/subs", version, base).drop("v")
     touched = slice_rows.select("subscription_id").distinct()
     before = _latest(stored_subs.join(touched, "subscription_id", "left_semi"))
     after = _latest(before.unionByName(slice_rows))
@@ -157,7 +159,7 @@ def refresh(
         .where(F.col("opportunity_id").isNotNull())
         .distinct()
     )
-    all_subs = _live(_latest(_layers(spark, f"{store_dir}/subs", nxt).drop("v")))
+    all_subs = _live(_latest(_layers(spark, f"{store_dir}/subs", nxt, base).drop("v")))
     deal_subs = all_subs.join(
         deals.withColumnRenamed("opportunity_id", "crm_opportunity_id"), "crm_opportunity_id", "left_semi"
     )
@@ -166,7 +168,28 @@ def refresh(
     )
     fact = reconciliation_fact(reconcile(opps, stage_subscriptions(deal_subs)), run_ts)
     fact.write.mode("overwrite").parquet(f"{store_dir}/fact/v={nxt}")
-    commit(spark, store_dir, nxt, {"received_at": new_position})
+    commit(spark, store_dir, nxt, {"received_at": new_position, "base": base})
+    return nxt
+
+
+def compact(spark: SparkSession, store_dir: str) -> int:
+    """Fold all committed layers into one full version and make it the new base.
+
+    Readers then read from the new base only, so the cost of a refresh stays
+    proportional to the data, not to the number of earlier runs.  Versions
+    below the base are no longer read; removing them is left to the storage
+    retention policy.  Returns the new version.
+    """
+    done = latest_commit(spark, store_dir)
+    if done is None:
+        raise FileNotFoundError(f"no committed reconciliation store under {store_dir}")
+    version, payload = done
+    base = payload.get("base", 0)
+    nxt = version + 1
+    subs = _latest(_layers(spark, f"{store_dir}/subs", version, base).drop("v"))
+    subs.write.mode("overwrite").parquet(f"{store_dir}/subs/v={nxt}")
+    read_store(spark, store_dir).write.mode("overwrite").parquet(f"{store_dir}/fact/v={nxt}")
+    commit(spark, store_dir, nxt, {"received_at": payload.get("received_at"), "base": nxt})
     return nxt
 
 
@@ -186,9 +209,15 @@ def reconciliation_incremental_refresh(
     slice_ends: Sequence[dt.datetime | None] = DEFAULT_SLICE_ENDS,
     store_dir: str | None = None,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
+    compact_after: int = 3,
 ) -> DataFrame:
-    """Build the store once, consume the feed slice by slice, return the mart."""
+    """Build the store once, consume the feed slice by slice, return the mart.
+
+    After every ``compact_after`` refreshes the layers are folded into a new base.
+    """
     store = store_dir or new_work_dir(spark, "reconciliation_store")
-    for end in slice_ends:
+    for i, end in enumerate(slice_ends, start=1):
         refresh(spark, source_dir, store, end, run_ts)
+        if compact_after and i % compact_after == 0:
+            compact(spark, store)
     return read_store(spark, store).select(*MERGED_RECONCILIATION_COLUMNS)

@@ -55,3 +55,16 @@ def test_only_changed_deals_are_rewritten(spark, sf_mid, scratch):
     touched = spark.read.parquet(f"{store}/subs/v={version}").count()
     assert touched < spark.read.parquet(f"{store}/subs/v=0").count() / 10
     assert spark.read.parquet(f"{store}/fact/v={version}").where(F.col("opportunity_id").isNull()).isEmpty()
+
+
+def test_compaction_keeps_the_mart_and_moves_the_base(spark, sf_small, scratch):
+    store = f"{scratch}/store"
+    refresh.refresh(spark, sf_small, store, dt.datetime(2025, 1, 20, tzinfo=UTC))
+    refresh.refresh(spark, sf_small, store, dt.datetime(2025, 2, 20, tzinfo=UTC))
+    before = refresh.read_store(spark, store)
+    new_base = refresh.compact(spark, store)
+    assert latest_commit(spark, store)[1]["base"] == new_base
+    assert _same(refresh.read_store(spark, store), before)
+    refresh.refresh(spark, sf_small, store, None)
+    got = refresh.read_store(spark, store).select(*feed.MERGED_RECONCILIATION_COLUMNS)
+    assert _same(got, feed.merged_reconciliation(spark, sf_small))
