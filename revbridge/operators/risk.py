@@ -10,6 +10,7 @@ scores the open ones; training and scoring are distributed MLlib jobs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -62,7 +63,13 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
 
 
 def train(labelled: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return build_pipeline(reg_param).fit(labelled)
+    """Fit the pipeline.  The training set is persisted (memory, spilling to
+    disk) for the several passes the fit makes, then released."""
+    data = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline(reg_param).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model: PipelineModel, deals: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def mrr_forecast(
 def mismatch_risk_model(spark: SparkSession, source_dir: str, open_stage: str = OPEN_STAGE) -> DataFrame:
     """Train on reconciled won deals and score the open ones, riskiest first."""
     opps = inputs.staged_opportunities(spark, source_dir)
-    feats = risk.deal_features(opps, read_source(spark, "accounts", source_dir)).cache()
+    feats = risk.deal_features(opps, read_source(spark, "accounts", source_dir))
     model = risk.train(risk.labelled_deals(inputs.fact(spark, source_dir), feats))
     open_deals = feats.where(F.col("stage_name") == open_stage)
     return risk.score(model, open_deals).orderBy(F.desc("risk_score"), "opportunity_id")

@@ -38,6 +38,8 @@ from revbridge.settings import DEFAULT_RUN_TS
 from revbridge.sources.progress import commit, latest_commit
 from revbridge.sources.tables import read_source
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 _RANKED = ["is_change", "changed_at", "change_id", "arrival_rank", "change_type", *SUBSCRIPTION_STATE_COLUMNS]
 
 
@@ -139,8 +141,10 @@ def refresh(
     if until is not None:
         new_position = until.isoformat()
     else:
-        last = arrived.agg(F.max("received_at")).first()[0]
-        new_position = last.replace(tzinfo=dt.timezone.utc).isoformat() if last is not None else position
+        last = arrived.agg(F.max(F.unix_micros(F.col("received_at")))).first()[0]
+        new_position = (
+            (EPOCH + dt.timedelta(microseconds=last)).isoformat() if last is not None else position
+        )
     if slice_rows.isEmpty():
         commit(spark, store_dir, version + 1, {"received_at": new_position, "base": base})
         return version + 1
