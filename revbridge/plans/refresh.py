@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revbridge.operators import changes
@@ -88,13 +88,18 @@ def _layers(spark: SparkSession, root: str, upto: int, base: int = 0) -> DataFra
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current reconciliation mart held by the store (committed versions)."""
+    """The current reconciliation mart held by the store (committed versions).
+
+    Per deal, the rows of the newest version holding it.  The newest version is
+    found by an aggregate, combined on each partition before its shuffle, and
+    applied by a semi-join, so a deal with many rows is never one task's work.
+    """
     done = latest_commit(spark, store_dir)
     if done is None:
         raise FileNotFoundError(f"no committed reconciliation store under {store_dir}")
     facts = _layers(spark, f"{store_dir}/fact", done[0], done[1].get("base", 0))
-    newest = F.max("v").over(Window.partitionBy("opportunity_id"))
-    return facts.withColumn("__newest", newest).where(F.col("v") == F.col("__newest")).drop("__newest", "v")
+    newest = facts.groupBy("opportunity_id").agg(F.max("v").alias("v"))
+    return facts.join(newest, ["opportunity_id", "v"], "left_semi").drop("v")
 
 
 def initialize(spark: SparkSession, source_dir: str, store_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
