@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.operators import changes
 from revbridge.schemas import SUBSCRIPTION_CHANGES, SUBSCRIPTION_STATE_COLUMNS
+from revbridge.sources.progress import commit, latest_commit
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -98,12 +99,18 @@ def start_quarantine(spark: SparkSession, landing_dir: str, state_dir: str, avai
 
 
 def start_merge(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
-                max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Stream winning changes into batch-numbered layers of the merged table."""
+                max_files_per_trigger: int = 1, compact_every: int = 10) -> StreamingQuery:
+    """Stream winning changes into batch-numbered layers of the merged table.
+
+    Every ``compact_every`` batches the layers are folded into one compacted
+    layer, so reading the table costs the same however long the stream runs.
+    """
     root = f"{state_dir}/winners"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_layer(batch, root, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_winners(spark, state_dir, batch_id)
 
     writer = (
         winners(feed_stream(spark, landing_dir, max_files_per_trigger))
@@ -121,28 +128,58 @@ def run_change_stream(
     landing_dir: str,
     state_dir: str,
     max_files_per_trigger: int = 1,
+    compact_every: int = 10,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
     use_rocksdb_state_store(spark)
     ensure_base(spark, subscriptions, state_dir)
     queries = [
         start_quarantine(spark, landing_dir, state_dir, True, max_files_per_trigger),
-        start_merge(spark, landing_dir, state_dir, True, max_files_per_trigger),
+        start_merge(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every),
     ]
     for q in queries:
         q.awaitTermination()
 
 
+def _winner_rows(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """Winner rows with their batch id: the latest compaction plus later layers."""
+    done = latest_commit(spark, f"{state_dir}/compacted")
+    layers = read_layers(spark, f"{state_dir}/winners", winner_schema())
+    if upto is not None:
+        layers = layers.where(F.col("batch_id") <= upto)
+    if done is None:
+        return layers
+    since = done[0]
+    compacted = spark.read.schema(winner_schema()).parquet(f"{state_dir}/compacted/c={since}")
+    return compacted.withColumn("batch_id", F.lit(since).cast("long")).unionByName(
+        layers.where(F.col("batch_id") > since)
+    )
+
+
+def _latest_per_subscription(rows: DataFrame) -> DataFrame:
+    cols = WINNER_COLUMNS[1:]
+    latest = rows.groupBy("subscription_id").agg(F.max(F.struct("batch_id", *cols)).alias("w"))
+    return latest.select("subscription_id", *[F.col(f"w.{c}").alias(c) for c in cols])
+
+
+def compact_winners(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Fold the layers up to ``batch_id`` into one compacted layer and commit it.
+
+    A replayed batch rewrites the same compaction, so the step is idempotent;
+    readers use a compaction only once its commit exists.
+    """
+    folded = _latest_per_subscription(_winner_rows(spark, state_dir, upto=batch_id))
+    folded.write.mode("overwrite").parquet(f"{state_dir}/compacted/c={batch_id}")
+    commit(spark, f"{state_dir}/compacted", batch_id, {})
+
+
 def read_winners(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each subscription's current winner: its row in the latest layer.
 
     The state store emits a subscription's global winner whenever a batch
     touches it, so the highest batch id holding the subscription is current.
     """
-    layers = read_layers(spark, f"{state_dir}/winners", winner_schema())
-    cols = WINNER_COLUMNS[1:]
-    latest = layers.groupBy("subscription_id").agg(F.max(F.struct("batch_id", *cols)).alias("w"))
-    return latest.select("subscription_id", *[F.col(f"w.{c}").alias(c) for c in cols])
+    return _latest_per_subscription(_winner_rows(spark, state_dir))
 
 
 def read_merged(spark: SparkSession, state_dir: str) -> DataFrame:
