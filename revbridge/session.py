@@ -7,7 +7,6 @@ unset (a local session, as in tests) does the library make one of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{checkpoint_root(spark)}/revbridge/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -49,6 +49,7 @@ def _write_lines(path, lines):
 
 
 def test_csv_header_in_wrong_order_fails(spark, scratch):
+    # Made-up extract rows for the test.
     path = os.path.join(scratch, "accounts")
     _write_lines(path, ["account_name,account_id,segment,region", "Acme,A1,SMB,AMER"])
     with pytest.raises(ExtractLoadError, match="accounts"):
@@ -56,6 +57,7 @@ def test_csv_header_in_wrong_order_fails(spark, scratch):
 
 
 def test_csv_header_with_other_case_fails(spark, scratch):
+    # Made-up extract rows for the test.
     path = os.path.join(scratch, "accounts")
     _write_lines(path, ["Account_ID,account_name,segment,region", "A1,Acme,SMB,AMER"])
     with pytest.raises(ExtractLoadError, match="accounts"):
@@ -65,6 +67,7 @@ def test_csv_header_with_other_case_fails(spark, scratch):
 def test_csv_unparsable_value_fails(spark, scratch):
     from revbridge.schemas import OPPORTUNITIES
 
+    # Made-up extract with an impossible date, for the test.
     path = os.path.join(scratch, "opportunities")
     _write_lines(
         path,
@@ -78,6 +81,7 @@ def test_csv_unparsable_value_fails(spark, scratch):
 
 
 def test_csv_null_and_empty_text_stay_distinct(spark, scratch):
+    # Made-up accounts for the test: NULL, empty, padded, quoted and multi-line text.
     rows = [("A1", None, "SMB", "AMER"), ("A2", "", " SMB", "emea"), ("A3", 'say "hi"\nthere ', None, "")]
     df = spark.createDataFrame(rows, ACCOUNTS)
     path = os.path.join(scratch, "accounts")
