@@ -148,8 +148,14 @@ def subscription_history(base: DataFrame, changes: DataFrame) -> DataFrame:
 
     The extract row opens the history (``valid_from`` NULL); each non-delete
     change adds a version from its ``changed_at``; a version ends at the
-    subscription's next change of any type.  Deletes close the version before
-    them and add none.
+    subscription's next change of any type (by ``changed_at``, then
+    ``change_id``).  Deletes close the version before them and add none.
+
+    The successor is found without putting a subscription's whole history in
+    one task: versions are ordered within (subscription, UTC day of the change),
+    and the last version of a day takes the first change of the subscription's
+    next day that has changes.  Those day heads are one row per subscription
+    and day, from an aggregate combined before its shuffle.
     """
     b = base.select(
         "subscription_id",
@@ -159,10 +165,31 @@ def subscription_history(base: DataFrame, changes: DataFrame) -> DataFrame:
         *SUBSCRIPTION_STATE_COLUMNS,
     )
     c = changes.select("subscription_id", "change_id", "change_type", "changed_at", *SUBSCRIPTION_STATE_COLUMNS)
-    w = Window.partitionBy("subscription_id").orderBy(
-        F.asc_nulls_first("changed_at"), F.asc_nulls_first("change_id")
+    rows = b.unionByName(c).withColumn("day", day_of_instant(F.col("changed_at")))
+    order = [F.asc_nulls_first("changed_at"), F.asc_nulls_first("change_id")]
+    in_day = rows.withColumn(
+        "next_in_day", F.lead("changed_at").over(Window.partitionBy("subscription_id", "day").orderBy(*order))
+    )
+    heads = rows.where(F.col("changed_at").isNotNull()).groupBy("subscription_id", "day").agg(
+        F.min("changed_at").alias("head")
+    )
+    days = rows.select("subscription_id", "day").distinct().join(heads, ["subscription_id", "day"], "left")
+    following = days.select(
+        "subscription_id",
+        "day",
+        F.first("head", ignorenulls=True)
+        .over(
+            Window.partitionBy("subscription_id")
+            .orderBy(F.asc_nulls_first("day"))
+            .rowsBetween(1, Window.unboundedFollowing)
+        )
+        .alias("next_day_head"),
+    )
+    f = following.withColumnRenamed("subscription_id", "f_sub").withColumnRenamed("day", "f_day")
+    same = (F.col("subscription_id") == F.col("f_sub")) & F.col("day").eqNullSafe(F.col("f_day"))
+    versions = in_day.join(f, same, "left").withColumn(
+        "valid_to", F.coalesce(F.col("next_in_day"), F.col("next_day_head"))
     )
-    versions = b.unionByName(c).withColumn("valid_to", F.lead("changed_at").over(w))
     return versions.where(F.coalesce(F.col("change_type"), F.lit("")) != "delete").select(
         "subscription_id",
         "change_id",
