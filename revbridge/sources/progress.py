@@ -19,8 +19,9 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_commit(spark: SparkSession, root: str) -> tuple[int, dict] | None:
-    """The highest committed version under ``root`` and its payload, if any."""
+def latest_commit(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, dict] | None:
+    """The highest committed version under ``root`` (optionally below ``below``)
+    and its payload, if any."""
     p, fs = _fs(spark, f"{root}/_commits")
     if not fs.exists(p):
         return None
@@ -28,7 +29,8 @@ def latest_commit(spark: SparkSession, root: str) -> tuple[int, dict] | None:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.endswith(".json") and name[:-5].isdigit():
-            versions.append(int(name[:-5]))
+            if below is None or int(name[:-5]) < below:
+                versions.append(int(name[:-5]))
     if not versions:
         return None
     version = max(versions)

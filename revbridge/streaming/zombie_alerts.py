@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.functions.money import annualize
 from revbridge.schemas import STAGE_CHURNED
+from revbridge.sources.progress import commit, latest_commit
 from revbridge.streaming.change_stream import feed_stream, use_rocksdb_state_store, winners
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
@@ -67,10 +68,27 @@ def _current(flags: DataFrame) -> DataFrame:
 
 
 def _all_flags(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    base = spark.read.schema(FLAG_SCHEMA).parquet(f"{state_dir}/alert_base").withColumn(
-        "batch_id", F.lit(-1).cast("long")
+    """Flag rows below batch ``before``: the latest usable compaction (or the
+    extract's flags) plus the layers after it."""
+    done = latest_commit(spark, f"{state_dir}/alert_compacted", below=before)
+    layers = read_layers(spark, f"{state_dir}/alert_flags", FLAG_SCHEMA, before)
+    if done is None:
+        start = spark.read.schema(FLAG_SCHEMA).parquet(f"{state_dir}/alert_base").withColumn(
+            "batch_id", F.lit(-1).cast("long")
+        )
+        return start.unionByName(layers)
+    c = done[0]
+    start = spark.read.schema(FLAG_SCHEMA).parquet(f"{state_dir}/alert_compacted/c={c}").withColumn(
+        "batch_id", F.lit(c).cast("long")
     )
-    return base.unionByName(read_layers(spark, f"{state_dir}/alert_flags", FLAG_SCHEMA, before))
+    return start.unionByName(layers.where(F.col("batch_id") > c))
+
+
+def compact_flags(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Fold flags up to ``batch_id`` into one compacted layer and commit it."""
+    folded = _current(_all_flags(spark, state_dir, before=batch_id + 1))
+    folded.write.mode("overwrite").parquet(f"{state_dir}/alert_compacted/c={batch_id}")
+    commit(spark, f"{state_dir}/alert_compacted", batch_id, {})
 
 
 def ensure_alert_base(spark: SparkSession, subscriptions: DataFrame, churned: DataFrame, state_dir: str) -> None:
@@ -87,8 +105,12 @@ def start_zombie_alerts(
     churned: DataFrame,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Stream alert flags and raise/retract events for changed subscriptions."""
+    """Stream alert flags and raise/retract events for changed subscriptions.
+
+    Every ``compact_every`` batches the flag layers are folded into one.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         now = zombie_flags(batch, churned, "changed_at")
@@ -107,6 +129,8 @@ def start_zombie_alerts(
             "last_changed_at",
         )
         write_layer(events, f"{state_dir}/alert_events", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_flags(spark, state_dir, batch_id)
 
     writer = (
         winners(feed_stream(spark, landing_dir, max_files_per_trigger))
@@ -125,12 +149,15 @@ def run_zombie_alerts(
     landing_dir: str,
     state_dir: str,
     max_files_per_trigger: int = 1,
+    compact_every: int = 10,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
     use_rocksdb_state_store(spark)
     churned = churned_deals(opportunities)
     ensure_alert_base(spark, subscriptions, churned, state_dir)
-    start_zombie_alerts(spark, landing_dir, state_dir, churned, True, max_files_per_trigger).awaitTermination()
+    start_zombie_alerts(
+        spark, landing_dir, state_dir, churned, True, max_files_per_trigger, compact_every
+    ).awaitTermination()
 
 
 def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:

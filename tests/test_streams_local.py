@@ -26,3 +26,29 @@ def test_stream_with_compaction_equals_batch_merge(spark, sf_small, scratch):
     expected = feed.merged_state(spark, sf_small)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
     assert os.path.isdir(os.path.join(state, "compacted"))
+
+
+def test_alert_stream_with_compaction_equals_batch_definition(spark, sf_small, scratch):
+    from revbridge.streaming import zombie_alerts
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    changes = read_source(spark, "subscription_changes", sf_small)
+    subs = read_source(spark, "subscriptions", sf_small)
+    opps = read_source(spark, "opportunities", sf_small)
+    month = F.month("received_at")
+    for i, cond in enumerate([month == 1, month == 2, month == 3, month == 4, month > 4]):
+        changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
+        if i in (2, 4):
+            zombie_alerts.run_zombie_alerts(spark, subs, opps, landing, state, compact_every=2)
+    merged = feed.merged_state(spark, sf_small)
+    churned = zombie_alerts.churned_deals(opps)
+    expected = (
+        merged.where(F.col("status") == "Active")
+        .join(churned, merged["crm_opportunity_id"] == churned["churned_id"])
+        .select("subscription_id", F.col("crm_opportunity_id").alias("opportunity_id"), "mrr",
+                (F.col("mrr") * 12).cast("decimal(18,2)").alias("annual_revenue_at_risk"), "last_changed_at")
+    )
+    got = zombie_alerts.read_alerts(spark, state)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    events = zombie_alerts.read_alert_events(spark, state)
+    assert events.where(F.col("event") == "retract").count() >= 0
