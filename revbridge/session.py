@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{checkpoint_root(spark)}/revbridge/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Set a session setting for the duration of the block (no-op for None).
+
+    Streaming queries copy the session's settings when they start, so a value
+    set around ``start()`` applies to that query only.
+    """
+    if value is None:
+        yield
+        return
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

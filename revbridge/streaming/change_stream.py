@@ -24,10 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.operators import changes
 from revbridge.schemas import SUBSCRIPTION_CHANGES, SUBSCRIPTION_STATE_COLUMNS
+from revbridge.session import session_conf
 from revbridge.sources.progress import commit, latest_commit
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -85,7 +87,7 @@ def ensure_base(spark: SparkSession, subscriptions: DataFrame, state_dir: str) -
 
 
 def start_quarantine(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Stream invalid feed rows, with their reason, to the quarantine table."""
     feed = feed_stream(spark, landing_dir, max_files_per_trigger)
     bad = changes.quarantine_rows(feed).dropDuplicates(["change_id", "received_at"])
@@ -95,15 +97,20 @@ def start_quarantine(spark: SparkSession, landing_dir: str, state_dir: str, avai
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(f"{state_dir}/quarantine")
+    with session_conf(spark, SHUFFLE_PARTITIONS, None if state_partitions is None else str(state_partitions)):
+        return writer.start(f"{state_dir}/quarantine")
 
 
 def start_merge(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
-                max_files_per_trigger: int = 1, compact_every: int = 10) -> StreamingQuery:
+                max_files_per_trigger: int = 1, compact_every: int = 10,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Stream winning changes into batch-numbered layers of the merged table.
 
     Every ``compact_every`` batches the layers are folded into one compacted
     layer, so reading the table costs the same however long the stream runs.
+    ``state_partitions`` sets how many partitions the state is split into at
+    the query's first start (later restarts keep it); by default the session's
+    shuffle partition count.
     """
     root = f"{state_dir}/winners"
 
@@ -119,7 +126,8 @@ def start_merge(spark: SparkSession, landing_dir: str, state_dir: str, available
         .foreachBatch(store)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with session_conf(spark, SHUFFLE_PARTITIONS, None if state_partitions is None else str(state_partitions)):
+        return writer.start()
 
 
 def run_change_stream(
@@ -129,13 +137,14 @@ def run_change_stream(
     state_dir: str,
     max_files_per_trigger: int = 1,
     compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
     use_rocksdb_state_store(spark)
     ensure_base(spark, subscriptions, state_dir)
     queries = [
-        start_quarantine(spark, landing_dir, state_dir, True, max_files_per_trigger),
-        start_merge(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every),
+        start_quarantine(spark, landing_dir, state_dir, True, max_files_per_trigger, state_partitions),
+        start_merge(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every, state_partitions),
     ]
     for q in queries:
         q.awaitTermination()

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from revbridge.functions.money import annualize
 from revbridge.schemas import STAGE_CHURNED
 from revbridge.sources.progress import commit, latest_commit
-from revbridge.streaming.change_stream import feed_stream, use_rocksdb_state_store, winners
+from revbridge.session import session_conf
+from revbridge.streaming.change_stream import SHUFFLE_PARTITIONS, feed_stream, use_rocksdb_state_store, winners
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
 FLAG_SCHEMA = T.StructType([
@@ -106,6 +107,7 @@ def start_zombie_alerts(
     available_now: bool = True,
     max_files_per_trigger: int = 1,
     compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream alert flags and raise/retract events for changed subscriptions.
 
@@ -139,7 +141,8 @@ def start_zombie_alerts(
         .foreachBatch(store)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with session_conf(spark, SHUFFLE_PARTITIONS, None if state_partitions is None else str(state_partitions)):
+        return writer.start()
 
 
 def run_zombie_alerts(
@@ -150,13 +153,14 @@ def run_zombie_alerts(
     state_dir: str,
     max_files_per_trigger: int = 1,
     compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
     use_rocksdb_state_store(spark)
     churned = churned_deals(opportunities)
     ensure_alert_base(spark, subscriptions, churned, state_dir)
     start_zombie_alerts(
-        spark, landing_dir, state_dir, churned, True, max_files_per_trigger, compact_every
+        spark, landing_dir, state_dir, churned, True, max_files_per_trigger, compact_every, state_partitions
     ).awaitTermination()
 
 
