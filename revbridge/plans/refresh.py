@@ -218,7 +218,7 @@ def reconciliation_incremental_refresh(
     slice_ends: Sequence[dt.datetime | None] = DEFAULT_SLICE_ENDS,
     store_dir: str | None = None,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
-    compact_after: int = 3,
+    compact_after: int = 10,
 ) -> DataFrame:
     """Build the store once, consume the feed slice by slice, return the mart.
 
