@@ -6,7 +6,10 @@ import math
 import unicodedata
 import re
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from revbridge.functions.text import normalize_text
@@ -14,25 +17,31 @@ from revbridge.operators.entities import connected_components
 from revbridge.plans import accounts, feed, reporting
 from revbridge.schemas import ACCOUNTS
 from revbridge.sources.tables import read_source
+from tests.conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
 
 
-def test_audit_sample_laws(spark, sf_mid):
-    fact = reporting.reconciliation_fact(spark, sf_mid).select(*accounts.AUDIT_COLUMNS)
-    sample = accounts.audit_sample(spark, sf_mid, seed=11)
+def test_audit_sample_laws(spark, tables):
+    fact = reporting.reconciliation_fact(spark, tables).select(*accounts.AUDIT_COLUMNS)
+    sample = accounts.audit_sample(spark, tables, seed=11)
     rows = sample.collect()
     assert sample.exceptAll(fact).isEmpty()
     sizes = {(r[0], r[1]): r[2] for r in fact.groupBy(*accounts.AUDIT_COLUMNS[:2]).count().collect()}
     got = pd.DataFrame(rows, columns=accounts.AUDIT_COLUMNS).groupby(accounts.AUDIT_COLUMNS[:2]).size().to_dict()
     assert got == {k: min(25, v) for k, v in sizes.items()}
-    again = accounts.audit_sample(spark, sf_mid, seed=11).collect()
+    again = accounts.audit_sample(spark, tables, seed=11).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
-    other = accounts.audit_sample(spark, sf_mid, seed=12).collect()
+    other = accounts.audit_sample(spark, tables, seed=12).collect()
     assert sorted(map(tuple, other)) != sorted(map(tuple, rows))
 
 
-def test_approx_active_subscriptions_within_two_percent(spark, sf_mid):
-    approx = {r[0]: (r[1], r[2]) for r in accounts.approx_active_subscriptions(spark, sf_mid).collect()}
-    exact = {r[0]: (r[1], r[2]) for r in reporting.mrr_trend(spark, sf_mid).select(
+def test_approx_active_subscriptions_within_two_percent(spark, tables):
+    approx = {r[0]: (r[1], r[2]) for r in accounts.approx_active_subscriptions(spark, tables).collect()}
+    exact = {r[0]: (r[1], r[2]) for r in reporting.mrr_trend(spark, tables).select(
         "report_month", "active_subscriptions", "total_mrr").collect()}
     assert approx.keys() == exact.keys()
     for month, (n, mrr) in exact.items():
@@ -48,10 +57,10 @@ def _rank_bounds(values, q):
     return lo, hi
 
 
-def test_variance_quantiles_within_rank_error(spark, sf_mid):
-    fact = reporting.reconciliation_fact(spark, sf_mid).where(F.col("mrr_variance_abs").isNotNull())
+def test_variance_quantiles_within_rank_error(spark, tables):
+    fact = reporting.reconciliation_fact(spark, tables).where(F.col("mrr_variance_abs").isNotNull())
     pdf = fact.select("data_quality_severity", F.col("mrr_variance_abs").cast("double").alias("v")).toPandas()
-    for r in accounts.approx_variance_quantiles(spark, sf_mid).collect():
+    for r in accounts.approx_variance_quantiles(spark, tables).collect():
         vals = pdf[pdf.data_quality_severity == r.data_quality_severity].v.tolist()
         assert r.row_count == len(vals)
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
@@ -59,14 +68,14 @@ def test_variance_quantiles_within_rank_error(spark, sf_mid):
             assert got in vals and lo <= got <= hi
 
 
-def test_feed_lag_percentiles_within_rank_error(spark, sf_mid):
-    raw = read_source(spark, "subscription_changes", sf_mid)
+def test_feed_lag_percentiles_within_rank_error(spark, tables):
+    raw = read_source(spark, "subscription_changes", tables)
     d = raw.select("change_id", "received_at", "changed_at").distinct().where(F.col("changed_at").isNotNull())
     pdf = d.select(
         F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / 86400000000).cast("int")).alias("day"),
         ((F.unix_micros("received_at") - F.unix_micros("changed_at")) / 1e6).alias("lag"),
     ).toPandas()
-    for r in feed.feed_lag_percentiles(spark, sf_mid).collect():
+    for r in feed.feed_lag_percentiles(spark, tables).collect():
         vals = pdf[pdf.day == r.change_day].lag.tolist()
         assert r.deliveries == len(vals)
         for q, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
