@@ -168,10 +168,14 @@ def refresh(
         .where(F.col("opportunity_id").isNotNull())
         .distinct()
     )
-    all_subs = _live(_latest(_layers(spark, f"{store_dir}/subs", nxt, base).drop("v")))
-    deal_subs = all_subs.join(
-        deals.withColumnRenamed("opportunity_id", "crm_opportunity_id"), "crm_opportunity_id", "left_semi"
-    )
+    # Current billing of the affected deals.  Only subscriptions that referenced
+    # one of them in some layer can bill them now, so the latest state is
+    # computed for those ids alone rather than for the whole table.
+    layers = _layers(spark, f"{store_dir}/subs", nxt, base).drop("v")
+    deal_keys = deals.withColumnRenamed("opportunity_id", "crm_opportunity_id")
+    candidates = layers.join(deal_keys, "crm_opportunity_id", "left_semi").select("subscription_id").distinct()
+    current = _live(_latest(layers.join(candidates, "subscription_id", "left_semi")))
+    deal_subs = current.join(deal_keys, "crm_opportunity_id", "left_semi")
     opps = stage_opportunities(read_source(spark, "opportunities", source_dir)).join(
         deals, "opportunity_id", "left_semi"
     )
