@@ -25,6 +25,28 @@ RECOMMENDED_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * MB, max_partitions: int = 32_768) -> dict[str, str]:
+    """Partition settings for a run reading about ``input_bytes`` of Parquet.
+
+    Scan splits and shuffle targets are ``partition_bytes``; the initial
+    shuffle partition count covers the input at that size, capped so map-output
+    tracking stays manageable, and adaptive execution coalesces what turns out
+    smaller (most shuffles here carry pre-aggregated or projected rows).  Skewed
+    partitions over twice the target are split in joins.
+    """
+    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName("revbridge")
