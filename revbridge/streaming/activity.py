@@ -3,7 +3,8 @@
 Each micro-batch stores its valid rows as a layer partitioned by change day,
 then recomputes the totals of exactly the days it touched from all layers of
 those days (partition pruning keeps that to the touched days) and replaces
-those days in the totals table with a dynamic partition overwrite.  A late row
+those days in the totals table with a dynamic partition overwrite.  Every few
+batches the stored rows are folded into one layer with one row per change.  A late row
 therefore updates its own past day, a redelivery is counted once (changes are
 de-duplicated by ``change_id`` when a day is recomputed), and a replayed batch
 rewrites the same layer and the same days.
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.functions.dates import day_of_instant
 from revbridge.operators import changes
+from revbridge.sources.progress import commit, latest_commit
 from revbridge.streaming.change_stream import feed_stream
 
 TOTALS_COLUMNS = ["change_day", "change_type", "change_count", "subscriptions", "mrr_sum"]
@@ -37,8 +39,72 @@ def day_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+ROW_SCHEMA = "change_id bigint, subscription_id string, change_type string, mrr decimal(16,2), change_day date"
+
+
+def _rows(spark: SparkSession, state_dir: str, days: list, before: int) -> DataFrame:
+    """Stored rows of ``days`` from batches below ``before``: the latest usable
+    compaction plus the layers after it (pruned to those days)."""
+    rows_root = f"{state_dir}/activity_rows"
+    done = latest_commit(spark, f"{state_dir}/activity_compacted", below=before)
+    since = -1 if done is None else done[0]
+    layers = (
+        spark.read.option("basePath", rows_root)
+        .parquet(rows_root)
+        .withColumn("batch_id", F.col("batch_id").cast("long"))
+        .withColumn("change_day", F.col("change_day").cast("date"))
+        .where(F.col("change_day").isin(days) & (F.col("batch_id") > since) & (F.col("batch_id") < before))
+        .select("change_id", "subscription_id", "change_type", "mrr", "change_day")
+    )
+    if done is None:
+        return layers
+    compacted = (
+        spark.read.option("basePath", f"{state_dir}/activity_compacted/c={since}")
+        .parquet(f"{state_dir}/activity_compacted/c={since}")
+        .withColumn("change_day", F.col("change_day").cast("date"))
+        .where(F.col("change_day").isin(days))
+        .select("change_id", "subscription_id", "change_type", "mrr", "change_day")
+    )
+    return compacted.unionByName(layers)
+
+
+def compact_rows(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Fold stored rows up to ``batch_id`` into one layer, one row per change."""
+    rows_root = f"{state_dir}/activity_rows"
+    # Fold from a compaction strictly below this batch: a replay after a crash
+    # may find this batch's own compaction, which must not be read and rewritten.
+    done = latest_commit(spark, f"{state_dir}/activity_compacted", below=batch_id)
+    since = -1 if done is None else done[0]
+    layers = (
+        spark.read.option("basePath", rows_root)
+        .parquet(rows_root)
+        .withColumn("batch_id", F.col("batch_id").cast("long"))
+        .where((F.col("batch_id") > since) & (F.col("batch_id") <= batch_id))
+        .withColumn("change_day", F.col("change_day").cast("date"))
+        .select("change_id", "subscription_id", "change_type", "mrr", "change_day")
+    )
+    if done is not None:
+        prior = spark.read.parquet(f"{state_dir}/activity_compacted/c={since}").withColumn(
+            "change_day", F.col("change_day").cast("date")
+        ).select("change_id", "subscription_id", "change_type", "mrr", "change_day")
+        layers = prior.unionByName(layers)
+    once = layers.groupBy("change_id").agg(
+        F.max("subscription_id").alias("subscription_id"),
+        F.max("change_type").alias("change_type"),
+        F.max("mrr").alias("mrr"),
+        F.max("change_day").alias("change_day"),
+    )
+    once.write.mode("overwrite").partitionBy("change_day").parquet(f"{state_dir}/activity_compacted/c={batch_id}")
+    commit(spark, f"{state_dir}/activity_compacted", batch_id, {})
+
+
 def start_activity(
-    spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int = 1,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     rows_root = f"{state_dir}/activity_rows"
     totals_path = f"{state_dir}/activity_totals"
@@ -49,18 +115,17 @@ def start_activity(
         )
         rows.write.mode("overwrite").partitionBy("change_day").parquet(f"{rows_root}/batch_id={batch_id}")
         days = [r[0] for r in rows.select("change_day").distinct().collect()]
-        if not days:
-            return
-        touched = spark.read.option("basePath", rows_root).parquet(rows_root).where(
-            F.col("change_day").cast("date").isin(days)
-        ).withColumn("change_day", F.col("change_day").cast("date"))
-        (
-            day_totals(touched)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("change_day")
-            .parquet(totals_path)
-        )
+        if days:
+            touched = _rows(spark, state_dir, days, before=batch_id + 1)
+            (
+                day_totals(touched)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("change_day")
+                .parquet(totals_path)
+            )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_rows(spark, state_dir, batch_id)
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
@@ -71,9 +136,11 @@ def start_activity(
     return writer.start()
 
 
-def run_activity(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_activity(
+    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1, compact_every: int = 10
+) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
-    start_activity(spark, landing_dir, state_dir, True, max_files_per_trigger).awaitTermination()
+    start_activity(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every).awaitTermination()
 
 
 def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -151,8 +151,12 @@ def run_change_stream(
 
 
 def _winner_rows(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
-    """Winner rows with their batch id: the latest compaction plus later layers."""
-    done = latest_commit(spark, f"{state_dir}/compacted")
+    """Winner rows with their batch id: the latest compaction plus later layers.
+
+    With ``upto``, only layers up to that batch and a compaction strictly below
+    it are used (a replayed batch may already have its own compaction).
+    """
+    done = latest_commit(spark, f"{state_dir}/compacted", below=upto)
     layers = read_layers(spark, f"{state_dir}/winners", winner_schema())
     if upto is not None:
         layers = layers.where(F.col("batch_id") <= upto)

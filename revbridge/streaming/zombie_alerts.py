@@ -68,10 +68,13 @@ def _current(flags: DataFrame) -> DataFrame:
     return latest.select("subscription_id", *[F.col(f"x.{c}").alias(c) for c in cols])
 
 
-def _all_flags(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+def _all_flags(
+    spark: SparkSession, state_dir: str, before: int | None = None, compaction_below: int | None = None
+) -> DataFrame:
     """Flag rows below batch ``before``: the latest usable compaction (or the
     extract's flags) plus the layers after it."""
-    done = latest_commit(spark, f"{state_dir}/alert_compacted", below=before)
+    below = before if compaction_below is None else compaction_below
+    done = latest_commit(spark, f"{state_dir}/alert_compacted", below=below)
     layers = read_layers(spark, f"{state_dir}/alert_flags", FLAG_SCHEMA, before)
     if done is None:
         start = spark.read.schema(FLAG_SCHEMA).parquet(f"{state_dir}/alert_base").withColumn(
@@ -87,7 +90,7 @@ def _all_flags(spark: SparkSession, state_dir: str, before: int | None = None) -
 
 def compact_flags(spark: SparkSession, state_dir: str, batch_id: int) -> None:
     """Fold flags up to ``batch_id`` into one compacted layer and commit it."""
-    folded = _current(_all_flags(spark, state_dir, before=batch_id + 1))
+    folded = _current(_all_flags(spark, state_dir, before=batch_id + 1, compaction_below=batch_id))
     folded.write.mode("overwrite").parquet(f"{state_dir}/alert_compacted/c={batch_id}")
     commit(spark, f"{state_dir}/alert_compacted", batch_id, {})
 

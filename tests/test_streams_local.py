@@ -52,3 +52,40 @@ def test_alert_stream_with_compaction_equals_batch_definition(spark, sf_small, s
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
     events = zombie_alerts.read_alert_events(spark, state)
     assert events.where(F.col("event") == "retract").count() >= 0
+
+
+def test_activity_stream_with_compaction_equals_batch_totals(spark, sf_small, scratch):
+    from revbridge.operators.changes import valid_changes
+    from revbridge.functions.dates import day_of_instant
+    from revbridge.streaming import activity
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    changes = read_source(spark, "subscription_changes", sf_small)
+    month = F.month("received_at")
+    for i, cond in enumerate([month == 1, month == 2, month == 3, month == 4, month > 4]):
+        changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
+        if i in (2, 4):
+            activity.run_activity(spark, landing, state, compact_every=2)
+    once = valid_changes(changes).withColumn("change_day", day_of_instant(F.col("changed_at")))
+    expected = activity.day_totals(once).select(*activity.TOTALS_COLUMNS)
+    got = activity.read_totals(spark, state)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert os.path.isdir(os.path.join(state, "activity_compacted"))
+
+
+def test_compaction_replay_does_not_read_its_own_output(spark, sf_small, scratch):
+    from revbridge.streaming import change_stream
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    changes = read_source(spark, "subscription_changes", sf_small)
+    subs = read_source(spark, "subscriptions", sf_small)
+    month = F.month("received_at")
+    for cond in [month == 1, month == 2, month > 2]:
+        changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
+    change_stream.run_change_stream(spark, subs, landing, state, compact_every=2)
+    # Replaying the compaction of batch 2 (as after a crash) rewrites it from
+    # the layers and the compaction below it, with the same result.
+    before = sorted(map(tuple, change_stream.read_merged(spark, state).collect()), key=repr)
+    change_stream.compact_winners(spark, state, 2)
+    after = sorted(map(tuple, change_stream.read_merged(spark, state).collect()), key=repr)
+    assert before == after
