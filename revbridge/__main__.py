@@ -38,6 +38,7 @@ REPORTS = (
     "upcoming_renewals",
     "active_past_end",
     "variance_tolerance_warnings",
+    "discrepancy_aging",
 )
 
 

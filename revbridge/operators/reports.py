@@ -502,3 +502,32 @@ def deals_billed_twice(opportunities: DataFrame, subscriptions: DataFrame) -> Da
         )
         .where(F.col("subscriptions") >= 2)
     )
+
+
+# Upper bounds (in days) of the aging buckets of open discrepancies.
+AGING_BUCKETS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]
+
+
+def discrepancy_aging(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open orphans and zombies by days outstanding at ``as_of``.
+
+    An orphan is outstanding since its close date, a zombie since its churn
+    (close) date.  Buckets: 0-30, 31-90, 91-180, 181-365 and over 365 days;
+    deals dated after ``as_of`` or without a date fall in ``not yet due`` and
+    ``unknown``.  Per (kind, bucket): deals and total annual impact.
+    """
+    kind = (
+        F.when(F.col("reconciliation_status") == "Zombie Subscription", F.lit("zombie"))
+        .when(F.col("reconciliation_status") == "Missing Subscription", F.lit("orphan"))
+    )
+    days = days_between(F.col("close_date"), F.lit(as_of))
+    bucket = F.when(days.isNull(), F.lit("unknown")).when(days < 0, F.lit("not yet due"))
+    for bound, label in AGING_BUCKETS:
+        bucket = bucket.when(days <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit("over 365"))
+    return (
+        fact.select(kind.alias("kind"), bucket.alias("age_bucket"), "annual_financial_impact")
+        .where(F.col("kind").isNotNull())
+        .groupBy("kind", "age_bucket")
+        .agg(F.count(F.lit(1)).alias("deals"), _sum("annual_financial_impact").alias("total_financial_impact"))
+    )

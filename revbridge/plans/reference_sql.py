@@ -440,9 +440,26 @@ FROM ({MRR_SNAPSHOT_MONTHLY_SQL}) GROUP BY subscription_id, report_month HAVING
 """
 
 
+DISCREPANCY_AGING_SQL = f"""
+WITH d AS (
+  SELECT CASE reconciliation_status WHEN 'Zombie Subscription' THEN 'zombie'
+                                    WHEN 'Missing Subscription' THEN 'orphan' END AS kind,
+         date_diff('day', close_date, {AS_OF}) AS days, annual_financial_impact
+  FROM ({RECONCILIATION_FACT_SQL})
+)
+SELECT kind,
+       CASE WHEN days IS NULL THEN 'unknown' WHEN days < 0 THEN 'not yet due' WHEN days <= 30 THEN '0-30'
+            WHEN days <= 90 THEN '31-90' WHEN days <= 180 THEN '91-180' WHEN days <= 365 THEN '181-365'
+            ELSE 'over 365' END AS age_bucket,
+       count(*) AS deals, CAST(sum(annual_financial_impact) AS DECIMAL(38,2)) AS total_financial_impact
+FROM d WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
+        "discrepancy_aging": DISCREPANCY_AGING_SQL,
         "staged_opportunities": STAGED_OPPORTUNITIES_SQL,
         "staged_subscriptions": STAGED_SUBSCRIPTIONS_SQL,
         "deal_billing_match": DEAL_BILLING_MATCH_SQL,

@@ -280,3 +280,8 @@ def snapshot_grain_duplicates(spark: SparkSession, source_dir: str, as_of: dt.da
     return diagnostics.snapshot_grain_duplicates(inputs.snapshot(spark, source_dir, as_of))
 
 
+
+
+def discrepancy_aging(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open orphans and zombies by days outstanding, for the collections team."""
+    return reports.discrepancy_aging(inputs.fact(spark, source_dir), as_of)
