@@ -39,6 +39,7 @@ REPORTS = (
     "active_past_end",
     "variance_tolerance_warnings",
     "discrepancy_aging",
+    "revenue_leakage_by_month",
 )
 
 

@@ -531,3 +531,45 @@ def discrepancy_aging(fact: DataFrame, as_of: dt.date) -> DataFrame:
         .groupBy("kind", "age_bucket")
         .agg(F.count(F.lit(1)).alias("deals"), _sum("annual_financial_impact").alias("total_financial_impact"))
     )
+
+
+def revenue_leakage_by_month(fact: DataFrame, as_of: dt.date, lookback_months: int = 24) -> DataFrame:
+    """Revenue lost per window month to zombies and orphans.
+
+    ``zombie_leaked``: for each zombie, its MRR times the days of the month
+    that lie in [churn date, ``as_of``), prorated over 30-day months with the
+    day ratio rounded to six places and the amount to cents (as in the zombie
+    mart).  ``orphan_unbilled``: for each orphan, its expected MRR in every
+    month from its close month through ``as_of``'s month.  Each deal expands
+    to at most the window's months with ``sequence``; no spine join.
+    """
+    from revbridge.functions.dates import month_window
+    from revbridge.functions.money import leaked_revenue
+
+    first, last = month_window(as_of, lookback_months)
+    step = F.expr("INTERVAL 1 MONTH")
+    start_month = F.greatest(month_floor(F.col("close_date")), F.lit(first))
+    months = F.when(start_month <= F.lit(last), F.sequence(start_month, F.lit(last), step))
+    zombies = (
+        fact.where(F.col("is_zombie_subscription") & F.col("close_date").isNotNull())
+        .select("mrr_amount", "close_date", F.explode(months).alias("report_month"))
+    )
+    lo = F.greatest(F.col("report_month"), F.col("close_date"))
+    hi = F.least(F.add_months(F.col("report_month"), 1), F.lit(as_of))
+    z = zombies.select(
+        "report_month",
+        leaked_revenue(F.col("mrr_amount"), F.greatest(F.datediff(hi, lo), F.lit(0))).alias("leaked"),
+        F.lit(None).cast("decimal(16,2)").alias("unbilled"),
+    )
+    orphans = fact.where(
+        (F.col("reconciliation_status") == "Missing Subscription") & F.col("close_date").isNotNull()
+    ).select(
+        F.explode(months).alias("report_month"),
+        F.lit(None).cast("decimal(16,2)").alias("leaked"),
+        F.col("crm_expected_mrr").alias("unbilled"),
+    )
+    return (
+        z.unionByName(orphans)
+        .groupBy("report_month")
+        .agg(_sum("leaked").alias("zombie_leaked"), _sum("unbilled").alias("orphan_unbilled"))
+    )

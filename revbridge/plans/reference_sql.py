@@ -456,9 +456,38 @@ FROM d WHERE kind IS NOT NULL GROUP BY ALL
 """
 
 
+_MONTH_DAYS = (
+    "greatest(0, date_diff('day', greatest(m.report_month, f.close_date), "
+    f"least(CAST(m.report_month + INTERVAL 1 MONTH AS DATE), {AS_OF})))"
+)
+_MONTH_RATIO = _half_up_div(f"CAST({_MONTH_DAYS} AS HUGEINT) * 1000000", "30")
+_MONTH_LEAKED = _cents_to_money(_half_up_div(f"CAST(f.mrr_amount * 100 AS HUGEINT) * {_MONTH_RATIO}", "1000000"))
+
+REVENUE_LEAKAGE_BY_MONTH_SQL = f"""
+WITH f AS ({RECONCILIATION_FACT_SQL}),
+months AS (
+  SELECT CAST(m AS DATE) AS report_month
+  FROM generate_series(CAST({FIRST_MONTH} AS TIMESTAMP), CAST({CURRENT_MONTH} AS TIMESTAMP), INTERVAL 1 MONTH) t(m)
+),
+rows AS (
+  SELECT m.report_month, {_MONTH_LEAKED} AS leaked, CAST(NULL AS DECIMAL(16,2)) AS unbilled
+  FROM f JOIN months m ON m.report_month >= CAST(date_trunc('month', f.close_date) AS DATE)
+  WHERE f.is_zombie_subscription AND f.close_date IS NOT NULL
+  UNION ALL
+  SELECT m.report_month, CAST(NULL AS DECIMAL(16,2)), f.crm_expected_mrr
+  FROM f JOIN months m ON m.report_month >= CAST(date_trunc('month', f.close_date) AS DATE)
+  WHERE f.reconciliation_status = 'Missing Subscription' AND f.close_date IS NOT NULL
+)
+SELECT report_month, CAST(sum(leaked) AS DECIMAL(38,2)) AS zombie_leaked,
+       CAST(sum(unbilled) AS DECIMAL(38,2)) AS orphan_unbilled
+FROM rows GROUP BY report_month
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
+        "revenue_leakage_by_month": REVENUE_LEAKAGE_BY_MONTH_SQL,
         "discrepancy_aging": DISCREPANCY_AGING_SQL,
         "staged_opportunities": STAGED_OPPORTUNITIES_SQL,
         "staged_subscriptions": STAGED_SUBSCRIPTIONS_SQL,

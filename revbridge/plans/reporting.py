@@ -285,3 +285,8 @@ def snapshot_grain_duplicates(spark: SparkSession, source_dir: str, as_of: dt.da
 def discrepancy_aging(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Open orphans and zombies by days outstanding, for the collections team."""
     return reports.discrepancy_aging(inputs.fact(spark, source_dir), as_of)
+
+
+def revenue_leakage_by_month(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Zombie revenue leaked and orphan MRR not billed, per window month."""
+    return reports.revenue_leakage_by_month(inputs.fact(spark, source_dir), as_of)
