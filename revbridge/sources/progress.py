@@ -53,6 +53,9 @@ def commit(spark: SparkSession, root: str, version: int, payload: dict) -> None:
     finally:
         out.close()
     if fs.exists(final):
-        fs.delete(final, False)
+        # Already committed by an earlier attempt of the same step, which wrote
+        # the same content; keep it and drop only the file made just now.
+        fs.delete(tmp, False)
+        return
     if not fs.rename(tmp, final):
         raise OSError(f"could not commit version {version} under {root}")
