@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revbridge.functions.dates import add_months, month_window
+from revbridge.functions.dates import month_window
 from revbridge.settings import LOOKBACK_MONTHS
 
 TOTAL = "decimal(38,2)"
@@ -79,13 +79,6 @@ def mrr_movements(account_mrr: DataFrame, as_of: dt.date, lookback_months: int =
     )
 
 
-def month_spine(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """First-of-month dates from ``first`` to ``last`` inclusive, as ``report_month``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("report_month")
-    )
-
-
 def mrr_bridge_monthly(
     account_mrr: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS
 ) -> DataFrame:
@@ -112,7 +105,9 @@ def mrr_bridge_monthly(
         part("churn").alias("churn_mrr"),
         F.sum("current_mrr").cast(TOTAL).alias("closing_mrr"),
     )
-    spine = month_spine(account_mrr.sparkSession, add_months(first, 1), last)
+    from revbridge.operators.marts import month_spine
+
+    spine = month_spine(account_mrr.sparkSession, as_of, lookback_months).where(F.col("report_month") > F.lit(first))
     zero = F.lit(0).cast(TOTAL)
     cols = ["opening_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr", "closing_mrr"]
     return spine.join(per_month, "report_month", "left").select(
