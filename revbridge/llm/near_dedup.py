@@ -12,9 +12,11 @@ reaches a threshold, and each connected group keeps its smallest id.
    clearly below the threshold are dropped, the rest is confirmed on full sets.
 
 A bucket is never expanded into all its pairs.  Its members are first compared
-with the member that shares most buckets with others (copies lie around the text
-they were made from); only members that are still in different groups are then
-compared with each other, in blocks that spread over tasks.
+with its hub, the member that shares most buckets with others (copies lie around
+the text they were made from), and described by what separates them from it.  Only
+members still in different groups are then compared with each other: two such
+differences give the exact overlap of the two sets, and the comparison is cut into
+blocks that spread over tasks.
 """
 
 from __future__ import annotations
@@ -98,7 +100,7 @@ def _signature_batches(size: int):
                 if not len(full):
                     continue
                 bounds = np.append(starts[full], starts[-1])
-                keys, packed = signatures(hashes, bounds)
+                keys = signatures(hashes, bounds)[0]
                 sums = [np.add.reduceat(mixed(hashes + np.uint64(salt)), bounds[:-1]).view(np.int64) for salt in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -106,9 +108,8 @@ def _signature_batches(size: int):
                         pa.array(count[full].astype(np.int64)),
                         *(pa.array(x) for x in sums),
                         _lists(keys),
-                        _lists(packed),
                     ],
-                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "bits"],
+                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands"],
                 )
 
     return run
@@ -124,8 +125,13 @@ def _set_batches(size: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, starts = shingle_sets(part["text"], size)
-                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], names=["node", "hashes"])
+                full = np.flatnonzero(np.diff(starts))
+                if not len(full):
+                    continue
+                bounds = np.append(starts[full], starts[-1])
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                bits = _lists(signatures(hashes, bounds)[1])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(full)), lists, bits], names=["node", "hashes", "bits"])
 
     return run
 
@@ -147,56 +153,73 @@ def _alike(left: str, right: str, percent: int) -> Column:
     return (differing <= F.lit(int(FIELDS * (1 - low)))) & (small * 100 >= large * percent)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
+def _reaches(n_left: str, n_right: str, apart: Column, percent: int) -> Column:
+    """Whether two sets have the similarity, given their sizes and how many elements only one of them has."""
+    return (F.col(n_left) + F.col(n_right) - apart) * 100 >= (F.col(n_left) + F.col(n_right) + apart) * percent
 
 
-def _star_pairs(members: DataFrame) -> DataFrame:
-    """Every member of a bucket with the bucket's most widely shared member."""
+def _spokes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's hub and the elements that only one of both has."""
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.select("bucket", "node").join(weights, "node")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-    nodes = members.select("bucket", F.struct("node", "n_shingles", "bits").alias("x"))
-    signed = members.select(F.col("node").alias("hub"), F.struct("node", "n_shingles", "bits").alias("y")).distinct()
-    return nodes.join(hubs, "bucket").where("x.node != hub").select("x", "hub").distinct().join(signed, "hub")
+    pairs = members.select("bucket", "node").join(hubs, "bucket").select("hub", "node").distinct()
+    own = sets.select("node", "hashes", "bits")
+    central = sets.select(F.col("node").alias("hub"), F.col("hashes").alias("center"), F.col("bits").alias("center_bits"))
+    return pairs.join(own, "node").join(central, "hub").select(
+        "hub",
+        "node",
+        "bits",
+        "center_bits",
+        F.size("hashes").alias("n_shingles"),
+        F.size("center").alias("n_center"),
+        F.concat(F.array_except("hashes", "center"), F.array_except("center", "hashes")).alias("apart"),
+    )
+
 
+def _hub_links(spokes: DataFrame, percent: int) -> DataFrame:
+    x = spokes.where("node != hub").select(
+        F.struct("node", "n_shingles", "bits", "apart").alias("x"),
+        F.struct(F.col("hub").alias("node"), F.col("n_center").alias("n_shingles"), F.col("center_bits").alias("bits")).alias("y"),
+    )
+    near = _alike("x", "y", percent) & _reaches("x.n_shingles", "y.n_shingles", F.size("x.apart"), percent)
+    return x.where(near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
-def _group_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one bucket whose members are in different groups so far.
 
-    Members outside the bucket's largest group meet all others; both sides are
-    dealt into blocks, so a large bucket becomes many small joins.
+def _crossing_links(spokes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links between spokes of one hub that are in different groups so far.
+
+    Spokes outside the hub's largest group meet all others; both sides are dealt
+    into blocks, so a large hub becomes many small joins that return links only.
     """
-    marked = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    groups = marked.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed_buckets = (
-        groups.groupBy("bucket")
+    marked = spokes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    groups = marked.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"))
+    split_hubs = (
+        groups.groupBy("hub")
         .agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
         .select(
-            "bucket",
+            "hub",
             F.col("top.label").alias("main"),
             F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("rest_blocks"),
             F.ceil(F.col("all") / BLOCK).cast("int").alias("all_blocks"),
         )
     )
-    dealt = marked.join(mixed_buckets, "bucket").select(
-        "bucket", "main", "rest_blocks", "all_blocks", F.struct("node", "n_shingles", "bits", "label").alias("x")
+    dealt = marked.join(split_hubs, "hub").select(
+        "hub", "main", "rest_blocks", "all_blocks", F.struct("node", "n_shingles", "bits", "apart", "label").alias("x")
     )
 
-    def spread(own: str, other: str) -> list[Column]:
-        place = F.pmod(F.xxhash64("x.node"), F.col(own)).cast("int")
-        return [place.alias(own[:4]), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:4])]
+    def spread(own: str, other: str, place: str, meets: str) -> list[Column]:
+        mine = F.pmod(F.xxhash64("x.node"), F.col(own)).cast("int")
+        return [mine.alias(place), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(meets)]
 
-    rest = dealt.where("x.label != main").select("bucket", "main", "x", *spread("rest_blocks", "all_blocks"))
-    every = dealt.select("bucket", F.col("x").alias("y"), *spread("all_blocks", "rest_blocks"))
+    rest = dealt.where("x.label != main").select("hub", "main", "x", *spread("rest_blocks", "all_blocks", "i", "j"))
+    every = dealt.select("hub", F.col("x").alias("y"), *spread("all_blocks", "rest_blocks", "j", "i"))
     once = (F.col("y.label") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
-    return rest.join(every, ["bucket", "rest", "all_"]).where((F.col("x.label") != F.col("y.label")) & once)
+    apart = F.size("x.apart") + F.size("y.apart") - 2 * F.size(F.array_intersect("x.apart", "y.apart"))
+    near = _alike("x", "y", percent) & _reaches("x.n_shingles", "y.n_shingles", apart, percent)
+    links = rest.join(every, ["hub", "i", "j"]).where((F.col("x.label") != F.col("y.label")) & once & near)
+    return links.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -217,35 +240,28 @@ def near_duplicates(
     signed = stored(
         texts.mapInArrow(
             _signature_batches(shingle_words),
-            "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, bits array<long>",
+            "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>",
         ),
         "near-dedup-signatures",
     )
     nodes = (
         signed.where("doc_id is not null")
         .groupBy("set_1", "set_2")
-        .agg(*(F.min_by(c, "doc_id").alias(c) for c in ("n_shingles", "bands", "bits")), F.min("doc_id").alias("node"))
-    )
-    bands = nodes.select("node", "n_shingles", "bits", F.explode("bands").alias("bucket"))
-    shared = (
-        nodes.select(F.explode("bands").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
+        .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("node"))
     )
+    bands = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(bands.join(shared, "bucket"), "near-dedup-members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_batches(shingle_words), "node long, hashes array<long>"),
+        texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+            _set_batches(shingle_words), "node long, hashes array<long>, bits array<long>"
+        ),
         "near-dedup-sets",
     )
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        near = pairs.where(_alike("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        return stored(_confirmed(near.where("a != b").distinct(), sets, percent), "near-dedup-links")
-
-    stars = linked(_star_pairs(members))
-    crossing = linked(_group_pairs(members, connected_components(stars)))
+    spokes = stored(_spokes(members, sets), "near-dedup-spokes")
+    stars = stored(_hub_links(spokes, percent), "near-dedup-links")
+    crossing = stored(_crossing_links(spokes, connected_components(stars), percent), "near-dedup-links")
     labels = connected_components(stars.unionByName(crossing))
 
     groups = signed.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"))

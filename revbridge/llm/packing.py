@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,14 @@ from revbridge.llm.words import slices, split_words
 CAPACITY = 2048
 SEPARATOR = 0
 #: Words whose ids a task keeps for its next batches.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 800_000
 
 
 class WordTokenizer:
-    """Token ids of texts from a tokenizer that never joins text across white space.
+    """Token ids of texts from a tokenizer that ignores case, splits at white space and sets marks apart from letters.
 
-    Each distinct word of a batch is encoded once; ids of frequent words are kept.
+    Each distinct word is encoded once, without the comma or full stop behind it; ids
+    are kept for later batches.
     """
 
     def __init__(self, vocabulary: bytes) -> None:
@@ -45,19 +47,26 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.known: dict[str, list[int]] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start."""
-        codes, starts, vocabulary = split_words(texts)
+        codes, starts, vocabulary = split_words(pc.ascii_lower(texts))
         words = vocabulary.to_pylist()
-        new = [w for w in words if w not in self.known]
+        stems = [w[:-1] if w[-1] in self.marks and w[-2:-1].isalpha() else w for w in words]
+        new = list({stem for stem in stems if stem not in self.known})
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(set(stems))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: e.ids for w, e in zip(new, encoded, strict=True)}
-        ids = [self.known[w] if w in self.known else fresh[w] for w in words]
-        self.known.update(islice(fresh.items(), max(0, CACHED_WORDS - len(self.known))))
+        self.known.update((stem, e.ids) for stem, e in zip(new, encoded, strict=True))
+        ids = [
+            self.known[stem] if len(stem) == len(word) else self.known[stem] + self.marks[word[-1]]
+            for stem, word in zip(stems, words, strict=True)
+        ]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         tokens, ends = spread(flat, np.cumsum(sizes) - sizes, sizes, codes)
         return tokens, ends[starts]
 
