@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revbridge.llm.tables import read_table, stored
-from revbridge.llm.words import slices, split_words
+from revbridge.llm.words import slices, split_words, spread
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -71,13 +71,6 @@ class WordTokenizer:
         return tokens, ends[starts]
 
 
-def spread(flat: np.ndarray, first: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate ``flat[first[c]:first[c] + sizes[c]]`` for every code; also where each begins, and the end."""
-    counts = sizes[codes]
-    ends = np.concatenate(([0], np.cumsum(counts)))
-    return flat[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], counts)], ends
-
-
 def _pieces(vocabulary: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
