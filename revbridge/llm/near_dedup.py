@@ -281,6 +281,17 @@ def _with_components(texts: DataFrame, signed: DataFrame, grouped: DataFrame) ->
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document left of every group of near-duplicates; columns as they are.
+
+    Rows that repeat an id stay or go together.  Only the ids of dropped documents are
+    joined back, a small side that Spark broadcasts when its stored size allows.
+    """
+    groups = near_duplicates(docs)
+    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-dedup-dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on two-word shingles at a similarity of 0.8."""
     return near_duplicates(read_table(spark, folder, "documents"), percent=80, shingle_words=2)
