@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revbridge.llm.tables import in_fold, read_table
 from revbridge.llm.words import mixed, row_sums, slices, split_words
@@ -194,8 +195,8 @@ def with_language(docs: DataFrame, model: Model, text_column: str = "text") -> D
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     copied = docs.select("*", F.coalesce(F.col(text_column), F.lit("")).alias("text to score"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return copied.mapInArrow(_predictions(model), ", ".join([*fields, "lang_pred string", "score double"]))
+    schema = StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+    return copied.mapInArrow(_predictions(model), schema)
 
 
 def vocabulary_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -207,8 +208,8 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """``docs`` whose text has one recognisable language; columns as they are."""
     labelled = docs.select("doc_id", "text", "lang")
     model = train_model(labelled, load_pieces(vocabulary_file()))
-    rated = with_language(docs, model)
-    return rated.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(*docs.columns)
+    rated = with_language(docs.select(F.struct("*").alias("document"), "text"), model)
+    return rated.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

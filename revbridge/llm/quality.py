@@ -199,10 +199,14 @@ def quality_verdicts(docs: DataFrame, threshold: float = 0.5, id_column: str = "
 def keep_good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents that ``quality_verdicts`` rejects; columns as they are.
 
-    The verdict is computed in each row, so no text is shuffled.
+    The verdict is computed in each row, so no text is shuffled.  The row number keeps the
+    optimizer from moving the filter below the statistics, which would compute each of
+    them once for every rule that reads it.
     """
-    rated = with_text_statistics(docs)
-    return rated.where(~_base_failed() & (_fitted(rated) >= threshold)).select(*docs.columns)
+    rated = with_text_statistics(docs.select(F.struct("*").alias("document"), "text"))
+    score = _fitted(rated)
+    numbered = rated.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where((F.col("_row") >= 0) & ~_base_failed() & (score >= threshold)).select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,8 @@ def split_words(texts: pa.Array) -> Words:
         kept = codes != empty
         before = np.concatenate(([0], np.cumsum(kept)))
         codes, offsets = codes[kept], before[offsets]
+        codes = codes - (codes > empty)
+        vocabulary = pa.concat_arrays([vocabulary[:empty], vocabulary[empty + 1 :]])
     return Words(codes, offsets.astype(np.int64), vocabulary)
 
 
