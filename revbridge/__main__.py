@@ -19,7 +19,6 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from revbridge.settings import DEFAULT_AS_OF
 
 REPORTS = (
     "executive_summary",
@@ -61,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["build", "checks", "report", "refresh"])
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet extracts")
     parser.add_argument("--output", help="folder for written tables (build, refresh)")
-    parser.add_argument("--as-of", type=_date, default=DEFAULT_AS_OF)
+    parser.add_argument("--as-of", type=_date, default=dt.date.today(), help="reporting date, today by default")
     parser.add_argument("--name", choices=REPORTS, help="report to show")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)

@@ -62,7 +62,7 @@ def account_links(opportunities: DataFrame, subscriptions: DataFrame) -> DataFra
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest id of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) with
@@ -75,15 +75,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).where(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         large = _large_star(e).checkpoint(eager=True)
         small = _small_star(large).checkpoint(eager=True)
         if _same_edges(small, e):
-            e = small
             break
         e = small
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("v").alias("node"), F.col("u").alias("label"))
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("label"))
     return labels.unionByName(roots).groupBy("node").agg(F.min("label").alias("label"))

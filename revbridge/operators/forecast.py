@@ -30,19 +30,25 @@ def segment_monthly_mrr(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def linear_trend_forecast(
-    monthly: DataFrame, as_of: dt.date, fit_months: int = 12, horizon: int = 3
+    monthly: DataFrame, as_of: dt.date, fit_months: int = 25, horizon: int = 3
 ) -> DataFrame:
     """Forecast ``horizon`` months ahead per segment from a linear trend.
 
-    ``x`` counts months from the first fitted month; months without history
-    are left out of the fit.  Columns: ``segment, forecast_month,
+    ``x`` counts months from the first fitted month.  A month without rows had
+    no revenue and enters the fit as 0, so a segment that ended is forecast to
+    stay low.  Columns: ``segment, forecast_month,
     months_ahead, forecast_mrr, slope_per_month, fitted_months``.
     """
     first, current = month_window(as_of, fit_months - 1)
     x = F.months_between(F.col("report_month"), F.lit(first)).cast("double")
     y = F.col("total_mrr").cast("double")
+    window = monthly.where((F.col("report_month") >= F.lit(first)) & (F.col("report_month") <= F.lit(current)))
+    months = F.explode(F.sequence(F.lit(first), F.lit(current), F.expr("INTERVAL 1 MONTH")))
+    blank = window.select("segment").distinct().select("segment", months.alias("report_month"), F.lit(0).alias("total_mrr"))
+    filled = window.select("segment", "report_month", "total_mrr").unionByName(blank)
     fit = (
-        monthly.where((F.col("report_month") >= F.lit(first)) & (F.col("report_month") <= F.lit(current)))
+        filled.groupBy("segment", "report_month")
+        .agg(F.sum("total_mrr").alias("total_mrr"))
         .groupBy("segment")
         .agg(
             F.regr_slope(y, x).alias("slope"),

@@ -38,7 +38,7 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` equals no ``parent_col`` value exactly."""
-    keys = parent.select(F.col(parent_col).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    keys = parent.select(F.col(parent_col).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("__parent_key"), "left_anti"
     )

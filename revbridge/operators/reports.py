@@ -152,7 +152,7 @@ def orphan_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orphaned_opportunities"),
         _sum(exp).alias("total_monthly_revenue_loss"),
         _sum("annual_financial_impact").alias("total_annual_revenue_loss"),
-        F.round(F.avg(exp), 2).cast("decimal(20,2)").alias("avg_mrr_per_orphan"),
+        F.round(F.sum(exp) / F.nullif(F.count(exp), F.lit(0)), 2).cast("decimal(20,2)").alias("avg_mrr_per_orphan"),
         F.min("close_date").alias("earliest_orphan_date"),
         F.max("close_date").alias("latest_orphan_date"),
     )
@@ -540,7 +540,7 @@ def revenue_leakage_by_month(fact: DataFrame, as_of: dt.date, lookback_months: i
     that lie in [churn date, ``as_of``), prorated over 30-day months with the
     day ratio rounded to six places and the amount to cents (as in the zombie
     mart).  ``orphan_unbilled``: for each orphan, its expected MRR in every
-    month from its close month through ``as_of``'s month.  Each deal expands
+    month of its contract term, from its close month through ``as_of``'s month.  Each deal expands
     to at most the window's months with ``sequence``; no spine join.
     """
     from revbridge.functions.dates import month_window
@@ -561,10 +561,11 @@ def revenue_leakage_by_month(fact: DataFrame, as_of: dt.date, lookback_months: i
         leaked_revenue(F.col("mrr_amount"), F.greatest(F.datediff(hi, lo), F.lit(0))).alias("leaked"),
         F.lit(None).cast("decimal(16,2)").alias("unbilled"),
     )
+    term_end = F.add_months(month_floor(F.col("close_date")), F.col("contract_term_months"))
     orphans = fact.where(
         (F.col("reconciliation_status") == "Missing Subscription") & F.col("close_date").isNotNull()
     ).select(
-        F.explode(months).alias("report_month"),
+        F.explode(F.filter(months, lambda m: m < term_end)).alias("report_month"),
         F.lit(None).cast("decimal(16,2)").alias("leaked"),
         F.col("crm_expected_mrr").alias("unbilled"),
     )

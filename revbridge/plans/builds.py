@@ -120,18 +120,13 @@ HISTORY_COLUMNS = [
 def freeze_month(fact: DataFrame, as_of: dt.date, run_ts: dt.datetime, path: str) -> None:
     """Store ``as_of``'s own month of the snapshot, replacing that month only.
 
-    The table is partitioned by ``report_month`` and written with dynamic
-    partition overwrite: the run replaces its month and leaves the others.
+    Each month has a folder of its own, which the run overwrites as a whole, so a
+    rerun without rows empties the month; other months are left alone.
     """
     rows = marts.monthly_snapshot(fact, as_of, run_ts, lookback_months=0).select(
         F.lit(as_of).alias("snapshot_as_of"), *HISTORY_COLUMNS[1:]
     )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_month")
-        .parquet(path)
-    )
+    rows.drop("report_month").write.mode("overwrite").parquet(f"{path}/report_month={as_of.replace(day=1)}")
 
 
 def month_end_snapshot_history(
@@ -153,8 +148,10 @@ def month_end_snapshot_history(
     fact = marts.reconciliation_fact(reconcile(opportunities, subscriptions), run_ts).checkpoint(eager=True)
     for as_of in as_of_dates:
         freeze_month(fact, as_of, run_ts, path)
-    stored = spark.read.parquet(path).withColumn("report_month", F.col("report_month").cast("date"))
-    return stored.select(*HISTORY_COLUMNS)
+    schema = marts.monthly_snapshot(fact, max(as_of_dates), run_ts, lookback_months=0).select(
+        F.current_date().alias("snapshot_as_of"), *HISTORY_COLUMNS[1:]
+    ).schema
+    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
 
 
 CSV_TABLES = ("accounts", "opportunities", "subscriptions")

@@ -16,7 +16,7 @@ OPEN_STAGE = "Negotiation"
 
 
 def mrr_forecast(
-    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, fit_months: int = 12, horizon: int = 3
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, fit_months: int = 25, horizon: int = 3
 ) -> DataFrame:
     """Total MRR per segment for the next ``horizon`` months (linear trend)."""
     monthly = forecast.segment_monthly_mrr(

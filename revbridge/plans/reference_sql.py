@@ -476,6 +476,7 @@ rows AS (
   UNION ALL
   SELECT m.report_month, CAST(NULL AS DECIMAL(16,2)), f.crm_expected_mrr
   FROM f JOIN months m ON m.report_month >= CAST(date_trunc('month', f.close_date) AS DATE)
+    AND m.report_month < date_trunc('month', f.close_date) + to_months(f.contract_term_months)
   WHERE f.reconciliation_status = 'Missing Subscription' AND f.close_date IS NOT NULL
 )
 SELECT report_month, CAST(sum(leaked) AS DECIMAL(38,2)) AS zombie_leaked,

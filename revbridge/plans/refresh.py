@@ -151,6 +151,10 @@ def refresh(
             (EPOCH + dt.timedelta(microseconds=last)).isoformat() if last is not None else position
         )
     if slice_rows.isEmpty():
+        # Empty layers replace whatever a run that stopped before its commit left there.
+        for table in ("subs", "fact"):
+            layer = _layers(spark, f"{store_dir}/{table}", version, base).drop("v").limit(0)
+            layer.write.mode("overwrite").parquet(f"{store_dir}/{table}/v={version + 1}")
         commit(spark, store_dir, version + 1, {"received_at": new_position, "base": base})
         return version + 1
 

@@ -104,7 +104,7 @@ def mrr_trend(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_
 def mrr_by_segment(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Current month's MRR/ARR per segment and region."""
     return reports.mrr_by_segment(
-        inputs.snapshot(spark, source_dir, as_of), read_source(spark, "accounts", source_dir), as_of
+        inputs.snapshot(spark, source_dir, as_of, lookback_months=0), read_source(spark, "accounts", source_dir), as_of
     )
 
 

@@ -28,16 +28,17 @@ RECOMMENDED_CONF = {
 MB = 1024 * 1024
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 128 * MB, max_partitions: int = 32_768) -> dict[str, str]:
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * MB, max_partitions: int | None = None) -> dict[str, str]:
     """Partition settings for a run reading about ``input_bytes`` of Parquet.
 
     Scan splits and shuffle targets are ``partition_bytes``; the initial
-    shuffle partition count covers the input at that size, capped so map-output
-    tracking stays manageable, and adaptive execution coalesces what turns out
-    smaller (most shuffles here carry pre-aggregated or projected rows).  Skewed
+    shuffle partition count covers the input at that size, up to ``max_partitions``
+    if given, and adaptive execution coalesces what turns out smaller (most shuffles here carry pre-aggregated or projected rows).  Skewed
     partitions over twice the target are split in joins.
     """
-    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(8, -(-input_bytes // partition_bytes))
+    if max_partitions is not None:
+        partitions = min(partitions, max_partitions)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -21,8 +21,10 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     restart after a failed run leaves exactly one copy of every row.  The count
     is read back from the Parquet footers, which costs no second pass.
     """
+    if partition_by:  # a few files per partition, however many tasks made its rows
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()

@@ -103,7 +103,7 @@ def start_activity(
     landing_dir: str,
     state_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 10,
 ) -> StreamingQuery:
     rows_root = f"{state_dir}/activity_rows"
@@ -137,7 +137,7 @@ def start_activity(
 
 
 def run_activity(
-    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1, compact_every: int = 10
+    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = None, compact_every: int = 10
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
     start_activity(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every).awaitTermination()

@@ -41,18 +41,22 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
     the billing table.  The provider is fixed in a query's checkpoint at its
     first start, so this only affects new queries.
     """
-    if spark.conf.get(STATE_STORE_KEY, "").endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(STATE_STORE_KEY).endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
 WINNER_COLUMNS = ["subscription_id", "changed_at", "change_id", "change_type", *SUBSCRIPTION_STATE_COLUMNS]
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The change feed as a stream of landed Parquet files, in arrival order."""
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed as a stream of landed Parquet files, in arrival order.
+
+    A batch takes all files that have landed, unless a limit is given.
+    """
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
     return (
         spark.readStream.schema(SUBSCRIPTION_CHANGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**limit)
         .parquet(landing_dir)
     )
 
@@ -87,7 +91,7 @@ def ensure_base(spark: SparkSession, subscriptions: DataFrame, state_dir: str) -
 
 
 def start_quarantine(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
-                     max_files_per_trigger: int = 1, state_partitions: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Stream invalid feed rows, with their reason, to the quarantine table."""
     feed = feed_stream(spark, landing_dir, max_files_per_trigger)
     bad = changes.quarantine_rows(feed).dropDuplicates(["change_id", "received_at"])
@@ -102,7 +106,7 @@ def start_quarantine(spark: SparkSession, landing_dir: str, state_dir: str, avai
 
 
 def start_merge(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
-                max_files_per_trigger: int = 1, compact_every: int = 10,
+                max_files_per_trigger: int | None = None, compact_every: int = 10,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Stream winning changes into batch-numbered layers of the merged table.
 
@@ -135,7 +139,7 @@ def run_change_stream(
     subscriptions: DataFrame,
     landing_dir: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 10,
     state_partitions: int | None = None,
 ) -> None:

@@ -108,7 +108,7 @@ def start_zombie_alerts(
     state_dir: str,
     churned: DataFrame,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 10,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -154,7 +154,7 @@ def run_zombie_alerts(
     opportunities: DataFrame,
     landing_dir: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 10,
     state_partitions: int | None = None,
 ) -> None:

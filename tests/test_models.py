@@ -21,25 +21,41 @@ def test_forecast_recovers_an_exact_line(spark):
     )
     got = {
         (r.segment, r.months_ahead): float(r.forecast_mrr)
-        for r in forecast.linear_trend_forecast(monthly, dt.date(2024, 12, 20)).collect()
+        for r in forecast.linear_trend_forecast(monthly, dt.date(2024, 12, 20), fit_months=12).collect()
     }
     assert got[("SMB", 1)] == 1600.0 and got[("SMB", 3)] == 1700.0
-    assert got[("Solo", 2)] == 70.0
+    slope, intercept = np.polyfit(range(12), [0] * 11 + [70], 1)
+    assert abs(got[("Solo", 2)] - (intercept + slope * 13)) < 0.01
+
+
+def test_a_segment_that_ended_is_forecast_low(spark):
+    months = [dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(18)]
+    monthly = spark.createDataFrame([("Gone", m, 1000) for m in months], "segment string, report_month date, total_mrr int")
+    first = forecast.linear_trend_forecast(monthly, dt.date(2025, 1, 9)).orderBy("months_ahead").first()
+    assert first.fitted_months == 25 and first.forecast_mrr < 300
+
+
+def test_sampling_draws_copies_one_by_one(spark):
+    from revbridge.operators.sampling import stratified_sample
+
+    rows = spark.createDataFrame([("g", 0)] * 100 + [("g", i) for i in range(1, 101)], "stratum string, value int")
+    drawn = [stratified_sample(rows, ["stratum"], 20, seed).where("value = 0").count() for seed in range(4)]
+    assert all(2 <= n <= 18 for n in drawn)
 
 
 def test_forecast_matches_numpy_fit(spark, sf_mid):
     as_of = dt.date(2025, 3, 31)
     monthly = forecast.segment_monthly_mrr(inputs.snapshot(spark, sf_mid, as_of), read_source(spark, "accounts", sf_mid))
     pdf = monthly.toPandas()
-    first = dt.date(2024, 4, 1)
+    first = dt.date(2023, 3, 1)
     out = models.mrr_forecast(spark, sf_mid, as_of).toPandas()
     for seg, grp in pdf[pdf.report_month >= first].groupby("segment", dropna=False):
-        x = np.array([(m.year - first.year) * 12 + m.month - first.month for m in grp.report_month], float)
-        y = grp.total_mrr.astype(float).to_numpy()
+        x, y = np.arange(25.0), np.zeros(25)
+        y[[(m.year - first.year) * 12 + m.month - first.month for m in grp.report_month]] = grp.total_mrr.astype(float)
         slope, intercept = np.polyfit(x, y, 1)
         sel = out[out.segment.isna()] if seg is None or seg != seg else out[out.segment == seg]
         for _, r in sel.iterrows():
-            assert abs(float(r.forecast_mrr) - (intercept + slope * (11 + r.months_ahead))) < 0.02
+            assert abs(float(r.forecast_mrr) - (intercept + slope * (24 + r.months_ahead))) < 0.02
 
 
 def test_risk_model_beats_chance_on_held_out_deals(spark, sf_mid):

@@ -63,12 +63,13 @@ def test_match_with_hot_deal_and_null_keys_equals_left_join(spark):
     assert sum(got.values()) == 2 * 300 + 1 + 1
 
 
-def test_sizing_scales_and_caps():
+def test_sizing_scales_with_the_input():
     from revbridge.session import sizing_conf
 
     small = sizing_conf(10 * 1024 * 1024)
     assert small["spark.sql.shuffle.partitions"] == "8"
     big = sizing_conf(100 * 1024**4)
-    assert big["spark.sql.shuffle.partitions"] == "32768"
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024 * 1024))
+    assert sizing_conf(100 * 1024**4, max_partitions=5000)["spark.sql.shuffle.partitions"] == "5000"
     mid = sizing_conf(1024**4)
     assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (128 * 1024 * 1024))

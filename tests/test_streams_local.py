@@ -21,7 +21,7 @@ def test_stream_with_compaction_equals_batch_merge(spark, sf_small, scratch):
     for i, cond in enumerate(slices):
         changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
         if i in (2, 4):
-            change_stream.run_change_stream(spark, subs, landing, state, compact_every=2)
+            change_stream.run_change_stream(spark, subs, landing, state, max_files_per_trigger=1, compact_every=2)
     got = change_stream.read_merged(spark, state)
     expected = feed.merged_state(spark, sf_small)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
@@ -39,7 +39,7 @@ def test_alert_stream_with_compaction_equals_batch_definition(spark, sf_small, s
     for i, cond in enumerate([month == 1, month == 2, month == 3, month == 4, month > 4]):
         changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
         if i in (2, 4):
-            zombie_alerts.run_zombie_alerts(spark, subs, opps, landing, state, compact_every=2)
+            zombie_alerts.run_zombie_alerts(spark, subs, opps, landing, state, max_files_per_trigger=1, compact_every=2)
     merged = feed.merged_state(spark, sf_small)
     churned = zombie_alerts.churned_deals(opps)
     expected = (
@@ -65,7 +65,7 @@ def test_activity_stream_with_compaction_equals_batch_totals(spark, sf_small, sc
     for i, cond in enumerate([month == 1, month == 2, month == 3, month == 4, month > 4]):
         changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
         if i in (2, 4):
-            activity.run_activity(spark, landing, state, compact_every=2)
+            activity.run_activity(spark, landing, state, max_files_per_trigger=1, compact_every=2)
     once = valid_changes(changes).withColumn("change_day", day_of_instant(F.col("changed_at")))
     expected = activity.day_totals(once).select(*activity.TOTALS_COLUMNS)
     got = activity.read_totals(spark, state)
@@ -82,7 +82,7 @@ def test_compaction_replay_does_not_read_its_own_output(spark, sf_small, scratch
     month = F.month("received_at")
     for cond in [month == 1, month == 2, month > 2]:
         changes.where(cond).coalesce(1).write.mode("append").parquet(landing)
-    change_stream.run_change_stream(spark, subs, landing, state, compact_every=2)
+    change_stream.run_change_stream(spark, subs, landing, state, max_files_per_trigger=1, compact_every=2)
     # Replaying the compaction of batch 2 (as after a crash) rewrites it from
     # the layers and the compaction below it, with the same result.
     before = sorted(map(tuple, change_stream.read_merged(spark, state).collect()), key=repr)
