@@ -26,7 +26,9 @@ PHRASES = {
     "mit license": "mit",
 }
 #: Every signature contains one of these.
-GATE = r"licen[cs]e|public domain|rights reserved|cc0? |gpl|wtfpl|0bsd|creative commons| bsd | mit "
+GATE = [
+    "license", "licence", "public domain", "rights reserved", "cc by", "cc0", "gpl", "wtfpl", "bsd", "creative commons", " mit ",
+]
 
 
 def _word_count(spaced: Column) -> Column:
@@ -134,7 +136,9 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     n_words = F.when(F.col("words") == "  ", 0).otherwise(
         F.char_length("words") - F.char_length(F.replace(F.col("words"), F.lit(" "), F.lit(""))) - 1
     )
-    rows = rows.withColumn("n_words", n_words.cast("long")).withColumn("gated", F.col("words").rlike(GATE))
+    rows = rows.withColumn("n_words", n_words.cast("long")).withColumn(
+        "gated", reduce(Column.__or__, (F.contains("words", F.lit(word)) for word in GATE))
+    )
     spaced = F.when(F.col("gated"), F.replace(F.col("words"), F.lit(" "), F.lit("  ")))
     rows = rows.withColumn("spaced", F.substring(spaced, F.lit(2), F.char_length(spaced) - 2))
     rows = rows.withColumn("found", F.when(F.col("gated"), _surviving(_matches(F.col("words")))))
