@@ -5,9 +5,10 @@ share a few by hash.  The model predicts the next word's class from the two clas
 before it, bilinearly in learned vectors, and the word within its class by its count.
 Both parts are normalised, so every text gets a proper probability.
 
-Counts cover every training document.  The vectors are trained by noise-contrastive
-estimation: each task passes over its own documents from the same start, and the tasks'
-vectors are averaged, weighted by the tokens they saw.
+Counts cover every training document.  Texts are read once to count which classes follow
+each pair of classes.  Noise-contrastive estimation then trains the vectors on these
+counts: each task passes over its own counts from the same start, and the tasks' vectors
+are averaged, weighted by the tokens they stand for.
 
 Frequent words' counts go to every task, in a table of bounded size.  The other words of
 a document meet their counts in a join; they are rare by construction, so no key is hot.
@@ -34,7 +35,11 @@ END, CLASSES = OWN + SHARED, OWN + SHARED + 1
 BEFORE = CLASSES
 #: Words whose counts every task holds.
 FREQUENT = 200_000
-DIMENSIONS, NOISE, BATCH, RATE, PASSES = 32, 64, 4096, 0.05, 2
+#: Distinct pairs of context classes.
+CONTEXTS = (CLASSES + 1) ** 2
+DIMENSIONS, NOISE, RATE, PASSES = 32, 1000, 0.1, 3
+#: Counts in one step of training, and pairs of context classes scored at once.
+BATCH = 4096
 
 
 class Parameters(NamedTuple):
@@ -60,36 +65,36 @@ def class_log_probabilities(p: Parameters, contexts: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_pass(p: Parameters, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, rng: np.random.Generator) -> Parameters:
-    """One pass of noise-contrastive estimation.
+class Trainer:
+    """Noise-contrastive estimation on counts of classes behind pairs of classes.
 
-    In each batch, every true class competes with the same draws from the ``noise``
-    distribution; products with the drawn vectors are one matrix product.
+    Every step of a value shrinks with the slopes it has seen (AdaGrad), so counts of any
+    size keep the vectors finite.
     """
-    first, second, target, offset = (x.copy() for x in p)
-    log_noise = np.log(noise * NOISE)
-    for at in range(0, len(targets), BATCH):
-        a, b, true = contexts[at : at + BATCH, 0], contexts[at : at + BATCH, 1], targets[at : at + BATCH]
-        drawn = rng.choice(CLASSES, NOISE, p=noise)
-        context = first[a] + second[b]
-        good = (context * target[true]).sum(axis=1) + offset[true] - log_noise[true]
-        bad = context @ target[drawn].T + offset[drawn] - log_noise[drawn]
-        pull, push = 1 / (1 + np.exp(good)), 1 / (1 + np.exp(-bad))
-        move = pull[:, None] * target[true] - push @ target[drawn]
-        # Sums over equal classes as products with indicator matrices, scaled by how often a class occurs.
-        for vectors, rows, step in ((first, a, move), (second, b, move), (target, true, pull[:, None] * context)):
-            _add_means(vectors, rows, step)
-        _add_means(target, drawn, -(push.T @ context) / len(true) * NOISE)
-        offset += RATE * (np.bincount(true, pull, CLASSES) - np.bincount(drawn, push.sum(axis=0), CLASSES)) / len(true)
-    return Parameters(first, second, target, offset)
-
-
-def _add_means(vectors: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
-    ranked = rows[order]
-    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    sizes = np.diff(np.append(starts, len(rows)))
-    vectors[ranked[starts]] += RATE * np.add.reduceat(steps[order], starts) / np.sqrt(sizes)[:, None]
+
+    def __init__(self, start: Parameters, noise: np.ndarray, rate: float) -> None:
+        self.parameters = Parameters(*(x.copy() for x in start))
+        self.seen = Parameters(*(np.full_like(x, 1e-9) for x in start))
+        self.noise, self.rate, self.rng = noise, rate, np.random.default_rng(11)
+
+    def step(self, contexts: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
+        """Move towards the classes that followed, and away from ``NOISE`` draws for each of them.
+
+        All contexts share the draws, so every product is one of whole matrices.
+        """
+        p = self.parameters
+        pairs, rows = np.unique(contexts, return_inverse=True)
+        followed = np.bincount(rows * CLASSES + targets, counts, len(pairs) * CLASSES).reshape(-1, CLASSES)
+        drawn = followed.sum(axis=1, keepdims=True) * self.rng.multinomial(NOISE, self.noise)
+        first, second = (part[:, None] == np.arange(CLASSES + 1) for part in np.divmod(pairs, CLASSES + 1))
+        context = p.first[pairs // (CLASSES + 1)] + p.second[pairs % (CLASSES + 1)]
+        true = 1 / (1 + np.exp(np.log(self.noise * NOISE) - p.offset - context @ p.target.T))
+        slope = (followed * (1 - true) - drawn * true) / counts.sum()
+        move = slope @ p.target
+        slopes = Parameters(first.T @ move, second.T @ move, slope.T @ context, slope.sum(axis=0))
+        for values, seen, by in zip(p, self.seen, slopes, strict=True):
+            seen += by**2
+            values += self.rate * by / np.sqrt(seen)
 
 
 class Vocabulary(NamedTuple):
@@ -131,31 +136,49 @@ def _contexts(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return np.stack([first, second], axis=1), targets
 
 
-def _trained(vocabulary: Vocabulary, start: Parameters):
-    noise = (vocabulary.class_counts + 1) / (vocabulary.class_counts + 1).sum()
+def _followers(vocabulary: Vocabulary):
+    """Count the classes behind each pair of classes; pairs leave in random order, each in one piece."""
+    shuffled = np.random.default_rng(5).permutation(CONTEXTS)
+    pairs = np.argsort(shuffled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p, seen, rng = start, 0, np.random.default_rng(11)
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, starts, words = split_words(pc.ascii_lower(part["text"]))
                 contexts, targets = _contexts(word_classes(vocabulary.places(words), words)[codes], starts)
-                order = rng.permutation(len(targets))
-                p = train_pass(p, contexts[order], targets[order], noise, rng)
-                seen += len(targets)
-        if seen:
-            values = np.concatenate([x.ravel() for x in p]) * seen
-            columns = [pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values), pa.array(np.full(len(values), seen))]
+                place = shuffled[contexts[:, 0] * (CLASSES + 1) + contexts[:, 1]]
+                found, counts = np.unique(place * CLASSES + targets, return_counts=True)
+                columns = (pairs[found // CLASSES], found % CLASSES, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], names=["context", "target", "n"])
+
+    return run
+
+
+def _trained(vocabulary: Vocabulary, start: Parameters, rate: float):
+    noise = (vocabulary.class_counts + 1) / (vocabulary.class_counts + 1).sum()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, tokens = Trainer(start, noise, rate), 0
+        for batch in batches:
+            contexts, targets, counts = (batch[c].to_numpy() for c in ("context", "target", "n"))
+            for at in range(0, len(counts), BATCH):
+                span = slice(at, at + BATCH)
+                trainer.step(contexts[span], targets[span], counts[span])
+            tokens += int(counts.sum())
+        if tokens:
+            values = np.concatenate([x.ravel() for x in trainer.parameters]) * tokens
+            columns = [pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values), pa.array(np.full(len(values), tokens))]
             yield pa.RecordBatch.from_arrays(columns, names=["i", "value", "tokens"])
 
     return run
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Parameters:
-    """Average the vectors that all tasks learn from their own documents, several times over."""
+    """Average the vectors that all tasks learn from their own counts, several times over in ever smaller steps."""
     p = initial_parameters(vocabulary.class_counts)
-    for _ in range(PASSES):
-        learned = texts.mapInArrow(_trained(vocabulary, p), "i int, value double, tokens long")
+    followers = stored(texts.mapInArrow(_followers(vocabulary), "context int, target int, n int"), "scoring-class-counts")
+    for number in range(PASSES):
+        learned = followers.mapInArrow(_trained(vocabulary, p, RATE / 4**number), "i int, value double, tokens long")
         mean = learned.groupBy("i").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow()
         if not len(mean):
             return p
@@ -183,9 +206,10 @@ def _scored(vocabulary: Vocabulary, p: Parameters, tokens: int, distinct: int):
                 pairs, inverse = np.unique(contexts[:, 0] * (CLASSES + 1) + contexts[:, 1], return_inverse=True)
                 chances = np.empty(len(targets))
                 order = np.argsort(inverse, kind="stable")
+                ranked = inverse[order]
                 for low in range(0, len(pairs), BATCH):
                     high = min(low + BATCH, len(pairs))
-                    span = order[np.searchsorted(inverse[order], low) : np.searchsorted(inverse[order], high)]
+                    span = order[np.searchsorted(ranked, low) : np.searchsorted(ranked, high)]
                     block = np.stack(np.divmod(pairs[low:high], CLASSES + 1), axis=1)
                     chances[span] = class_log_probabilities(p, block)[inverse[span] - low, targets[span]]
                 ends = starts + np.arange(len(starts))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from revbridge.llm.language import fit, keep_identified, load_pieces, train_model, vocabulary_file, with_language, word_scores
-from revbridge.llm.scoring import CLASSES, class_log_probabilities, initial_parameters, score_documents
+from revbridge.llm.scoring import CLASSES, Trainer, class_log_probabilities, initial_parameters, score_documents
 from revbridge.llm.tables import in_fold, read_table
 from tests.llm.rows import documents
 
@@ -69,3 +69,20 @@ def test_scores_match_counts_and_beat_them_on_regular_text(spark):
 def test_class_probabilities_are_normalised():
     p = initial_parameters(np.arange(CLASSES, dtype=float))
     assert np.allclose(np.exp(class_log_probabilities(p, np.array([[0, 1], [CLASSES, CLASSES]]))).sum(axis=1), 1)
+
+
+def test_training_learns_what_follows_and_stays_finite_on_large_counts():
+    # Made-up counts: class c is nearly always followed by c + 1, some of them a million times.
+    before, follows = np.arange(100), np.arange(1, 101)
+    contexts = np.concatenate([before * (CLASSES + 1) + before, before * (CLASSES + 1) + before])
+    targets = np.concatenate([follows, np.full(100, 150)])
+    counts = np.concatenate([np.where(before % 10, 50, 1_000_000), np.ones(100, int)])
+    totals = np.bincount(targets, counts, CLASSES)
+    trainer = Trainer(initial_parameters(totals), (totals + 1) / (totals + 1).sum(), 0.1)
+    for _ in range(200):
+        trainer.step(contexts, targets, counts)
+    assert all(np.isfinite(x).all() for x in trainer.parameters)
+    scores = class_log_probabilities(trainer.parameters, np.stack([before, before], axis=1))
+    often = before % 10 == 0
+    assert (scores.argmax(axis=1) == follows)[often].all()
+    assert np.exp(scores[often, follows[often]]).min() > 0.8
