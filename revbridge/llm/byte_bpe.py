@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import read_table
+from revbridge.llm.tables import map_batches, read_table
 from revbridge.llm.words import slices, spread
 
 LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, BLANK, EDGE = range(8)
@@ -276,7 +276,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id
     empty text, which has no tokens; repeated rows give repeated results.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return texts.mapInArrow(_round_trips(rank_file), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.transform(map_batches, _round_trips(rank_file), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

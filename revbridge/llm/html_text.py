@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import read_table, stored
+from revbridge.llm.tables import map_batches, read_table, stored
 from revbridge.llm.words import slices
 
 MARKUP = re.compile(
@@ -156,7 +156,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     The root is the deepest template element that holds nearly all of the text outside
     menus and the like; NULL where no element does.
     """
-    tokens = pages.mapInArrow(_page_tokens, "host string, page long, token string, n long, depth long, chars long")
+    tokens = pages.transform(map_batches, _page_tokens, "host string, page long, token string, n long, depth long, chars long")
     vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
         F.count(F.lit(1)).alias("pages"),
@@ -221,7 +221,8 @@ def extract_text(
     numbered = rows.select("host", F.monotonically_increasing_id().alias("page"), "html")
     templates = stored(host_templates(numbered), "html-templates")
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    texts = rows.join(templates, "host", "left").mapInArrow(
+    texts = rows.join(templates, "host", "left").transform(
+        map_batches,
         _extracted, f"page_id {kinds['page_id']}, url string, text string"
     )
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))

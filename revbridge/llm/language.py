@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from revbridge.llm.tables import in_fold, read_table
+from revbridge.llm.tables import in_fold, map_batches, read_table
 from revbridge.llm.words import mixed, row_sums, slices, split_words
 
 #: Documents of each language that the model is fitted on, about; all documents are scored.
@@ -163,11 +163,11 @@ def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
     return fit(pieces, languages, encoded.dictionary.to_pylist(), counts)
 
 
-def _predictions(model: Model):
+def _predictions(model: Model, text_column: str, added: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text to score"):
-                codes, starts, vocabulary = split_words(pc.utf8_lower(part["text to score"]))
+            for part in slices(batch, text_column):
+                codes, starts, vocabulary = split_words(pc.utf8_lower(part[text_column].fill_null("")))
                 letters = pc.replace_substring_regex(vocabulary, r"\PL+", "").dictionary_encode()
                 words = letters.dictionary.to_pylist()
                 scores = word_scores(model, words)[letters.indices.to_numpy()]
@@ -179,24 +179,25 @@ def _predictions(model: Model):
                 names = np.where(known, np.array(model.languages, object)[best], UNDETERMINED)
                 score = np.where(known, 1 / odds.sum(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(names, pa.string()), pa.array(score)],
-                    names=[*part.schema.names[:-1], "lang_pred", "score"],
+                    [*part.columns, pa.array(names, pa.string()), pa.array(score)],
+                    names=[*part.schema.names, *added],
                 )
 
     return run
 
 
-def with_language(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
+def with_language(
+    docs: DataFrame, model: Model, text_column: str = "text", added: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the learned ones.
 
-    Only the text is looked at.  NULL and texts without a letter are ``und`` with score 0,
+    ``added`` gives the two columns other names.  Only the text is looked at.  NULL and texts without a letter are ``und`` with score 0,
     as is every text when the model has learned no language.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    copied = docs.select("*", F.coalesce(F.col(text_column), F.lit("")).alias("text to score"))
-    schema = StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
-    return copied.mapInArrow(_predictions(model), schema)
+        return docs.select("*", F.lit(UNDETERMINED).alias(added[0]), F.lit(0.0).alias(added[1]))
+    schema = StructType([*docs.schema.fields]).add(added[0], "string").add(added[1], "double")
+    return docs.transform(map_batches, _predictions(model, text_column, added), schema)
 
 
 def vocabulary_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -208,8 +209,8 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """``docs`` whose text has one recognisable language; columns as they are."""
     labelled = docs.select("doc_id", "text", "lang")
     model = train_model(labelled, load_pieces(vocabulary_file()))
-    rated = with_language(docs.select(F.struct("*").alias("document"), "text"), model)
-    return rated.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")
+    rated = with_language(docs, model, added=("_language", "_language_score"))
+    return rated.where((F.col("_language") != UNDETERMINED) & (F.col("_language_score") >= min_score)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import read_table, stored
+from revbridge.llm.tables import map_batches, read_table, stored
 from revbridge.llm.words import hash_strings, mixed, slices, split_words
 from revbridge.operators.entities import connected_components
 
@@ -238,7 +238,8 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = stored(
-        texts.mapInArrow(
+        texts.transform(
+            map_batches,
             _signature_batches(shingle_words),
             "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>",
         ),
@@ -254,7 +255,8 @@ def near_duplicates(
     members = stored(bands.join(shared, "bucket"), "near-dedup-members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+        texts.join(wanted, "doc_id", "left_semi").transform(
+            map_batches,
             _set_batches(shingle_words), "node long, hashes array<long>, bits array<long>"
         ),
         "near-dedup-sets",

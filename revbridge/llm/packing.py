@@ -15,8 +15,9 @@ sequence and offset a number belongs to.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 from zlib import crc32
 
 import numpy as np
@@ -26,13 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import read_table, stored
+from revbridge.llm.tables import map_batches, read_table, stored
 from revbridge.llm.words import slices, split_words, spread
 
 CAPACITY = 2048
 SEPARATOR = 0
-#: Words whose ids a task keeps for its next batches.
-CACHED_WORDS = 800_000
+#: Words whose ids a task keeps for its next batches, and words encoded at once; both bound a task's memory.
+CACHED_WORDS, ENCODED_WORDS = 400_000, 10_000
 
 
 class WordTokenizer:
@@ -47,8 +48,13 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
-        self.known: dict[str, list[int]] = {}
+        self.marks = {mark: self._ids([mark])[0] for mark in ",."}
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as unsigned 32-bit integers, which take far less memory than lists."""
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start."""
@@ -59,14 +65,14 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(set(stems))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((stem, e.ids) for stem, e in zip(new, encoded, strict=True))
+        for part in batched(new, ENCODED_WORDS):
+            self.known.update(zip(part, self._ids(list(part)), strict=True))
         ids = [
             self.known[stem] if len(stem) == len(word) else self.known[stem] + self.marks[word[-1]]
             for stem, word in zip(stems, words, strict=True)
         ]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         tokens, ends = spread(flat, np.cumsum(sizes) - sizes, sizes, codes)
         return tokens, ends[starts]
 
@@ -190,7 +196,8 @@ def pack_documents(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     pieces = stored(
-        texts.mapInArrow(
+        texts.transform(
+            map_batches,
             _pieces(vocabulary, capacity),
             "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long",
         ),
@@ -202,7 +209,8 @@ def pack_documents(
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = packing_plan(totals, capacity)
     numbered = pieces.join(firsts, ["length", "task"]).withColumn("number", F.col("first") + F.col("place"))
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number").mapInArrow(
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number").transform(
+        map_batches,
         _placed(plan), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )
 

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import in_fold, read_table, stored
+from revbridge.llm.tables import in_fold, map_batches, read_table, stored
 from revbridge.llm.words import hash_strings, row_sums, slices, split_words
 
 #: Classes of single words and of hashed words; the class of a text's end, and of what precedes a text.
@@ -176,9 +176,9 @@ def _trained(vocabulary: Vocabulary, start: Parameters, rate: float):
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Parameters:
     """Average the vectors that all tasks learn from their own counts, several times over in ever smaller steps."""
     p = initial_parameters(vocabulary.class_counts)
-    followers = stored(texts.mapInArrow(_followers(vocabulary), "context int, target int, n int"), "scoring-class-counts")
+    followers = stored(texts.transform(map_batches, _followers(vocabulary), "context int, target int, n int"), "scoring-class-counts")
     for number in range(PASSES):
-        learned = followers.mapInArrow(_trained(vocabulary, p, RATE / 4**number), "i int, value double, tokens long")
+        learned = followers.transform(map_batches, _trained(vocabulary, p, RATE / 4**number), "i int, value double, tokens long")
         mean = learned.groupBy("i").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow()
         if not len(mean):
             return p
@@ -252,7 +252,7 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     training = texts.where("not held_out")
-    words = training.select("text").mapInArrow(_word_counts, "word string, shared int, n long")
+    words = training.select("text").transform(map_batches, _word_counts, "word string, shared int, n long")
     counts = stored(words.groupBy("word", "shared").agg(F.sum("n").alias("n")), "scoring-word-counts")
     ends = training.count()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
@@ -261,7 +261,8 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str
     vocabulary = _vocabulary(frequent, {r["shared"]: (r["n"], r["words"]) for r in sizes}, ends)
     parameters = train(training.select("text"), vocabulary)
 
-    scored = texts.mapInArrow(
+    scored = texts.transform(
+        map_batches,
         _scored(vocabulary, parameters, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<string>",
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm.tables import read_table, stored, text_or_empty
+from revbridge.llm.tables import map_batches, read_table, stored, text_or_empty
 from revbridge.session import new_work_dir
 
 #: Payloads from this size on are stored once.
@@ -181,9 +181,9 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     order = ["url_key", "captured", "page_id"]
-    runs = stored(files.select("path", "content").mapInArrow(_runs, CAPTURE_SCHEMA), "warc-capture-runs")
+    runs = stored(files.select("path", "content").transform(map_batches, _runs, CAPTURE_SCHEMA), "warc-capture-runs")
     ranges = runs.repartitionByRange(*order).sortWithinPartitions("archive", *order)
-    return ranges.mapInArrow(_merged, CAPTURE_SCHEMA)
+    return ranges.transform(map_batches, _merged, CAPTURE_SCHEMA)
 
 
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:
