@@ -1,7 +1,8 @@
 """Signature rules for licence mentions, over lower-case words joined by single spaces.
 
-``NAMES`` lists, from the most to the least specific name, a label, a keyword the text
-must contain for the rule to be tried, and the pattern of the name.  ``signature_rules``
+``NAMES`` lists, from the most to the least specific name, a label, a keyword that every
+match contains, and the pattern of the name.  A rule is tried only on texts with its
+keyword and with the words that its form of statement needs.  ``signature_rules``
 combines every name with the forms in which licences are stated; a rule earlier in the
 result has priority over a later one.
 """
@@ -17,6 +18,7 @@ class Rule(NamedTuple):
     priority: int
     label: str
     keyword: str
+    statement: str
     pattern: str
     confidence: float
 
@@ -25,100 +27,100 @@ V = r"(?: version| v)?"
 ONLY = r"(?: only| or (?:any )?later(?: version)?)?"
 
 NAMES = [
-    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license{V} v?3(?: 0)?{ONLY}"),
-    ("agpl-1.0", "affero", rf"affero general public license{V} v?1(?: 0)?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public license"),
-    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{V} v?3(?: 0)?{ONLY}"),
-    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{V} v?2 1{ONLY}"),
-    ("lgpl-2.0", "library", rf"(?:gnu )?library general public license{V} v?2(?: 0)?{ONLY}"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
-    ("gpl-3.0", "general", rf"(?:gnu )?general public license{V} v?3(?: 0)?{ONLY}"),
-    ("gpl-2.0", "general", rf"(?:gnu )?general public license{V} v?2(?: 0)?{ONLY}"),
-    ("gpl-1.0", "general", rf"(?:gnu )?general public license{V} v?1(?: 0)?{ONLY}"),
-    ("gpl", "general", r"gnu general public license"),
+    ("agpl-3.0", "affero general public license", rf"(?:gnu )?affero general public license{V} v?3(?: 0)?{ONLY}"),
+    ("agpl-1.0", "affero general public license", rf"affero general public license{V} v?1(?: 0)?"),
+    ("agpl", "affero general public license", r"(?:gnu )?affero general public license"),
+    ("lgpl-3.0", "lesser general public license", rf"(?:gnu )?lesser general public license{V} v?3(?: 0)?{ONLY}"),
+    ("lgpl-2.1", "lesser general public license", rf"(?:gnu )?lesser general public license{V} v?2 1{ONLY}"),
+    ("lgpl-2.0", "library general public license", rf"(?:gnu )?library general public license{V} v?2(?: 0)?{ONLY}"),
+    ("lgpl", "lesser general public license", r"(?:gnu )?lesser general public license"),
+    ("gpl-3.0", "general public license", rf"(?:gnu )?general public license{V} v?3(?: 0)?{ONLY}"),
+    ("gpl-2.0", "general public license", rf"(?:gnu )?general public license{V} v?2(?: 0)?{ONLY}"),
+    ("gpl-1.0", "general public license", rf"(?:gnu )?general public license{V} v?1(?: 0)?{ONLY}"),
+    ("gpl", "general public license", r"gnu general public license"),
     ("agpl-3.0", "agpl", rf"agpl{V} ?v?3(?: 0)?{ONLY}"),
     ("lgpl-3.0", "lgpl", rf"lgpl{V} ?v?3(?: 0)?{ONLY}"),
     ("lgpl-2.1", "lgpl", rf"lgpl{V} ?v?2 1{ONLY}"),
     ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{V} ?v?3(?: 0)?{ONLY}"),
     ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{V} ?v?2(?: 0)?{ONLY}"),
-    ("gfdl-1.3", "documentation", rf"(?:gnu )?free documentation license{V} 1 3{ONLY}"),
-    ("gfdl-1.2", "documentation", rf"(?:gnu )?free documentation license{V} 1 2{ONLY}"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation license"),
+    ("gfdl-1.3", "free documentation license", rf"(?:gnu )?free documentation license{V} 1 3{ONLY}"),
+    ("gfdl-1.2", "free documentation license", rf"(?:gnu )?free documentation license{V} 1 2{ONLY}"),
+    ("gfdl", "free documentation license", r"(?:gnu )?free documentation license"),
     ("apache-2.0", "apache", rf"apache (?:software )?license{V} 2(?: 0)?"),
     ("apache-1.1", "apache", rf"apache (?:software )?license{V} 1 1"),
     ("apache-1.0", "apache", rf"apache (?:software )?license{V} 1(?: 0)?"),
     ("apache", "apache", r"apache (?:software )?license"),
-    ("cc-by-nc-nd-4.0", "nc", r"cc by nc nd 4 0"),
-    ("cc-by-nc-nd-3.0", "nc", r"cc by nc nd 3 0"),
-    ("cc-by-nc-nd", "nc", r"cc by nc nd"),
-    ("cc-by-nc-sa-4.0", "nc", r"cc by nc sa 4 0"),
-    ("cc-by-nc-sa-3.0", "nc", r"cc by nc sa 3 0"),
-    ("cc-by-nc-sa", "nc", r"cc by nc sa"),
-    ("cc-by-nc-4.0", "nc", r"cc by nc 4 0"),
-    ("cc-by-nc-3.0", "nc", r"cc by nc 3 0"),
-    ("cc-by-nc", "nc", r"cc by nc"),
-    ("cc-by-nd-4.0", "nd", r"cc by nd 4 0"),
-    ("cc-by-nd", "nd", r"cc by nd"),
-    ("cc-by-sa-4.0", "sa", r"cc by sa 4 0"),
-    ("cc-by-sa-3.0", "sa", r"cc by sa 3 0"),
-    ("cc-by-sa-2.5", "sa", r"cc by sa 2 5"),
-    ("cc-by-sa", "sa", r"cc by sa"),
-    ("cc-by-4.0", "cc", r"cc by 4 0"),
-    ("cc-by-3.0", "cc", r"cc by 3 0"),
-    ("cc-by-2.0", "cc", r"cc by 2 0"),
+    ("cc-by-nc-nd-4.0", "cc by nc", r"cc by nc nd 4 0"),
+    ("cc-by-nc-nd-3.0", "cc by nc", r"cc by nc nd 3 0"),
+    ("cc-by-nc-nd", "cc by nc", r"cc by nc nd"),
+    ("cc-by-nc-sa-4.0", "cc by nc", r"cc by nc sa 4 0"),
+    ("cc-by-nc-sa-3.0", "cc by nc", r"cc by nc sa 3 0"),
+    ("cc-by-nc-sa", "cc by nc", r"cc by nc sa"),
+    ("cc-by-nc-4.0", "cc by nc", r"cc by nc 4 0"),
+    ("cc-by-nc-3.0", "cc by nc", r"cc by nc 3 0"),
+    ("cc-by-nc", "cc by nc", r"cc by nc"),
+    ("cc-by-nd-4.0", "cc by nd", r"cc by nd 4 0"),
+    ("cc-by-nd", "cc by nd", r"cc by nd"),
+    ("cc-by-sa-4.0", "cc by sa", r"cc by sa 4 0"),
+    ("cc-by-sa-3.0", "cc by sa", r"cc by sa 3 0"),
+    ("cc-by-sa-2.5", "cc by sa", r"cc by sa 2 5"),
+    ("cc-by-sa", "cc by sa", r"cc by sa"),
+    ("cc-by-4.0", "cc by", r"cc by 4 0"),
+    ("cc-by-3.0", "cc by", r"cc by 3 0"),
+    ("cc-by-2.0", "cc by", r"cc by 2 0"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "attribution", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: \d \d)?"),
-    ("cc-by-nc-sa", "attribution", r"creative commons attribution non ?commercial share ?alike(?: \d \d)?"),
-    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial(?: \d \d)?"),
-    ("cc-by-nd", "attribution", r"creative commons attribution no ?deriv(?:ative)?s(?: \d \d)?"),
-    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike(?: \d \d)?"),
-    ("cc-by-4.0", "attribution", r"creative commons attribution 4 0(?: international)?"),
-    ("cc-by", "attribution", r"creative commons attribution"),
+    ("cc-by-nc-nd", "creative commons attribution", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: \d \d)?"),
+    ("cc-by-nc-sa", "creative commons attribution", r"creative commons attribution non ?commercial share ?alike(?: \d \d)?"),
+    ("cc-by-nc", "creative commons attribution", r"creative commons attribution non ?commercial(?: \d \d)?"),
+    ("cc-by-nd", "creative commons attribution", r"creative commons attribution no ?deriv(?:ative)?s(?: \d \d)?"),
+    ("cc-by-sa", "creative commons attribution", r"creative commons attribution share ?alike(?: \d \d)?"),
+    ("cc-by-4.0", "creative commons attribution", r"creative commons attribution 4 0(?: international)?"),
+    ("cc-by", "creative commons attribution", r"creative commons attribution"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: license)?"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|free ?bsd)(?: license)?"),
     ("0bsd", "bsd", r"(?:bsd zero clause|zero clause bsd|0bsd)(?: license)?"),
     ("bsd", "bsd", r"bsd(?: style)? license"),
-    ("mit-0", "mit", r"mit (?:no attribution|0)(?: license)?"),
-    ("mit", "mit", r"mit(?: style| expat)? license"),
-    ("isc", "isc", r"isc license"),
-    ("mpl-2.0", "mozilla", rf"mozilla public license{V} 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", rf"mozilla public license{V} 1 1"),
-    ("mpl", "mozilla", r"mozilla public license"),
-    ("epl-2.0", "eclipse", rf"eclipse public license{V} 2(?: 0)?"),
-    ("epl-1.0", "eclipse", rf"eclipse public license{V} 1(?: 0)?"),
-    ("epl", "eclipse", r"eclipse public license"),
-    ("eupl-1.2", "european", rf"european union public licen[cs]e{V} 1 2"),
-    ("eupl", "european", r"european union public licen[cs]e"),
-    ("cddl-1.0", "distribution", rf"common development and distribution license{V} 1 0"),
-    ("cddl", "distribution", r"common development and distribution license"),
-    ("cpl-1.0", "common", r"common public license(?: version 1 0)?"),
-    ("artistic-2.0", "artistic", rf"artistic license{V} 2(?: 0)?"),
-    ("artistic", "artistic", r"(?:perl )?artistic license"),
-    ("bsl-1.0", "boost", r"boost software license(?: version 1 0)?"),
-    ("busl-1.1", "business", r"business source license(?: 1 1)?"),
+    ("mit-0", " mit ", r"mit (?:no attribution|0)(?: license)?"),
+    ("mit", " mit ", r"mit(?: style| expat)? license"),
+    ("isc", "isc license", r"isc license"),
+    ("mpl-2.0", "mozilla public license", rf"mozilla public license{V} 2(?: 0)?"),
+    ("mpl-1.1", "mozilla public license", rf"mozilla public license{V} 1 1"),
+    ("mpl", "mozilla public license", r"mozilla public license"),
+    ("epl-2.0", "eclipse public license", rf"eclipse public license{V} 2(?: 0)?"),
+    ("epl-1.0", "eclipse public license", rf"eclipse public license{V} 1(?: 0)?"),
+    ("epl", "eclipse public license", r"eclipse public license"),
+    ("eupl-1.2", "european union public licen", rf"european union public licen[cs]e{V} 1 2"),
+    ("eupl", "european union public licen", r"european union public licen[cs]e"),
+    ("cddl-1.0", "development and distribution license", rf"common development and distribution license{V} 1 0"),
+    ("cddl", "development and distribution license", r"common development and distribution license"),
+    ("cpl-1.0", "common public license", r"common public license(?: version 1 0)?"),
+    ("artistic-2.0", "artistic license", rf"artistic license{V} 2(?: 0)?"),
+    ("artistic", "artistic license", r"(?:perl )?artistic license"),
+    ("bsl-1.0", "boost software license", r"boost software license(?: version 1 0)?"),
+    ("busl-1.1", "business source license", r"business source license(?: 1 1)?"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python-2.0", "python", r"python software foundation license(?: version 2)?"),
-    ("php-3.01", "php", r"php license(?: version 3 01)?"),
-    ("openssl", "openssl", r"openssl license"),
-    ("ofl-1.1", "font", r"(?:sil )?open font license(?: version 1 1| 1 1)?"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database license(?: v?1 0)?"),
-    ("odc-by-1.0", "commons", r"open data commons attribution license"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal license"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("ncsa", "illinois", r"university of illinois(?: ncsa)? open source license"),
-    ("ssi-public-domain", "domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
-    ("all-rights-reserved", "reserved", r"all rights reserved"),
+    ("python-2.0", "python software foundation license", r"python software foundation license(?: version 2)?"),
+    ("php-3.01", "php license", r"php license(?: version 3 01)?"),
+    ("openssl", "openssl license", r"openssl license"),
+    ("ofl-1.1", "open font license", r"(?:sil )?open font license(?: version 1 1| 1 1)?"),
+    ("odbl-1.0", "database license", r"open (?:data commons open )?database license(?: v?1 0)?"),
+    ("odc-by-1.0", "open data commons attribution license", r"open data commons attribution license"),
+    ("ms-pl", "microsoft public license", r"microsoft public license"),
+    ("ms-rl", "microsoft reciprocal license", r"microsoft reciprocal license"),
+    ("postgresql", "postgresql license", r"postgresql license"),
+    ("ncsa", "university of illinois", r"university of illinois(?: ncsa)? open source license"),
+    ("ssi-public-domain", "to the public domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
+    ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
 
-#: How a licence is stated: words before the name, words after it, and the confidence.
+#: How a licence is stated: words every match contains, words before the name, words after it, and the confidence.
 FORMS = [
-    (r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of the )?", "", 1.0),
-    (r"spdx license identifier ", "", 1.0),
-    ("", r"(?: license)?", 0.8),
+    (" under ", r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of the )?", "", 1.0),
+    ("spdx license identifier ", "spdx license identifier ", "", 1.0),
+    ("", "", r"(?: license)?", 0.8),
 ]
 
 
@@ -126,6 +128,6 @@ def signature_rules() -> list[Rule]:
     """Every name in every form, in order of priority."""
     pairs = [(name, form) for name in NAMES for form in FORMS]
     return [
-        Rule(priority, label, keyword, f"(?<= )(?:{before}){pattern}(?:{after})(?= )", confidence)
-        for priority, ((label, keyword, pattern), (before, after, confidence)) in enumerate(pairs)
+        Rule(priority, label, keyword, statement, f"(?<= )(?:{before}){pattern}(?:{after})(?= )", confidence)
+        for priority, ((label, keyword, pattern), (statement, before, after, confidence)) in enumerate(pairs)
     ]

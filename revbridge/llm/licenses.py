@@ -27,7 +27,8 @@ PHRASES = {
 }
 #: Every signature contains one of these.
 GATE = [
-    "license", "licence", "public domain", "rights reserved", "cc by", "cc0", "gpl", "wtfpl", "bsd", "creative commons", " mit ",
+    "license", "licence", "public domain", "rights reserved", "cc by", "cc0", "gpl", "wtfpl", "bsd", "creative commons",
+    " mit 0 ", " mit no attribution ",
 ]
 
 
@@ -88,7 +89,7 @@ def _matches(words: Column) -> Column:
             ),
         )
 
-    tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]))
+    tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]) & F.contains(words, rule["statement"]))
     return F.array_sort(F.flatten(F.transform(tried, placed)))
 
 
