@@ -19,6 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from revbridge.settings import LOOKBACK_MONTHS
 
 REPORTS = (
     "executive_summary",
@@ -61,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet extracts")
     parser.add_argument("--output", help="folder for written tables (build, refresh)")
     parser.add_argument("--as-of", type=_date, default=dt.date.today(), help="reporting date, today by default")
+    parser.add_argument("--lookback", type=int, default=LOOKBACK_MONTHS, help="months before the current one in the snapshot (build, checks)")
     parser.add_argument("--name", choices=REPORTS, help="report to show")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
@@ -72,12 +74,16 @@ def main(argv: list[str] | None = None) -> int:
 
         if not args.output:
             parser.error("build needs --output")
-        builds.revenue_marts_build(spark, args.source, args.output, as_of=args.as_of, run_ts=now).show()
+        builds.revenue_marts_build(
+            spark, args.source, args.output, as_of=args.as_of, run_ts=now, lookback_months=args.lookback
+        ).show()
     elif args.command == "checks":
         from revbridge.plans import checks
 
         report = checks.raw_quality_report(spark, args.source).unionByName(
-            checks.mart_quality_report(spark, args.source, as_of=args.as_of, run_ts=now)
+            checks.mart_quality_report(
+                spark, args.source, as_of=args.as_of, run_ts=now, lookback_months=args.lookback
+            )
         )
         report.show(args.rows, truncate=False)
         if report.where("outcome = 'error'").count():

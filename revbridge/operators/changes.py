@@ -177,13 +177,7 @@ def subscription_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     following = days.select(
         "subscription_id",
         "day",
-        F.first("head", ignorenulls=True)
-        .over(
-            Window.partitionBy("subscription_id")
-            .orderBy(F.asc_nulls_first("day"))
-            .rowsBetween(1, Window.unboundedFollowing)
-        )
-        .alias("next_day_head"),
+        F.lead("head").over(Window.partitionBy("subscription_id").orderBy(F.asc_nulls_first("day"))).alias("next_day_head"),
     )
     f = following.withColumnRenamed("subscription_id", "f_sub").withColumnRenamed("day", "f_day")
     same = (F.col("subscription_id") == F.col("f_sub")) & F.col("day").eqNullSafe(F.col("f_day"))
@@ -200,13 +194,10 @@ def subscription_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def state_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
-    """Each subscription's version in force at instant ``at``."""
-    t = F.lit(at).cast("timestamp")
-    vf, vt = F.col("valid_from"), F.col("valid_to")
-    return history.where((vf.isNull() | (vf <= t)) & (vt.isNull() | (t < vt))).select(
-        "subscription_id", "change_id", *SUBSCRIPTION_STATE_COLUMNS
-    )
+def state_as_of(base: DataFrame, changes: DataFrame, at: dt.datetime) -> DataFrame:
+    """Each subscription's version in force at instant ``at``: the merge of the changes up to then."""
+    merged = merged_subscriptions(base, changes.where(F.col("changed_at") <= F.lit(at).cast("timestamp")))
+    return merged.select("subscription_id", F.col("last_change_id").alias("change_id"), *SUBSCRIPTION_STATE_COLUMNS)
 
 
 def _deliveries(feed: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def match_subscriptions(opportunities: DataFrame, subscriptions: DataFrame) -> D
     can split a hot key on either side of the inner join, and the distinct keys
     collapse any group of repeated references before the shuffle, so no single
     deal id (or group of copied subscription rows) lands in one task; a plain
-    left join could only split the deal side.  Both branches read the deals
-    through the same exchange, which Spark reuses.
+    left join could only split the deal side.  The price is a second scan and
+    shuffle of the deals.
     """
     subs = subscriptions.where(F.col("crm_opportunity_id").isNotNull()).select(*_SUB_COLUMNS)
     o = opportunities.alias("o")

@@ -1,8 +1,8 @@
 """Declarative data-quality checks.
 
-Each ``check_*`` operator returns the violating rows (or values), so a failing
-check can be inspected.  :func:`quality_report` runs a list of declared checks
-and returns one row per check with its failure count and outcome.  Row-level
+Each ``check_*`` operator returns the violating rows (or values).
+:func:`quality_report` runs a list of declared checks and returns one row per
+check with its failure count and outcome; :func:`failed_rows` lists what failed.  Row-level
 checks of one table are folded into a single aggregate, so a table is scanned
 once for all of them; uniqueness and relationship checks each add one
 aggregate or anti-join.
@@ -10,8 +10,9 @@ aggregate or anti-join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Non-NULL values outside ``values`` (exact comparison), with row counts."""
     c = F.col(col)
@@ -44,11 +40,6 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, parent_col
     )
 
 
-def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where ``predicate`` is false; NULL passes."""
-    return df.where(~predicate)
-
-
 def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Combinations of ``cols`` that occur in more than one row; NULLs group together."""
     return df.groupBy(*cols).count().where(F.col("count") > 1)
@@ -81,36 +72,76 @@ class Check:
         return f"{self.kind}:{self.column}" if self.column else self.kind
 
 
-def _row_level_count(check: Check) -> Column | None:
-    """Aggregate expression counting failures of a row-level check, else None."""
+def _fails(check: Check) -> Column | None:
+    """Whether a row fails a row-level check; None for other checks.  A NULL predicate passes."""
     if check.kind == "not_null":
-        return F.count_if(F.col(check.column).isNull())
+        return F.col(check.column).isNull()
     if check.kind == "non_negative":
-        return F.count_if(F.col(check.column) < 0)
+        return F.col(check.column) < 0
     if check.kind == "expression":
-        return F.count_if(~check.predicate)
+        return ~check.predicate
+    return None
+
+
+def _row_level_count(check: Check) -> Column | None:
+    """Aggregate expression counting failures that one scan can count, else None."""
     if check.kind == "accepted_values":
         c = F.col(check.column)
         return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(check.values)), c))
-    return None
+    fails = _fails(check)
+    return None if fails is None else F.count_if(fails)
 
 
 def _count_of(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _separate_count(table: DataFrame, check: Check) -> DataFrame:
+def _violating(table: DataFrame, check: Check) -> DataFrame:
+    """The violating rows, values or combinations of a check that is not row-level."""
     if check.kind == "unique":
-        return _count_of(check_unique(table, check.column))
+        return check_unique(table, check.column)
+    if check.kind == "accepted_values":
+        return check_accepted_values(table, check.column, check.values)
     if check.kind == "relationships":
-        return _count_of(check_relationship(table, check.column, check.parent, check.parent_column))
+        return check_relationship(table, check.column, check.parent, check.parent_column)
     if check.kind == "unique_combination":
-        return _count_of(check_unique_combination(table, check.columns))
+        return check_unique_combination(table, check.columns)
     if check.kind == "rows":
-        return _count_of(check.rows)
+        return check.rows
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def failed_rows(tables: Sequence[tuple[str, DataFrame, Sequence[Check]]], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """What stands behind each failure that :func:`quality_report` counts, one row per failure.
+
+    Columns: ``table_name, check_name, severity, row_key``.  ``row_key`` is JSON: the
+    repeated or unaccepted value for checks on values, else the table's ``keys`` columns.
+    All row-level checks of a table share one scan.
+    """
+
+    def listed(rows: DataFrame, table_name: str, name: Column, severity: Column, columns: Sequence[str]) -> DataFrame:
+        key = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        return rows.select(F.lit(table_name).alias("table_name"), name.alias("check_name"), severity.alias("severity"), key.alias("row_key"))
+
+    parts: list[DataFrame] = []
+    for table_name, table, checks in tables:
+        failing = [
+            F.when(_fails(c), F.struct(F.lit(c.check_name).alias("name"), F.lit(c.severity).alias("severity")))
+            for c in checks
+            if _fails(c) is not None
+        ]
+        if failing:
+            rows = table.select(*keys[table_name], F.explode(F.array_compact(F.array(*failing))).alias("_check"))
+            parts.append(listed(rows, table_name, F.col("_check.name"), F.col("_check.severity"), keys[table_name]))
+        for c in checks:
+            if _fails(c) is None:
+                rows = _violating(table, c)
+                own = {"unique": [c.column], "accepted_values": [c.column], "unique_combination": c.columns}
+                columns = own.get(c.kind) or [k for k in keys[table_name] if k in rows.columns]
+                parts.append(listed(rows, table_name, F.lit(c.check_name), F.lit(c.severity), columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_report(tables: Sequence[tuple[str, DataFrame, Sequence[Check]]]) -> DataFrame:
     """Run declared checks; one row per check with failures and outcome.
 
@@ -139,7 +170,7 @@ def quality_report(tables: Sequence[tuple[str, DataFrame, Sequence[Check]]]) ->
         for c, e in folded:
             if e is None:
                 parts.append(
-                    _separate_count(table, c).select(
+                    _count_of(_violating(table, c)).select(
                         F.lit(table_name).alias("table_name"),
                         F.lit(c.check_name).alias("check_name"),
                         F.lit(c.severity).alias("severity"),

@@ -179,7 +179,8 @@ def csv_extract_load(
         path = f"{root}/{name}"
         write_csv(source, path)
         loaded = load_checked(spark, name, SOURCE_SCHEMAS[name], path)
-        if not (source.exceptAll(loaded).isEmpty() and loaded.exceptAll(source).isEmpty()):
+        both = source.withColumn("_copies", F.lit(1)).unionByName(loaded.withColumn("_copies", F.lit(-1)))
+        if not both.groupBy(*source.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").isEmpty():
             raise ExtractLoadError(f"table {name} changed in the CSV round trip")
         counts.append((name, loaded.count()))
     return spark.createDataFrame(counts, _LOADED)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revbridge.operators import marts, reports
-from revbridge.operators.quality import WARN, Check, quality_report
+from revbridge.operators.quality import WARN, Check, failed_rows, quality_report
 from revbridge.plans import inputs
 from revbridge.schemas import REGIONS, SEGMENTS, SEVERITIES, STATUSES, SUBSCRIPTION_STATUSES
 from revbridge.session import ensure_checkpoint_dir
@@ -137,25 +137,52 @@ def mart_checks(fact: DataFrame, snapshot: DataFrame, sub_mrr: DataFrame, zombie
     ]
 
 
-def mart_quality_report(
-    spark: SparkSession,
-    source_dir: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
-    lookback_months: int = LOOKBACK_MONTHS,
-) -> DataFrame:
-    """Failure count and outcome of each declared mart check.
+#: Columns that name a row of each mart.
+MART_KEYS = {
+    "reconciliation_fact": ["reconciliation_id", "opportunity_id", "subscription_id"],
+    "mrr_snapshot_monthly": ["mrr_snapshot_id", "subscription_id", "report_month"],
+    "subscription_mrr": ["subscription_id", "opportunity_id"],
+    "zombie_subscriptions": ["subscription_id", "opportunity_id"],
+    "account_dimension": ["account_id"],
+}
+
+
+def _checked_marts(
+    spark: SparkSession, source_dir: str, as_of: dt.date, run_ts: dt.datetime, lookback_months: int
+) -> list[tuple[str, DataFrame, list[Check]]]:
+    """The five marts with their checks.
 
     The reconciliation fact is checkpointed once to the shared folder and the
     other marts derive from that copy, so the join runs once for all checks.
     """
     ensure_checkpoint_dir(spark)
     fact = inputs.fact(spark, source_dir, run_ts).checkpoint(eager=True)
-    tables = mart_checks(
+    return mart_checks(
         fact,
         marts.monthly_snapshot(fact, as_of, run_ts, lookback_months),
         marts.subscription_mrr(fact, run_ts),
         marts.zombie_subscriptions(fact, as_of, run_ts),
         inputs.accounts_dim(spark, source_dir, run_ts),
     )
-    return quality_report(tables)
+
+
+def mart_quality_report(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    lookback_months: int = LOOKBACK_MONTHS,
+) -> DataFrame:
+    """Failure count and outcome of each declared mart check."""
+    return quality_report(_checked_marts(spark, source_dir, as_of, run_ts, lookback_months))
+
+
+def mart_check_failures(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    lookback_months: int = LOOKBACK_MONTHS,
+) -> DataFrame:
+    """The rows and values behind every failure that ``mart_quality_report`` counts."""
+    return failed_rows(_checked_marts(spark, source_dir, as_of, run_ts, lookback_months), MART_KEYS)

@@ -92,7 +92,8 @@ def subscription_history(spark: SparkSession, source_dir: str, output_dir: str |
 
 def subscription_state_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = DEFAULT_STATE_AT) -> DataFrame:
     """Each subscription's billing state at instant ``at``."""
-    return changes.state_as_of(history(spark, source_dir), at)
+    base = changes.base_state(read_source(spark, "subscriptions", source_dir))
+    return changes.state_as_of(base, changes.valid_changes(_feed(spark, source_dir)), at)
 
 
 def late_change_arrivals(spark: SparkSession, source_dir: str, limit_hours: int = 24) -> DataFrame:

@@ -7,6 +7,8 @@ breaks inside values survive, dates are ``yyyy-MM-dd`` and decimals are plain.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,13 +26,6 @@ CSV_OPTIONS = {
 }
 
 
-# Reading: an unquoted empty field is handed over as this marker and turned into
-# NULL, while a quoted empty field stays empty text.  (With an empty marker the
-# two would both become NULL.)  A value consisting of exactly this control
-# character would also read as NULL.
-READ_NULL_MARKER = "\u0000"
-
-
 class ExtractLoadError(ValueError):
     """A CSV extract whose header or values do not fit the table's schema."""
 
@@ -46,10 +41,13 @@ def read_csv(spark: SparkSession, table: str, schema: T.StructType, path: str) -
     Every file's header is checked against the schema's names and order, and any
     value that does not parse fails the load (``FAILFAST``).  Errors surface when
     the result is evaluated; :func:`load_checked` evaluates and names the table.
+
+    An unquoted empty field is NULL and a quoted one empty text.  Spark marks the former
+    with a text that then reads as NULL, so every load draws one that no value has.
     """
     return (
         spark.read.options(**CSV_OPTIONS)
-        .option("nullValue", READ_NULL_MARKER)
+        .option("nullValue", uuid4().hex)
         .option("emptyValue", "")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
