@@ -40,6 +40,9 @@ CONTEXTS = (CLASSES + 1) ** 2
 DIMENSIONS, NOISE, RATE, PASSES = 32, 1000, 0.1, 3
 #: Counts in one step of training, and pairs of context classes scored at once.
 BATCH = 4096
+#: Counts a task gathers before it merges and hands them on; they bound its memory.
+HELD = 3_000_000
+FOLLOWERS = pa.schema([("context", pa.int32()), ("target", pa.int32()), ("n", pa.int64())])
 
 
 class Parameters(NamedTuple):
@@ -137,19 +140,29 @@ def _contexts(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _followers(vocabulary: Vocabulary):
-    """Count the classes behind each pair of classes; pairs leave in random order, each in one piece."""
+    """Count the classes behind each pair of classes over many texts; pairs leave in random order."""
     shuffled = np.random.default_rng(5).permutation(CONTEXTS)
     pairs = np.argsort(shuffled)
 
+    def merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, counts = (np.concatenate(x) for x in zip(*counted, strict=True))
+        found, rows = np.unique(keys, return_inverse=True)
+        table = pa.table({"context": pairs[found // CLASSES], "target": found % CLASSES, "n": np.bincount(rows, counts)})
+        return table.cast(FOLLOWERS).to_batches(max_chunksize=BATCH * 16)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, starts, words = split_words(pc.ascii_lower(part["text"]))
                 contexts, targets = _contexts(word_classes(vocabulary.places(words), words)[codes], starts)
                 place = shuffled[contexts[:, 0] * (CLASSES + 1) + contexts[:, 1]]
-                found, counts = np.unique(place * CLASSES + targets, return_counts=True)
-                columns = (pairs[found // CLASSES], found % CLASSES, counts)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], names=["context", "target", "n"])
+                counted.append(np.unique(place * CLASSES + targets, return_counts=True))
+                if sum(len(keys) for keys, _ in counted) > HELD:
+                    yield from merged(counted)
+                    counted = []
+        if counted:
+            yield from merged(counted)
 
     return run
 
@@ -176,7 +189,7 @@ def _trained(vocabulary: Vocabulary, start: Parameters, rate: float):
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Parameters:
     """Average the vectors that all tasks learn from their own counts, several times over in ever smaller steps."""
     p = initial_parameters(vocabulary.class_counts)
-    followers = stored(texts.transform(map_batches, _followers(vocabulary), "context int, target int, n int"), "scoring-class-counts")
+    followers = stored(texts.transform(map_batches, _followers(vocabulary), "context int, target int, n long"), "scoring-class-counts")
     for number in range(PASSES):
         learned = followers.transform(map_batches, _trained(vocabulary, p, RATE / 4**number), "i int, value double, tokens long")
         mean = learned.groupBy("i").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow()
