@@ -40,7 +40,7 @@ class WordTokenizer:
     """Token ids of texts from a tokenizer that ignores case, splits at white space and sets marks apart from letters.
 
     Each distinct word is encoded once, without the comma or full stop behind it; ids
-    are kept for later batches.
+    are kept for later batches, and beyond a limit only those of the current one.
     """
 
     def __init__(self, vocabulary: bytes) -> None:
@@ -63,8 +63,7 @@ class WordTokenizer:
         stems = [w[:-1] if w[-1] in self.marks and w[-2:-1].isalpha() else w for w in words]
         new = list({stem for stem in stems if stem not in self.known})
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(stems))
+            self.known = {stem: self.known[stem] for stem in stems if stem in self.known}
         for part in batched(new, ENCODED_WORDS):
             self.known.update(zip(part, self._ids(list(part)), strict=True))
         ids = [
