@@ -1,21 +1,21 @@
 """Main text of web pages by template deduction from pages of the same host.
 
-A page is read as a series of tokens: elements, named by tag, id and classes, and texts
-outside a marked article.  Tokens with the same occurrence vector over a host's pages
-form an equivalence class.  Classes found once in most pages are the host's template;
-nested by depth, they show which element holds the article.  Everything between template
-tokens is a slot, and the slots inside that element, without nested menus, adverts and
-the like, are the page's text.
-
-An occurrence vector is never built: the XOR of one hash per page and count stands for
-it, so a host with any number of pages is reduced by partial aggregation.
+A page is read as a series of tokens: elements, told apart by the tags, ids and classes
+on their path from the page's top, and texts.  Tokens found on most of a host's pages are
+its template; what varies between them is in slots.  The template element that holds
+nearly all text shows which slots are the article.  An ``article`` or ``main`` tag supports
+an element's claim, and decides alone only on pages where the host's template does not.
+
+Tokens are counted by 64-bit hashes, so a host with any number of pages is reduced by
+partial aggregation.  A page that deviates changes a token's share of pages a little and
+nothing else.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -48,35 +48,39 @@ ASIDE_WORDS = frozenset(
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = ("article", "main")
+#: Shares of a host's text that its article element holds, without and with a tag that marks it.
+HELD, HELD_MARKED = 0.9, 0.5
 #: Pages of a host from which on a text found in all of them counts as template.
 TEMPLATE_PAGES = 10
 
 
-class Block(NamedTuple):
-    """A run of text between block boundaries, with the numbers of the open containers around it."""
+class Page(NamedTuple):
+    """Containers in page order with the number of the one around each (-1 for none), and texts with theirs."""
 
-    text: str
-    inside: tuple[int, ...]
+    names: list[str]
+    parents: list[int]
+    blocks: list[tuple[str, int]]
 
 
-def _words(name: str) -> set[str]:
-    return set(re.split(r"[^a-z]+", name.partition(" ")[2]))
+def _tag(name: str) -> str:
+    return name.partition(" ")[0]
 
 
 def is_aside(name: str, in_article: bool) -> bool:
-    """Whether an element is a menu, notice, advert or the like; an article may have a header of its own."""
-    tag = name.partition(" ")[0]
-    return tag in ASIDE_TAGS or (tag == "header" and not in_article) or bool(_words(name) & ASIDE_WORDS)
+    """Whether an element's name is that of a menu, notice, advert or the like; an article may have a header of its own."""
+    if _tag(name) in ASIDE_TAGS or (_tag(name) == "header" and not in_article):
+        return True
+    parts = (set(re.split(r"[^a-z]+", part)) for part in name.split()[1:])
+    return any(words & ASIDE_WORDS for words in parts)
 
 
-def parse_page(html: str) -> tuple[list[str], list[Block]]:
-    """Names of all containers in page order, and the non-empty text blocks.
+def parse_page(html: str) -> Page:
+    """Containers and non-empty texts of a page.
 
     Unclosed elements end with the element around them; a stray end tag is ignored.
     """
-    names: list[str] = []
-    blocks: list[Block] = []
-    stack: list[int] = []
+    page = Page([], [], [])
+    stack = [-1]
     pieces: list[str] = []
     at = 0
 
@@ -84,7 +88,7 @@ def parse_page(html: str) -> tuple[list[str], list[Block]]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append(Block(text, tuple(stack)))
+            page.blocks.append((text, stack[-1]))
 
     for found in MARKUP.finditer(html):
         pieces.append(html[at : found.start()])
@@ -98,98 +102,153 @@ def parse_page(html: str) -> tuple[list[str], list[Block]]:
         if tag in CONTAINERS:
             if not found["close"]:
                 named = " ".join(value.strip("\"'").lower() for value in NAMES.findall(found["rest"]))
-                stack.append(len(names))
-                names.append(f"{tag} {re.sub(r'[0-9]+', '', named)}".strip())
+                page.parents.append(stack[-1])
+                stack.append(len(page.names))
+                page.names.append(f"{tag} {re.sub(r'[0-9]+', '', named)}".strip())
             else:
-                opened = next((i for i in reversed(range(len(stack))) if names[stack[i]].split()[0] == tag), None)
+                opened = next((i for i in range(len(stack) - 1, 0, -1) if _tag(page.names[stack[i]]) == tag), None)
                 if opened is not None:
                     del stack[opened:]
     pieces.append(html[at:])
     finish()
-    return names, blocks
+    return page
 
 
-def _aside_free(names: list[str], inside: tuple[int, ...]) -> bool:
-    article = False
-    for i in inside:
-        if is_aside(names[i], article):
-            return False
-        article = article or names[i].split()[0] in ARTICLE_TAGS
-    return True
+def _inside(page: Page, chosen: set[int]) -> list[bool]:
+    """For every element whether it is a chosen one or inside one; the last value is for no element."""
+    inside = [False] * (len(page.names) + 1)
+    for i, parent in enumerate(page.parents):
+        inside[i] = i in chosen or inside[parent]
+    return inside
 
 
-def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and token: how often it occurs, its depth and the article-like characters inside it."""
-    for batch in batches:
-        for part in slices(batch, "html"):
-            out: dict[str, list] = {c: [] for c in ("host", "page", "token", "n", "depth", "chars")}
-            for host, page, html in zip(*(part[c].to_pylist() for c in ("host", "page", "html")), strict=True):
-                names, blocks = parse_page(html)
-                tokens: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-                for name in names:
-                    tokens[name][0] += 1
-                tokens[""][0] = 1
-                for block in blocks:
-                    if not _aside_free(names, block.inside):
-                        continue
-                    tokens[""][2] += len(block.text)
-                    for depth, i in enumerate(block.inside):
-                        tokens[names[i]][1] = depth + 1
-                        tokens[names[i]][2] += len(block.text)
-                    if not any(names[i].split()[0] in ARTICLE_TAGS for i in block.inside):
-                        tokens["=" + block.text][0] += 1
-                for token, values in tokens.items():
-                    for column, value in zip(out, (host, page, token, *values), strict=True):
-                        out[column].append(value)
-            yield pa.RecordBatch.from_pydict(out, schema=TOKEN_SCHEMA)
+def _asides(page: Page, articles: list[int]) -> list[bool]:
+    """For every element whether it is in an aside; an article never is one."""
+    marked = _inside(page, {i for i, name in enumerate(page.names) if _tag(name) in ARTICLE_TAGS})
+    kept = set(articles)
+    named = (i for i, name in enumerate(page.names) if i not in kept and is_aside(name, marked[i]))
+    return _inside(page, set(named))
+
+
+def _marked_articles(page: Page) -> tuple[list[int], list[bool]]:
+    """Elements that a tag marks as article, if any, and which elements are in asides.
+
+    An article inside an aside, such as a reader's comment, counts only on pages without another one.
+    """
+    asides = _asides(page, [])
+    for tag in ARTICLE_TAGS:
+        found = [i for i, name in enumerate(page.names) if _tag(name) == tag and not is_aside(name, True)]
+        if found:
+            free = [i for i in found if not asides[i]]
+            return (free, asides) if free else (found, _asides(page, found))
+    return [], asides
+
+
+def _hash(text: str, within: int) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8, salt=within.to_bytes(8, "little", signed=True)).digest(), "little", signed=True)
+
+
+def _paths(page: Page) -> list[int]:
+    """Hash of every element's path."""
+    paths: list[int] = []
+    for name, parent in zip(page.names, page.parents, strict=True):
+        paths.append(_hash(name, paths[parent] if parent >= 0 else 0))
+    return paths
+
+
+def _text_hash(text: str) -> int:
+    return _hash(text, 1)
+
+
+def page_tokens(html: str) -> dict[int | None, tuple[int, int, bool]]:
+    """Depth (0 for texts), characters held outside asides, and whether a tag marks it, of each token; None is the page."""
+    page = parse_page(html)
+    articles, asides = _marked_articles(page)
+    marked = _inside(page, set(articles))
+    held, depths = [0] * (len(page.names) + 1), [0] * (len(page.names) + 1)
+    tokens: dict[int | None, tuple[int, int, bool]] = {}
+    for text, i in page.blocks:
+        if not asides[i]:
+            held[i] += len(text)
+            tokens[_text_hash(text)] = (0, 0, marked[i])
+    if not tokens:
+        return tokens
+    for i, parent in enumerate(page.parents):
+        depths[i] = depths[parent] + 1
+    for i in reversed(range(len(page.names))):
+        held[page.parents[i]] += held[i]
+    for i, path in enumerate(_paths(page)):
+        if held[i]:
+            before = tokens.get(path, (0, 0, False))[1]
+            tokens[path] = (depths[i], before + held[i], _tag(page.names[i]) in ARTICLE_TAGS)
+    tokens[None] = (0, held[-1], False)
+    return tokens
 
 
 TOKEN_SCHEMA = pa.schema(
-    [("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("n", pa.int64()), ("depth", pa.int64()), ("chars", pa.int64())]
+    [("host", pa.string()), ("token", pa.int64()), ("depth", pa.int64()), ("pages", pa.int64()), ("chars", pa.int64()), ("marked", pa.int64())]
 )
 
 
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with each token, their characters inside it and the pages where a tag marks it, by host."""
+    for batch in batches:
+        for part in slices(batch, "html"):
+            counts: dict[tuple, list[int]] = {}
+            for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist(), strict=True):
+                for token, (depth, chars, marked) in page_tokens(html).items():
+                    sums = counts.setdefault((host, token, depth), [0, 0, 0])
+                    sums[0] += 1
+                    sums[1] += chars
+                    sums[2] += marked
+            rows = [(*key, *sums) for key, sums in counts.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * len(TOKEN_SCHEMA)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, field.type) for values, field in zip(columns, TOKEN_SCHEMA, strict=True)], schema=TOKEN_SCHEMA
+            )
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: ``root``, the element that holds articles, and ``fixed``, texts on every page.
+    """One row per host: ``root``, the path of the element that holds articles, and ``fixed``, the template's texts.
 
-    Classes whose tokens occur once in at least half of the host's pages are its template.
-    The root is the deepest template element that holds nearly all of the text outside
-    menus and the like; NULL where no element does.
+    Only pages with text count.  The root is the deepest template element that holds nearly
+    all of the text outside menus and the like, a marked one before others; NULL where no
+    element does.
     """
-    tokens = pages.transform(map_batches, _page_tokens, "host string, page long, token string, n long, depth long, chars long")
-    vectors = tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("n").alias("n"),
-        F.avg("depth").alias("depth"),
-        F.sum("chars").alias("chars"),
-    )
-    vectors = stored(vectors.where("pages = n"), "html-token-vectors")
-    hosts = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    template = vectors.where("token != ''").join(hosts, "host").where("pages * 2 >= all_pages")
-    classes = template.groupBy("host", "vector", "all_pages", "all_chars", "pages").agg(
-        F.max(
-            F.when(~F.col("token").startswith("=") & (F.col("chars") >= 0.9 * F.col("all_chars")), F.struct("depth", "token"))
-        ).alias("holder"),
-        F.collect_list(F.when(F.col("token").startswith("="), F.expr("substring(token, 2)"))).alias("texts"),
-    )
-    fixed = F.when((F.col("pages") == F.col("all_pages")) & (F.col("pages") >= TEMPLATE_PAGES), F.col("texts"))
-    return classes.groupBy("host").agg(
-        F.max("holder")["token"].alias("root"), F.flatten(F.collect_list(fixed)).alias("fixed")
+    kinds = "host string, token long, depth long, pages long, chars long, marked long"
+    counts = pages.transform(map_batches, _token_counts, kinds).groupBy("host", "token", "depth")
+    counts = stored(counts.agg(*(F.sum(c).alias(c) for c in ("pages", "chars", "marked"))), "html-token-counts")
+    hosts = counts.where("token is null").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    tokens = counts.where("token is not null and pages > 1").join(hosts, "host")
+    marked = F.col("marked") * 2 > F.col("pages")
+    is_text = F.col("depth") == 0
+    everywhere = (F.col("pages") == F.col("all_pages")) & (F.col("pages") >= TEMPLATE_PAGES)
+    holds = F.col("chars") >= F.when(marked, HELD_MARKED).otherwise(HELD) * F.col("all_chars")
+    return (
+        tokens.where(F.when(is_text, everywhere).otherwise(F.col("pages") * 2 > F.col("all_pages")))
+        .groupBy("host")
+        .agg(
+            F.max(F.when(~is_text & holds, F.struct(marked.alias("marked"), "depth", "token")))["token"].alias("root"),
+            F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"),
+        )
     )
 
 
-def page_text(html: str, root: str | None, fixed: frozenset[str] = frozenset()) -> str:
-    """The article of one page: blocks joined by newlines.
+def page_text(html: str, root: int | None, fixed: frozenset[int] = frozenset()) -> str:
+    """The article of one page: blocks joined by newlines, without the template's texts.
 
-    A marked article comes first, then the host's root element, then the whole page.
+    It is what the host's root element holds; on a page without that, a marked article, or
+    else the whole page.  A page with no text of its own repeats others and keeps its text.
     """
-    names, blocks = parse_page(html)
-    article = {i for i, name in enumerate(names) if name.split()[0] == "article" and not is_aside(name, False)}
-    article = article or {i for i, name in enumerate(names) if name.split()[0] == "main"}
-    holder = article or {i for i, name in enumerate(names) if name == root}
-    taken = [b for b in blocks if _aside_free(names, b.inside) and (not holder or not holder.isdisjoint(b.inside))]
-    return "\n".join(b.text for b in taken if article or b.text not in fixed)
+    page = parse_page(html)
+    holders = [i for i, path in enumerate(_paths(page)) if path == root] if root is not None else []
+    if holders:
+        asides = _asides(page, holders)
+    else:
+        holders, asides = _marked_articles(page)
+    held = _inside(page, set(holders))
+    taken = [text for text, i in page.blocks if not asides[i] and (held[i] or not holders)]
+    return "\n".join([text for text in taken if _text_hash(text) not in fixed] or taken)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +277,7 @@ def extract_text(
         F.coalesce(F.col(html_column), F.lit("")).alias("html"),
         host_of(F.col(url_column)).alias("host"),
     )
-    numbered = rows.select("host", F.monotonically_increasing_id().alias("page"), "html")
-    templates = stored(host_templates(numbered), "html-templates")
+    templates = stored(host_templates(rows.select("host", "html")), "html-templates")
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     texts = rows.join(templates, "host", "left").transform(
         map_batches,

@@ -56,3 +56,14 @@ def test_article_text(spark):
     assert [got[i] for i in (101, 102, 103, 104)] == ["", "", "Cut off <here", "ok"]
     assert got[3] == "Head 3\n" + ("Long text " * 30) + "3"
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def _texts(spark, pages: list[str | None]) -> list[str]:
+    rows = [(i, f"http://one.example/{i}", html, None) for i, html in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_template_outweighs_article_tags(spark):
+    # Made-up host that marks teasers as articles and has its stories in a plain element.
+    pages = [f'<article><p>Teaser {i}</p></article><div class="story"><p>{f"Story {i} goes on. " * 20}</p></div>' for i in range(6)]
+    assert _texts(spark, pages) == [(f"Story {i} goes on. " * 20).strip() for i in range(6)]
