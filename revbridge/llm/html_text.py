@@ -47,6 +47,8 @@ ASIDE_WORDS = frozenset(
     "disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted promotion "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make the rest of a class name describe the layout around an article, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has layout no with without".split())
 ARTICLE_TAGS = ("article", "main")
 #: Shares of a host's text that its article element holds, without and with a tag that marks it.
 HELD, HELD_MARKED = 0.9, 0.5
@@ -60,6 +62,7 @@ class Page(NamedTuple):
     names: list[str]
     parents: list[int]
     blocks: list[tuple[str, int]]
+    headlines: list[int]
 
 
 def _tag(name: str) -> str:
@@ -71,7 +74,7 @@ def is_aside(name: str, in_article: bool) -> bool:
     if _tag(name) in ASIDE_TAGS or (_tag(name) == "header" and not in_article):
         return True
     parts = (set(re.split(r"[^a-z]+", part)) for part in name.split()[1:])
-    return any(words & ASIDE_WORDS for words in parts)
+    return any(words & ASIDE_WORDS and not words & LAYOUT_WORDS for words in parts)
 
 
 def parse_page(html: str) -> Page:
@@ -79,7 +82,7 @@ def parse_page(html: str) -> Page:
 
     Unclosed elements end with the element around them; a stray end tag is ignored.
     """
-    page = Page([], [], [])
+    page = Page([], [], [], [])
     stack = [-1]
     pieces: list[str] = []
     at = 0
@@ -99,6 +102,8 @@ def parse_page(html: str) -> Page:
         if tag not in BLOCKS:
             continue
         finish()
+        if tag == "h1" and not found["close"]:
+            page.headlines.append(stack[-1])
         if tag in CONTAINERS:
             if not found["close"]:
                 named = " ".join(value.strip("\"'").lower() for value in NAMES.findall(found["rest"]))
@@ -114,6 +119,16 @@ def parse_page(html: str) -> Page:
     return page
 
 
+def _around(page: Page, elements: list[int]) -> set[int]:
+    """The elements and all that contain one of them."""
+    found: set[int] = set()
+    for i in elements:
+        while i >= 0 and i not in found:
+            found.add(i)
+            i = page.parents[i]
+    return found
+
+
 def _inside(page: Page, chosen: set[int]) -> list[bool]:
     """For every element whether it is a chosen one or inside one; the last value is for no element."""
     inside = [False] * (len(page.names) + 1)
@@ -123,10 +138,10 @@ def _inside(page: Page, chosen: set[int]) -> list[bool]:
 
 
 def _asides(page: Page, articles: list[int]) -> list[bool]:
-    """For every element whether it is in an aside; an article never is one."""
+    """For every element whether it is in an aside; what contains an article, and the body, never is one."""
     marked = _inside(page, {i for i, name in enumerate(page.names) if _tag(name) in ARTICLE_TAGS})
-    kept = set(articles)
-    named = (i for i, name in enumerate(page.names) if i not in kept and is_aside(name, marked[i]))
+    kept = _around(page, articles)
+    named = (i for i, name in enumerate(page.names) if i not in kept and _tag(name) != "body" and is_aside(name, marked[i]))
     return _inside(page, set(named))
 
 
@@ -134,6 +149,7 @@ def _marked_articles(page: Page) -> tuple[list[int], list[bool]]:
     """Elements that a tag marks as article, if any, and which elements are in asides.
 
     An article inside an aside, such as a reader's comment, counts only on pages without another one.
+    Without any, the elements around the main headline are no asides.
     """
     asides = _asides(page, [])
     for tag in ARTICLE_TAGS:
@@ -141,6 +157,9 @@ def _marked_articles(page: Page) -> tuple[list[int], list[bool]]:
         if found:
             free = [i for i in found if not asides[i]]
             return (free, asides) if free else (found, _asides(page, found))
+    if page.headlines and all(asides[i] for i in page.headlines):
+        in_tags = _inside(page, {i for i, name in enumerate(page.names) if _tag(name) in ASIDE_TAGS - {"form"} | {"header"}})
+        asides = _asides(page, [i for i in page.headlines if not in_tags[i]])
     return [], asides
 
 

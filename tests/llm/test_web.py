@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from revbridge.llm.html_text import extract_text
+from revbridge.llm.html_text import extract_text, page_text
 from revbridge.llm.warc import merge_runs, read_captures, write_archives
 
 PAGES = "page_id long, url string, html string, text string"
@@ -67,3 +67,13 @@ def test_template_outweighs_article_tags(spark):
     # Made-up host that marks teasers as articles and has its stories in a plain element.
     pages = [f'<article><p>Teaser {i}</p></article><div class="story"><p>{f"Story {i} goes on. " * 20}</p></div>' for i in range(6)]
     assert _texts(spark, pages) == [(f"Story {i} goes on. " * 20).strip() for i in range(6)]
+
+
+def test_layout_classes_around_an_article_are_no_asides(spark):
+    article = '<article><p>Kept</p><div class="sidebar">Left out</div></article><div class="sidebar">Left out</div>'
+    wrapped = ['<body class="has-sidebar">{}', '<body class="no-sidebar">{}', '<body class="navbar-fixed">{}', '<div class="content with-sidebar">{}</div>',
+               '<div class="sidebar-right">{}</div>', '<form id="page">{}</form>']
+    for body in (article, article.replace("article", "main"), '<h1>Kept</h1><div class="sidebar">Left out</div>'):
+        assert [page_text(page.format(body), None) for page in wrapped] == ["Kept"] * len(wrapped)
+    comments = '<article>Kept</article><section id="comments"><article>Left out</article></section>'
+    assert page_text(comments, None) == "Kept"
