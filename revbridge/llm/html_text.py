@@ -52,8 +52,8 @@ LAYOUT_WORDS = frozenset("has layout no with without".split())
 ARTICLE_TAGS = ("article", "main")
 #: Shares of a host's text that its article element holds, without and with a tag that marks it.
 HELD, HELD_MARKED = 0.9, 0.5
-#: Pages of a host from which on a text found in all of them counts as template.
-TEMPLATE_PAGES = 10
+#: A text is template on more than half of a host's pages, after adding so many pages without it; more for texts in a marked article.
+DOUBT, DOUBT_MARKED = 1, 9
 
 
 class Page(NamedTuple):
@@ -241,10 +241,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = counts.where("token is not null and pages > 1").join(hosts, "host")
     marked = F.col("marked") * 2 > F.col("pages")
     is_text = F.col("depth") == 0
-    everywhere = (F.col("pages") == F.col("all_pages")) & (F.col("pages") >= TEMPLATE_PAGES)
+    doubt = F.when(is_text & marked, DOUBT_MARKED).otherwise(DOUBT)
     holds = F.col("chars") >= F.when(marked, HELD_MARKED).otherwise(HELD) * F.col("all_chars")
     return (
-        tokens.where(F.when(is_text, everywhere).otherwise(F.col("pages") * 2 > F.col("all_pages")))
+        tokens.where(F.col("pages") * 2 > F.col("all_pages") + doubt)
         .groupBy("host")
         .agg(
             F.max(F.when(~is_text & holds, F.struct(marked.alias("marked"), "depth", "token")))["token"].alias("root"),

@@ -77,3 +77,11 @@ def test_layout_classes_around_an_article_are_no_asides(spark):
         assert [page_text(page.format(body), None) for page in wrapped] == ["Kept"] * len(wrapped)
     comments = '<article>Kept</article><section id="comments"><article>Left out</article></section>'
     assert page_text(comments, None) == "Kept"
+
+
+def test_repeated_texts_go_on_hosts_of_any_size(spark):
+    for n in (4, 9, 10, 30):
+        pages = [f"<p>Banner of the host</p><p>Text {i}</p>" for i in range(n)]
+        odd = [None, "", "<p>Another page</p>", "<p>Banner of the host</p><p>Twice</p><p>Banner of the host</p>"]
+        assert _texts(spark, pages + odd) == [f"Text {i}" for i in range(n)] + ["", "", "Another page", "Twice"]
+    assert _texts(spark, ["<p>The same page</p>"] * 3) == ["The same page"] * 3
