@@ -28,7 +28,8 @@ PHRASES = {
 #: Every signature contains one of these.
 GATE = [
     "license", "licence", "public domain", "rights reserved", "cc by", "cc0", "gpl", "wtfpl", "bsd", "creative commons",
-    " mit 0 ", " mit no attribution ",
+    " mit 0 ", " mit no attribution ", " released under ", " distributed under ", " available under ", " published under ",
+    "hereby granted", "redistribution and use in source", "any express or implied warranty", "free and unencumbered",
 ]
 
 
