@@ -11,6 +11,7 @@ All work is done once per distinct word of a batch, on arrays of words of one le
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,14 +33,22 @@ PIECE_CHARS, WORD_CHARS = 6, 24
 UNDETERMINED = "und"
 #: Probability of a single character that is no piece.
 UNSEEN = 1e-7
+#: Probability of a letter that was never learned in a text of no language, as in an alphabet of usual size.
+FOREIGN = 1 / 50
+#: What a letter in no language's order costs (natural logarithm), so that names and codes within a text do no harm.
+ALLOWANCE = 0.4
 
 
 class Model(NamedTuple):
-    """``chances[i]`` are the piece's probabilities by language for the piece hash ``pieces[i]``; the last row is for no piece."""
+    """``chances[i]`` are the piece's probabilities by language for the piece hash ``pieces[i]``; the last row is for no piece.
+
+    ``letters[c]`` is the log-probability of the letter with code point ``c`` in a text of no language.
+    """
 
     languages: list[str]
     pieces: np.ndarray
     chances: np.ndarray
+    letters: np.ndarray
 
 
 def piece_hashes(words: np.ndarray) -> np.ndarray:
@@ -106,6 +115,23 @@ def word_scores(model: Model, words: list[str]) -> np.ndarray:
     return out
 
 
+def letter_frequencies(words: list[str], counts: np.ndarray) -> np.ndarray:
+    """Log-probability of every code point by its share of the words' letters, less ``ALLOWANCE``."""
+    seen = np.zeros(sys.maxunicode + 1)
+    for at, matrix in by_length(words):
+        for column in matrix.T:
+            np.add.at(seen, column.astype(np.int64), counts[at])
+    return np.log(np.where(seen > 0, seen / max(1, seen.sum()), FOREIGN)).astype(np.float32) - np.float32(ALLOWANCE)
+
+
+def background_scores(model: Model, words: list[str]) -> np.ndarray:
+    """Log-probability of each word as letters drawn one by one."""
+    out = np.zeros(len(words))
+    for at, matrix in by_length(words):
+        out[at] = model.letters[matrix.astype(np.int64)].sum(axis=1)
+    return out
+
+
 def _with_fallbacks(counts: np.ndarray) -> np.ndarray:
     """Smoothed probabilities with two more rows: an unseen character, and a span that is no piece."""
     smooth = counts + 0.01
@@ -138,7 +164,7 @@ def fit(pieces: np.ndarray, languages: list[str], words: list[str], counts: np.n
                         total = total + through
                 after[start] = total
         chances = _with_fallbacks(expected[: len(pieces)])
-    return Model(languages, pieces, chances)
+    return Model(languages, pieces, chances, letter_frequencies(words, counts.sum(axis=1)))
 
 
 def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
@@ -151,7 +177,7 @@ def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], pieces, np.zeros((len(pieces) + 2, 0)))
+        return Model([], pieces, np.zeros((len(pieces) + 2, 0)), np.zeros(0))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, DOCUMENTS_PER_LANGUAGE / sizes[lang]))))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
     words = F.explode(F.split(F.lower("text"), r"\P{L}+"))
@@ -163,7 +189,7 @@ def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
     return fit(pieces, languages, encoded.dictionary.to_pylist(), counts)
 
 
-def _predictions(model: Model, text_column: str, added: tuple[str, str]):
+def _predictions(model: Model, text_column: str, added: tuple[str, str], background: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_column):
@@ -177,7 +203,11 @@ def _predictions(model: Model, text_column: str, added: tuple[str, str]):
                 odds = np.exp(total - total.max(axis=1, keepdims=True))
                 best = odds.argmax(axis=1)
                 names = np.where(known, np.array(model.languages, object)[best], UNDETERMINED)
-                score = np.where(known, 1 / odds.sum(axis=1), 0.0)
+                rivals = odds.sum(axis=1)
+                if background:
+                    noise = background_scores(model, words)[letters.indices.to_numpy()]
+                    rivals += np.exp(np.minimum(row_sums(noise[codes], starts) - total.max(axis=1), 700))
+                score = np.where(known, 1 / rivals, 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(names, pa.string()), pa.array(score)],
                     names=[*part.schema.names, *added],
@@ -187,17 +217,22 @@ def _predictions(model: Model, text_column: str, added: tuple[str, str]):
 
 
 def with_language(
-    docs: DataFrame, model: Model, text_column: str = "text", added: tuple[str, str] = ("lang_pred", "score")
+    docs: DataFrame,
+    model: Model,
+    text_column: str = "text",
+    added: tuple[str, str] = ("lang_pred", "score"),
+    background: bool = False,
 ) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the learned ones.
 
     ``added`` gives the two columns other names.  Only the text is looked at.  NULL and texts without a letter are ``und`` with score 0,
-    as is every text when the model has learned no language.
+    as is every text when the model has learned no language.  With ``background``, letters in no
+    language's order compete as well, so noise and languages that were not learned score near 0.
     """
     if not model.languages:
         return docs.select("*", F.lit(UNDETERMINED).alias(added[0]), F.lit(0.0).alias(added[1]))
     schema = StructType([*docs.schema.fields]).add(added[0], "string").add(added[1], "double")
-    return docs.transform(map_batches, _predictions(model, text_column, added), schema)
+    return docs.transform(map_batches, _predictions(model, text_column, added, background), schema)
 
 
 def vocabulary_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -206,10 +241,15 @@ def vocabulary_file(name: str = "piece_bpe_32k.model", folder: str | None = None
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """``docs`` whose text has one recognisable language; columns as they are."""
+    """``docs`` whose text is in one of the languages that ``lang`` names; columns as they are.
+
+    Where no row names a language, none can be told from noise, and all texts with a letter stay.
+    """
     labelled = docs.select("doc_id", "text", "lang")
     model = train_model(labelled, load_pieces(vocabulary_file()))
-    rated = with_language(docs, model, added=("_language", "_language_score"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rated = with_language(docs, model, added=("_language", "_language_score"), background=True)
     return rated.where((F.col("_language") != UNDETERMINED) & (F.col("_language_score") >= min_score)).select(*docs.columns)
 
 

@@ -47,6 +47,24 @@ def test_unidentified_documents_are_dropped(spark):
     assert keep_identified(docs.where("doc_id > 9")).count() == 0
 
 
+def test_noise_and_unlearned_languages_are_dropped(spark, sf_small):
+    # Made-up letter noise, and sentences in languages that no label names.
+    rng = np.random.default_rng(3)
+    noise = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(60))
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", "Все люди рождаются свободными и равными"]
+    learned = read_table(spark, sf_small, "documents").where("text is not null and lang in ('en', 'fr')").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-i, text, None) for i, text in enumerate([noise, *foreign], 1)], learned.schema)
+    left = keep_identified(learned.union(added))
+    assert left.where("doc_id < 0").count() == 0
+    assert left.count() >= 0.99 * learned.where(r"text rlike '\\p{L}'").count()
+
+
+def test_documents_stay_when_no_language_is_named(spark):
+    docs = documents(spark, {1: "some plain words", 2: "12345", 3: None}).selectExpr("* except (lang)", "cast(null as string) as lang")
+    assert [r.doc_id for r in keep_identified(docs).collect()] == [1]
+
+
 def test_scores_match_counts_and_beat_them_on_regular_text(spark):
     # Made-up text in which each word is followed by the next one of a cycle.
     cycle = [f"c{i}" for i in range(12)]
