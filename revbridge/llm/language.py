@@ -30,6 +30,8 @@ DOCUMENTS_PER_LANGUAGE = 1000
 ROUNDS = 3
 #: Longest piece used, and the length at which long words are cut.
 PIECE_CHARS, WORD_CHARS = 6, 24
+#: Words fitted at once; they bound the memory for their pieces.
+FITTED = 1 << 15
 UNDETERMINED = "und"
 #: Probability of a single character that is no piece.
 UNSEEN = 1e-7
@@ -143,13 +145,18 @@ def _with_fallbacks(counts: np.ndarray) -> np.ndarray:
 def fit(pieces: np.ndarray, languages: list[str], words: list[str], counts: np.ndarray) -> Model:
     """Expectation-maximisation from word counts by language (words x languages)."""
     chances = _with_fallbacks(np.ones((len(pieces), len(languages))))
+    # Long words are cut as in ``word_scores``.
+    parts = [(word[at : at + WORD_CHARS], i) for i, word in enumerate(words) for at in range(0, len(word), WORD_CHARS)]
+    owners = np.array([i for _, i in parts], np.int64)
     groups = [
-        (counts[at], matrix.shape[1], _piece_rows(pieces, matrix))
-        for at, matrix in by_length([word[:WORD_CHARS] for word in words])
+        (counts[owners[at[low : low + FITTED]]], matrix[low : low + FITTED])
+        for at, matrix in by_length([part for part, _ in parts])
+        for low in range(0, len(at), FITTED)
     ]
     for _ in range(ROUNDS):
         expected = np.zeros_like(chances)
-        for seen, length, rows in groups:
+        for seen, matrix in groups:
+            length, rows = matrix.shape[1], _piece_rows(pieces, matrix)
             before = _forward(chances, rows, length)
             after = [None] * length + [seen / before[-1]]
             for start in reversed(range(length)):

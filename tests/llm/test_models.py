@@ -30,6 +30,14 @@ def test_word_scores_sum_over_all_segmentations():
     assert np.allclose(word_scores(model, ["render", "q", ""]), np.log([total("render"), total("q"), [1, 1]]))
 
 
+def test_all_parts_of_long_words_are_learned():
+    pieces = load_pieces(vocabulary_file())
+    counts = np.array([[3.0, 1], [1, 4]])
+    whole = fit(pieces, ["a", "b"], ["x" * 24 + "under", "render"], counts)
+    parts = fit(pieces, ["a", "b"], ["x" * 24, "under", "render"], counts[[0, 0, 1]])
+    assert np.allclose(whole.chances, parts.chances)
+
+
 def test_languages_of_held_out_documents(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     model = train_model(docs.where(~in_fold("doc_id", 4, 2)), load_pieces(vocabulary_file()))
