@@ -37,17 +37,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Windows remembered by a task before it starts afresh, and windows aligned at once.
 REMEMBERED = 1 << 17
 AT_ONCE = 1 << 14
+#: Links of a group that are listed one by one.
+SHORT = 64
 #: Bytes of text in a block of documents that look up their counts together (or one longer document).
 BLOCK_BYTES = 4 << 20
 
 
 class Window(NamedTuple):
-    """Groups of a window as text, their number, and each linked pair with its number of links."""
+    """Groups of a window as text, and linked pairs, each with a number of links."""
 
     text: str
-    groups: int
-    pairs: tuple[int, ...]
-    links: tuple[int, ...]
+    pairs: list[int]
+    links: list[int]
 
 
 class Aligned(NamedTuple):
@@ -76,6 +77,7 @@ class Aligner:
             self.left_bytes[rank] = token
         self.right_bytes = [self._piece(i) for i in range(self.right.get_piece_size())]
         self.left_sizes, self.right_sizes = (np.array(list(map(len, x))) for x in (self.left_bytes, self.right_bytes))
+        self.names = list(map(str, range(max(len(self.left_bytes), len(self.right_bytes)))))
         self.left_spaced, self.right_spaced = (
             np.array([token.startswith(b" ") for token in x]) for x in (self.left_bytes, self.right_bytes)
         )
@@ -89,17 +91,15 @@ class Aligner:
         """Align a text with a space before it; one that either side can't spell out has no tokens."""
         if not text:
             return NOTHING
-        left, right = self.left.encode_ordinary(" " + text), self.right.encode(text)
-        spelled = b"".join(map(self.left_bytes.__getitem__, left))
-        if spelled != (" " + text).encode() or spelled != b"".join(map(self.right_bytes.__getitem__, right)):
+        spaced = " " + text
+        left, right = tuple(self.left.encode_ordinary(spaced)), tuple(self.right.encode(text))
+        if spaced.encode() != b"".join(map(self.right_bytes.__getitem__, right)):  # the left side spells any bytes
             return NOTHING
-        left_cuts, right_cuts = self._anchors(left, right)
-        texts, groups, pairs, links = [], 0, [], []
-        for at in range(0, len(left_cuts) - 1, AT_ONCE):
-            some = slice(at, at + AT_ONCE + 1)
-            windows = self._windows(left, right, left_cuts[some], right_cuts[some])
+        left_cuts, right_cuts, anchors = self._shared_ends(left, right)
+        texts, pairs, links = [], [], []
+        for at in range(0, len(anchors) - 1, AT_ONCE):
+            windows = self._windows(left, right, left_cuts, right_cuts, anchors[at : at + AT_ONCE + 1])
             texts.append(";".join([w.text for w in windows]))
-            groups += sum([w.groups for w in windows])
             found = np.fromiter(chain.from_iterable([w.pairs for w in windows]), np.int64)
             times = np.fromiter(chain.from_iterable([w.links for w in windows]), np.int64)
             _merge(pairs, links, found, times)
@@ -107,53 +107,59 @@ class Aligner:
             found, times = np.concatenate(pairs), np.concatenate(links)
             pairs, links = [], []
             _merge(pairs, links, found, times)
-        return Aligned(len(left), len(right), groups, ";".join(texts), pairs[0], links[0])
+        return Aligned(len(left), len(right), len(left_cuts) - 1, ";".join(texts), pairs[0], links[0])
 
-    def _anchors(self, left: list[int], right: list[int]) -> tuple[list[int], list[int]]:
-        """Numbers of the tokens that begin a window on either side, and the numbers of tokens."""
+    def _shared_ends(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
+        """Tokens before each shared end on either side, from none on, and which of these ends are anchors."""
         a, b = np.array(left), np.array(right)
         left_ends, right_ends = np.cumsum(self.left_sizes[a]), np.cumsum(self.right_sizes[b])
         partner = np.searchsorted(right_ends, left_ends[:-1])
-        shared = (right_ends[partner] == left_ends[:-1]) & self.left_spaced[a[1:]]
-        at = np.flatnonzero(shared)
-        at = at[self.right_spaced[b[partner[at] + 1]]]
-        return [0, *(at + 1).tolist(), len(left)], [0, *(partner[at] + 1).tolist(), len(right)]
-
-    def _windows(self, left: list[int], right: list[int], left_cuts: list[int], right_cuts: list[int]) -> list[Window]:
+        at = np.flatnonzero(right_ends[partner] == left_ends[:-1]) + 1
+        to = partner[at - 1] + 1
+        spaced = np.flatnonzero(self.left_spaced[a[at]] & self.right_spaced[b[to]]) + 1
+        return [0, *at.tolist(), len(left)], [0, *to.tolist(), len(right)], [0, *spaced.tolist(), len(at) + 1]
+
+    def _windows(
+        self, left: tuple[int, ...], right: tuple[int, ...], left_cuts: list[int], right_cuts: list[int], anchors: list[int]
+    ) -> list[Window]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, windows = self.known, []
-        i, k = left_cuts[0], right_cuts[0]
-        for j, m in zip(left_cuts[1:], right_cuts[1:], strict=True):
-            ids = tuple(left[i:j]), tuple(right[k:m])
+        known, windows, start = self.known, [], anchors[0]
+        i, k = left_cuts[start], right_cuts[start]
+        for end in anchors[1:]:
+            j, m = left_cuts[end], right_cuts[end]
+            ids = left[i:j], right[k:m]
             window = known.get(ids)
             if window is None:
-                window = known[ids] = self.align_window(*ids)
+                window = known[ids] = self._align(left, right, left_cuts[start : end + 1], right_cuts[start : end + 1])
             windows.append(window)
-            i, k = j, m
+            start, i, k = end, j, m
         return windows
 
-    def align_window(self, left: tuple[int, ...], right: tuple[int, ...]) -> Window:
-        """Cut two runs of tokens over the same bytes wherever tokens of both end together."""
-        texts, links = [], Counter()
-        i = k = 0
-        while i < len(left):
-            j, m = i + 1, k + 1
-            ahead = len(self.left_bytes[left[i]]) - len(self.right_bytes[right[k]])
-            while ahead:
-                if ahead < 0:
-                    ahead += len(self.left_bytes[left[j]])
-                    j += 1
-                else:
-                    ahead -= len(self.right_bytes[right[m]])
-                    m += 1
-            texts.append(f"{','.join(map(str, left[i:j]))}|{','.join(map(str, right[k:m]))}")
-            theirs = Counter(right[k:m])
-            for a, n in Counter(left[i:j]).items():
-                for b, times in theirs.items():
-                    links[a << 32 | b] += n * times
+    def _align(self, left: tuple[int, ...], right: tuple[int, ...], left_cuts: list[int], right_cuts: list[int]) -> Window:
+        names, texts, pairs, links = self.names, [], [], []
+        i, k = left_cuts[0], right_cuts[0]
+        for j, m in zip(left_cuts[1:], right_cuts[1:], strict=True):
+            if j - i == m - k == 1:
+                a, b = left[i], right[k]
+                texts.append(f"{names[a]}|{names[b]}")
+                pairs.append(a << 32 | b)
+                links.append(1)
+            else:
+                texts.append(f"{','.join([names[a] for a in left[i:j]])}|{','.join([names[b] for b in right[k:m]])}")
+                some, linked = _links(left[i:j], right[k:m])
+                pairs += some
+                links += linked
             i, k = j, m
-        return Window(";".join(texts), len(texts), tuple(links), tuple(links.values()))
+        return Window(";".join(texts), pairs, links)
+
+
+def _links(left: tuple[int, ...], right: tuple[int, ...]) -> tuple[list[int], list[int]]:
+    """Pairs of a group and how often each is linked; long groups repeat few tokens many times."""
+    if len(left) * len(right) <= SHORT:
+        return [a << 32 | b for a in left for b in right], [1] * (len(left) * len(right))
+    ours, theirs = Counter(left).items(), Counter(right).items()
+    return [a << 32 | b for a, _ in ours for b, _ in theirs], [n * times for _, n in ours for _, times in theirs]
 
 
 def _merge(pairs: list[np.ndarray], links: list[np.ndarray], found: np.ndarray, times: np.ndarray) -> None:
