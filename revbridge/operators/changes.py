@@ -52,13 +52,18 @@ def quarantine(feed: DataFrame) -> DataFrame:
     return quarantine_rows(feed).distinct()
 
 
-def valid_changes(feed: DataFrame) -> DataFrame:
-    """Applicable changes, one row per ``change_id`` (its first delivery)."""
+def valid_changes(feed: DataFrame, *carried: str) -> DataFrame:
+    """Applicable changes, one row per ``change_id`` (its first delivery).
+
+    ``carried`` names further columns of that delivery to keep, such as ``received_at``.
+    """
     cols = ["subscription_id", "change_type", "changed_at", *SUBSCRIPTION_STATE_COLUMNS]
+    cols += [c for c in carried if c != "received_at"]
     first = feed.where(is_valid_change()).groupBy("change_id").agg(
         F.min(F.struct("received_at", *cols)).alias("c")
     )
-    return first.select("change_id", *[F.col(f"c.{c}").alias(c) for c in cols])
+    kept = [*cols, *(c for c in carried if c == "received_at")]
+    return first.select("change_id", *[F.col(f"c.{c}").alias(c) for c in kept])
 
 
 def delivery_dedup(feed: DataFrame) -> DataFrame:

@@ -37,9 +37,11 @@ def stage_opportunities(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_subscriptions(raw: DataFrame) -> DataFrame:
+def stage_subscriptions(raw: DataFrame, *carried: str) -> DataFrame:
     """Billing subscriptions with billing-side names, actual term and status flags.
 
+    Columns named in ``carried`` follow unchanged.
+
     ``actual_term_months`` counts calendar-month boundaries crossed, so a 365-day
     contract spanning a leap day shows 11 months for 12.
     """
@@ -57,4 +59,5 @@ def stage_subscriptions(raw: DataFrame) -> DataFrame:
         month_boundaries(start, end).alias("actual_term_months"),
         (F.col("status") == F.lit("Active")).alias("is_active"),
         (F.col("status") == F.lit("Canceled")).alias("is_canceled"),
+        *carried,
     )

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revbridge.operators import approx, entities, movements
+from revbridge.operators import approx, entities, movements, repair
 from revbridge.operators.sampling import stratified_sample
 from revbridge.plans import inputs
 from revbridge.settings import DEFAULT_AS_OF, LOOKBACK_MONTHS
@@ -97,3 +97,10 @@ def audit_sample(spark: SparkSession, source_dir: str, per_group: int = 25, seed
     """Reproducible random sample of reconciliation rows per status and severity."""
     fact = inputs.fact(spark, source_dir).select(*AUDIT_COLUMNS)
     return stratified_sample(fact, ["reconciliation_status", "data_quality_severity"], per_group, seed)
+
+
+def unlinked_billing_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deals that subscriptions without a usable reference probably bill."""
+    return repair.propose_deals(
+        read_source(spark, "opportunities", source_dir), read_source(spark, "subscriptions", source_dir)
+    )

@@ -16,7 +16,7 @@ from revbridge.schemas import SOURCE_SCHEMAS
 from revbridge.session import ensure_checkpoint_dir, new_work_dir
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS
 from revbridge.sources.csv import ExtractLoadError, load_checked, write_csv
-from revbridge.sources.sinks import publish_table
+from revbridge.sources.sinks import name_table, publish_table
 from revbridge.sources.tables import read_source
 
 MART_NAMES = [
@@ -37,6 +37,7 @@ def build_marts(
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     lookback_months: int = LOOKBACK_MONTHS,
+    database: str | None = None,
 ) -> dict[str, int]:
     """Read the sources, reconcile, and replace the five marts under ``output_dir``.
 
@@ -45,25 +46,24 @@ def build_marts(
     the run recomputes from storage rather than from the sources.  Each write
     fully replaces its table (the snapshot, partitioned by month, loses months
     that left the window), so a rerun or a restart leaves one copy of each row.
-    Returns the rows written per mart.
+    With a ``database`` the marts can be read by name there.  Returns the rows written per mart.
     """
     accounts = read_source(spark, "accounts", source_dir)
     opportunities = stage_opportunities(read_source(spark, "opportunities", source_dir))
     subscriptions = stage_subscriptions(read_source(spark, "subscriptions", source_dir))
-    paths = {name: f"{output_dir}/{name}" for name in MART_NAMES}
-    counts = {"account_dimension": publish_table(marts.account_dimension(accounts, run_ts), paths["account_dimension"])}
-    fact = marts.reconciliation_fact(reconcile(opportunities, subscriptions), run_ts)
-    counts["reconciliation_fact"] = publish_table(fact, paths["reconciliation_fact"])
-    stored = spark.read.parquet(paths["reconciliation_fact"])
-    counts["subscription_mrr"] = publish_table(marts.subscription_mrr(stored, run_ts), paths["subscription_mrr"])
-    counts["zombie_subscriptions"] = publish_table(
-        marts.zombie_subscriptions(stored, as_of, run_ts), paths["zombie_subscriptions"]
-    )
-    counts["mrr_snapshot_monthly"] = publish_table(
-        marts.monthly_snapshot(stored, as_of, run_ts, lookback_months),
-        paths["mrr_snapshot_monthly"],
-        partition_by=["report_month"],
-    )
+    counts: dict[str, int] = {}
+
+    def publish(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        counts[name] = publish_table(df, f"{output_dir}/{name}", partition_by)
+        if database:
+            name_table(spark, f"{database}.{name}", f"{output_dir}/{name}", df.schema, partition_by)
+
+    publish("account_dimension", marts.account_dimension(accounts, run_ts))
+    publish("reconciliation_fact", marts.reconciliation_fact(reconcile(opportunities, subscriptions), run_ts))
+    stored = spark.read.parquet(f"{output_dir}/reconciliation_fact")
+    publish("subscription_mrr", marts.subscription_mrr(stored, run_ts))
+    publish("zombie_subscriptions", marts.zombie_subscriptions(stored, as_of, run_ts))
+    publish("mrr_snapshot_monthly", marts.monthly_snapshot(stored, as_of, run_ts, lookback_months), ["report_month"])
     return counts
 
 

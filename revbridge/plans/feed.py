@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from revbridge.operators import changes, marts
+from revbridge.operators import changes, episodes, marts, revenue_changes
 from revbridge.plans import inputs
 from revbridge.session import new_work_dir
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS
@@ -21,6 +23,12 @@ from revbridge.sources.tables import read_source
 # Instant used by the point-in-time job when the caller gives none.
 DEFAULT_STATE_AT = dt.datetime(2025, 2, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+# Month-end closes (the first instant after each month) of the change feed.
+DEFAULT_CLOSES = tuple(dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (2, 3, 4))
+
+# First and last end date of the subscriptions whose renewal is followed.
+DEFAULT_RENEWAL_WINDOW = (dt.date(2025, 1, 1), dt.date(2025, 3, 31))
+
 MERGED_RECONCILIATION_COLUMNS = [
     "reconciliation_id",
     "opportunity_id",
@@ -131,3 +139,34 @@ def merged_mrr_snapshot(
 def status_shift_after_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """How deals move between statuses once the feed is applied."""
     return changes.status_shift(inputs.fact(spark, source_dir), merged_fact(spark, source_dir))
+
+
+def discrepancy_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each subscription's discrepancies began and ended, and their annual cost."""
+    return episodes.discrepancy_episodes(history(spark, source_dir), read_source(spark, "opportunities", source_dir))
+
+
+def _base(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.base_state(read_source(spark, "subscriptions", source_dir))
+
+
+def close_restatement(
+    spark: SparkSession, source_dir: str, closes: Sequence[dt.datetime] = DEFAULT_CLOSES
+) -> DataFrame:
+    """Active MRR at each close as known then, and as changes that arrived later restate it."""
+    known = changes.valid_changes(_feed(spark, source_dir), "received_at")
+    return revenue_changes.close_restatement(_base(spark, source_dir), known, closes)
+
+
+def mrr_change_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How active MRR moved from the extract to its current state, by month, kind of change and reason."""
+    reasons = changes.valid_changes(_feed(spark, source_dir), "change_reason")
+    return revenue_changes.mrr_change_by_reason(_base(spark, source_dir), reasons)
+
+
+def renewal_outcomes(
+    spark: SparkSession, source_dir: str, window: tuple[dt.date, dt.date] = DEFAULT_RENEWAL_WINDOW
+) -> DataFrame:
+    """Renewal rate by month and segment of the subscriptions due to end within ``window``."""
+    accounts = read_source(spark, "accounts", source_dir)
+    return revenue_changes.renewal_outcomes(accounts, _base(spark, source_dir), merged_state(spark, source_dir), *window)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revbridge.operators import diagnostics, marts, reports
+from revbridge.operators import currency, diagnostics, marts, reports
 from revbridge.operators.matching import deal_billing_match as _match
 from revbridge.plans import inputs
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS, VARIANCE_TOLERANCE
@@ -290,3 +290,16 @@ def discrepancy_aging(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
 def revenue_leakage_by_month(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Zombie revenue leaked and orphan MRR not billed, per window month."""
     return reports.revenue_leakage_by_month(inputs.fact(spark, source_dir), as_of)
+
+
+def mrr_snapshot_usd(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, lookback_months: int = LOOKBACK_MONTHS
+) -> DataFrame:
+    """Monthly MRR snapshot in US dollars at each month's exchange rate."""
+    return currency.snapshot_in_dollars(
+        inputs.staged_opportunities(spark, source_dir),
+        inputs.staged_subscriptions(spark, source_dir),
+        read_source(spark, "exchange_rates", source_dir),
+        as_of,
+        lookback_months,
+    )

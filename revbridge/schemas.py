@@ -1,4 +1,4 @@
-"""Fixed schemas of the three source extracts and the billing change feed.
+"""Fixed schemas of the source extracts, the billing change feed and exchange rates.
 
 Every field is nullable so that dirty rows load and the checks can report them.
 Money is decimal(16,2); dates are DateType; feed instants are UTC timestamps.
@@ -54,11 +54,18 @@ SUBSCRIPTION_CHANGES = T.StructType([
     T.StructField("change_reason", T.StringType()),
 ])
 
+EXCHANGE_RATES = T.StructType([
+    T.StructField("currency", T.StringType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("usd_rate", T.DecimalType(18, 8)),
+])
+
 SOURCE_SCHEMAS = {
     "accounts": ACCOUNTS,
     "opportunities": OPPORTUNITIES,
     "subscriptions": SUBSCRIPTIONS,
     "subscription_changes": SUBSCRIPTION_CHANGES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 # Columns that describe a subscription's billing state, in source order.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -28,3 +29,19 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
+def name_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Make the table stored at ``path`` readable as ``name``, even if it has no rows; return it.
+
+    The catalog keeps the name and the place only, so replacing a name removes no data.
+    """
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
+    partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("accounts", "opportunities", "subscriptions", "subscription_changes")
+SOURCE_TABLES = ("accounts", "opportunities", "subscriptions", "subscription_changes", "exchange_rates")
 
 
 def _norm(v):
