@@ -40,20 +40,21 @@ from revbridge.sources.tables import read_source
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-_RANKED = ["is_change", "changed_at", "change_id", "arrival_rank", "change_type", *SUBSCRIPTION_STATE_COLUMNS]
+_RANKED = ["is_change", "changed_at", "change_id", "change_type", *SUBSCRIPTION_STATE_COLUMNS]
 
 
-def _ranked_changes(feed_rows: DataFrame) -> DataFrame:
-    valid = feed_rows.where(changes.is_valid_change())
-    return valid.select(
-        "subscription_id",
-        F.lit(1).alias("is_change"),
-        "changed_at",
-        "change_id",
-        (F.lit(0) - F.unix_micros(F.col("received_at"))).alias("arrival_rank"),
-        "change_type",
-        *SUBSCRIPTION_STATE_COLUMNS,
-    )
+def _new_changes(feed: DataFrame, arrived: DataFrame, position: dt.datetime | None) -> DataFrame:
+    """Changes delivered for the first time in ``arrived``, the part of ``feed`` after ``position``.
+
+    A change that an earlier run consumed keeps the values it had then, whatever
+    a second delivery says.  Only ids of the slice are looked up in the older part.
+    """
+    first = changes.valid_changes(arrived)
+    if position is not None:
+        older = feed.where(changes.is_valid_change() & (F.col("received_at") <= F.lit(position))).select("change_id")
+        ids = first.select("change_id").distinct()
+        first = first.join(older.join(ids, "change_id", "left_semi").distinct(), "change_id", "left_anti")
+    return first.select("subscription_id", F.lit(1).alias("is_change"), "changed_at", "change_id", "change_type", *SUBSCRIPTION_STATE_COLUMNS)
 
 
 def _ranked_base(subscriptions: DataFrame) -> DataFrame:
@@ -62,7 +63,6 @@ def _ranked_base(subscriptions: DataFrame) -> DataFrame:
         F.lit(0).alias("is_change"),
         F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(None).cast("bigint").alias("arrival_rank"),
         F.lit(None).cast("string").alias("change_type"),
         *SUBSCRIPTION_STATE_COLUMNS,
     )
@@ -133,16 +133,17 @@ def refresh(
         done = (0, {"received_at": None})
     version, payload = done
     position = payload.get("received_at")
+    since = None if position is None else dt.datetime.fromisoformat(position)
     base = payload.get("base", 0)
     feed = read_source(spark, "subscription_changes", source_dir)
     window = F.lit(True)
-    if position is not None:
-        window = window & (F.col("received_at") > F.lit(dt.datetime.fromisoformat(position)))
+    if since is not None:
+        window = window & (F.col("received_at") > F.lit(since))
     if until is not None:
         window = window & (F.col("received_at") <= F.lit(until))
     ensure_checkpoint_dir(spark)
     arrived = feed.where(window)
-    slice_rows = _ranked_changes(arrived).checkpoint(eager=True)
+    slice_rows = _new_changes(feed, arrived, since).checkpoint(eager=True)
     if until is not None:
         new_position = until.isoformat()
     else:

@@ -5,8 +5,8 @@ then recomputes the totals of exactly the days it touched from all layers of
 those days (partition pruning keeps that to the touched days) and replaces
 those days in the totals table with a dynamic partition overwrite.  Every few
 batches the stored rows are folded into one layer with one row per change.  A late row
-therefore updates its own past day, a redelivery is counted once (changes are
-de-duplicated by ``change_id`` when a day is recomputed), and a replayed batch
+therefore updates its own past day, a redelivery is counted once, on the day its
+first delivery names (the state store keeps that delivery), and a replayed batch
 rewrites the same layer and the same days.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.functions.dates import day_of_instant
-from revbridge.operators import changes
 from revbridge.sources.progress import commit, latest_commit
-from revbridge.streaming.change_stream import feed_stream
+from revbridge.session import session_conf
+from revbridge.streaming.change_stream import SHUFFLE_PARTITIONS, feed_stream, first_deliveries, use_rocksdb_state_store
 
 TOTALS_COLUMNS = ["change_day", "change_type", "change_count", "subscriptions", "mrr_sum"]
 
@@ -105,12 +105,13 @@ def start_activity(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     rows_root = f"{state_dir}/activity_rows"
     totals_path = f"{state_dir}/activity_totals"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(changes.is_valid_change()).select(
+        rows = batch.select(
             "change_id", "subscription_id", "change_type", "mrr", day_of_instant(F.col("changed_at")).alias("change_day")
         )
         rows.write.mode("overwrite").partitionBy("change_day").parquet(f"{rows_root}/batch_id={batch_id}")
@@ -128,19 +129,29 @@ def start_activity(
             compact_rows(spark, state_dir, batch_id)
 
     writer = (
-        feed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", f"{state_dir}/checkpoints/activity")
+        first_deliveries(feed_stream(spark, landing_dir, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{state_dir}/checkpoints/activity")
         .foreachBatch(store)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with session_conf(spark, SHUFFLE_PARTITIONS, None if state_partitions is None else str(state_partitions)):
+        return writer.start()
 
 
 def run_activity(
-    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = None, compact_every: int = 10
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 10,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything landed so far and stop (a scheduled, restartable run)."""
-    start_activity(spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every).awaitTermination()
+    use_rocksdb_state_store(spark)
+    start_activity(
+        spark, landing_dir, state_dir, True, max_files_per_trigger, compact_every, state_partitions
+    ).awaitTermination()
 
 
 def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ Two queries read the landing folder:
 
 * ``quarantine`` writes invalid rows, one per delivery, through the file sink
   (exactly-once by its own commit log);
-* ``merge`` keeps, in the state store, each subscription's winning change (the
-  maximum by ``changed_at`` then ``change_id``) and, in update mode, hands every
-  micro-batch's changed winners to ``foreachBatch``, which stores them as a
-  batch-numbered layer.  There is no watermark: a change of any age still
-  competes, and an older one never displaces the winner.
+* ``merge`` keeps, in the state store, the first delivery of each change and, in
+  update mode, hands every micro-batch's changes to ``foreachBatch``, which
+  stores each subscription's winner among them (the maximum by ``changed_at``
+  then ``change_id``) as a batch-numbered layer.  There is no watermark: a change
+  of any age still competes, an older one never displaces the winner, and a
+  change delivered again counts with its first delivery, whatever the second says.
 
 The merged table is the extract overlaid with the winners
 (:func:`read_merged`); it equals the batch merge of the whole feed, whatever
@@ -37,8 +38,7 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the shared
     folder) instead of executor heap, unless another provider was chosen.
 
-    The state holds one winner per subscription ever changed, which grows with
-    the billing table.  The provider is fixed in a query's checkpoint at its
+    The state holds one row per change, which grows with the feed.  The provider is fixed in a query's checkpoint at its
     first start, so this only affects new queries.
     """
     if spark.conf.get(STATE_STORE_KEY).endswith("HDFSBackedStateStoreProvider"):
@@ -61,21 +61,15 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     )
 
 
-def winners(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the winning valid change of each subscription.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: every valid change with the values of its first delivery.
 
-    Changes compete by ``(changed_at, change_id)``; among deliveries of the
-    winning change the earliest arrival supplies the values, as in the batch
-    merge, whichever micro-batch each delivery lands in.
+    Files land in order of arrival, so a delivery in a later micro-batch only
+    hands out the same row again.
     """
-    valid = stream.where(changes.is_valid_change()).withColumn(
-        "arrival_rank", F.lit(0) - F.unix_micros(F.col("received_at"))
-    )
-    cols = WINNER_COLUMNS[1:]
-    order = ["changed_at", "change_id", "arrival_rank"] + [c for c in cols if c not in ("changed_at", "change_id")]
-    return valid.groupBy("subscription_id").agg(F.max(F.struct(*order)).alias("w")).select(
-        "subscription_id", *[F.col(f"w.{c}").alias(c) for c in cols]
-    )
+    cols = [c for c in WINNER_COLUMNS if c != "change_id"]
+    first = stream.where(changes.is_valid_change()).groupBy("change_id").agg(F.min(F.struct("received_at", *cols)).alias("c"))
+    return first.select(*[F.col(c if c == "change_id" else f"c.{c}").alias(c) for c in WINNER_COLUMNS])
 
 
 def winner_schema() -> T.StructType:
@@ -119,12 +113,12 @@ def start_merge(spark: SparkSession, landing_dir: str, state_dir: str, available
     root = f"{state_dir}/winners"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_layer(batch, root, batch_id)
+        write_layer(latest_per_subscription(batch), root, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_winners(spark, state_dir, batch_id)
 
     writer = (
-        winners(feed_stream(spark, landing_dir, max_files_per_trigger))
+        first_deliveries(feed_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoints/merge")
         .foreachBatch(store)
@@ -173,9 +167,10 @@ def _winner_rows(spark: SparkSession, state_dir: str, upto: int | None = None) -
     )
 
 
-def _latest_per_subscription(rows: DataFrame) -> DataFrame:
+def latest_per_subscription(rows: DataFrame) -> DataFrame:
+    """Each subscription's winning change among ``rows``."""
     cols = WINNER_COLUMNS[1:]
-    latest = rows.groupBy("subscription_id").agg(F.max(F.struct("batch_id", *cols)).alias("w"))
+    latest = rows.groupBy("subscription_id").agg(F.max(F.struct(*cols)).alias("w"))
     return latest.select("subscription_id", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
@@ -185,18 +180,14 @@ def compact_winners(spark: SparkSession, state_dir: str, batch_id: int) -> None:
     A replayed batch rewrites the same compaction, so the step is idempotent;
     readers use a compaction only once its commit exists.
     """
-    folded = _latest_per_subscription(_winner_rows(spark, state_dir, upto=batch_id))
+    folded = latest_per_subscription(_winner_rows(spark, state_dir, upto=batch_id))
     folded.write.mode("overwrite").parquet(f"{state_dir}/compacted/c={batch_id}")
     commit(spark, f"{state_dir}/compacted", batch_id, {})
 
 
 def read_winners(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each subscription's current winner: its row in the latest layer.
-
-    The state store emits a subscription's global winner whenever a batch
-    touches it, so the highest batch id holding the subscription is current.
-    """
-    return _latest_per_subscription(_winner_rows(spark, state_dir))
+    """Each subscription's current winner over all layers."""
+    return latest_per_subscription(_winner_rows(spark, state_dir))
 
 
 def read_merged(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Zombie alerts kept current from the streamed change feed.
 
 A zombie is a subscription whose billing status is exactly ``Active`` while
-the CRM deal it bills churned.  The stream keeps each subscription's winning
+the CRM deal it bills churned.  The stream keeps the first delivery of each
 change in the state store (as :mod:`revbridge.streaming.change_stream` does);
-every micro-batch re-evaluates the subscriptions it changed, stores their
-current alert flag as a batch-numbered layer and records ``raise`` and
-``retract`` events where the flag flipped.
+every micro-batch stores the alert flag of each subscription's latest change as a
+batch-numbered layer and records ``raise`` and ``retract`` events where the flag
+of the latest change of all flipped.
 """
 
 from __future__ import annotations
@@ -19,7 +19,13 @@ from revbridge.functions.money import annualize
 from revbridge.schemas import STAGE_CHURNED
 from revbridge.sources.progress import commit, latest_commit
 from revbridge.session import session_conf
-from revbridge.streaming.change_stream import SHUFFLE_PARTITIONS, feed_stream, use_rocksdb_state_store, winners
+from revbridge.streaming.change_stream import (
+    SHUFFLE_PARTITIONS,
+    feed_stream,
+    first_deliveries,
+    latest_per_subscription,
+    use_rocksdb_state_store,
+)
 from revbridge.streaming.layers import exists, read_layers, write_layer
 
 FLAG_SCHEMA = T.StructType([
@@ -28,6 +34,7 @@ FLAG_SCHEMA = T.StructType([
     T.StructField("opportunity_id", T.StringType()),
     T.StructField("mrr", T.DecimalType(16, 2)),
     T.StructField("last_changed_at", T.TimestampType()),
+    T.StructField("last_change_id", T.LongType()),
 ])
 
 ALERT_COLUMNS = ["subscription_id", "opportunity_id", "mrr", "annual_revenue_at_risk", "last_changed_at"]
@@ -42,30 +49,32 @@ def churned_deals(opportunities: DataFrame) -> DataFrame:
     )
 
 
-def zombie_flags(state: DataFrame, churned: DataFrame, changed_at: str | None) -> DataFrame:
+def zombie_flags(state: DataFrame, churned: DataFrame) -> DataFrame:
     """Alert flag per subscription of ``state`` (extract or winner rows)."""
-    deleted = F.col("change_type") == "delete" if "change_type" in state.columns else F.lit(False)
+    changed = "change_type" in state.columns
+    deleted = F.col("change_type") == "delete" if changed else F.lit(False)
     joined = state.join(churned, state["crm_opportunity_id"] == churned["churned_id"], "left")
     flag = (
         ~F.coalesce(deleted, F.lit(False))
         & F.coalesce(F.col("status") == "Active", F.lit(False))
         & F.col("churned_id").isNotNull()
     )
-    ts = F.col(changed_at) if changed_at else F.lit(None).cast("timestamp")
     return joined.select(
         "subscription_id",
         flag.alias("is_zombie"),
         F.col("crm_opportunity_id").alias("opportunity_id"),
         "mrr",
-        ts.alias("last_changed_at"),
+        (F.col("changed_at") if changed else F.lit(None).cast("timestamp")).alias("last_changed_at"),
+        (F.col("change_id") if changed else F.lit(None).cast("long")).alias("last_change_id"),
     ).distinct()
 
 
 def _current(flags: DataFrame) -> DataFrame:
-    """Latest flag row per subscription across layers (highest batch id)."""
-    cols = [c for c in FLAG_SCHEMA.fieldNames() if c != "subscription_id"]
-    latest = flags.groupBy("subscription_id").agg(F.max(F.struct("batch_id", *cols)).alias("x"))
-    return latest.select("subscription_id", *[F.col(f"x.{c}").alias(c) for c in cols])
+    """Flag row of each subscription's latest change; the extract's is older than any."""
+    order = ["last_changed_at", "last_change_id"]
+    cols = order + [c for c in FLAG_SCHEMA.fieldNames() if c not in ("subscription_id", *order)]
+    latest = flags.groupBy("subscription_id").agg(F.max(F.struct(*cols)).alias("x"))
+    return latest.select(*[F.col(c if c == "subscription_id" else f"x.{c}").alias(c) for c in FLAG_SCHEMA.fieldNames()])
 
 
 def _all_flags(
@@ -99,7 +108,7 @@ def ensure_alert_base(spark: SparkSession, subscriptions: DataFrame, churned: Da
     """Flags of the extract, stored once as the starting state."""
     path = f"{state_dir}/alert_base"
     if not exists(spark, f"{path}/_SUCCESS"):
-        zombie_flags(subscriptions.distinct(), churned, None).write.mode("overwrite").parquet(path)
+        zombie_flags(subscriptions.distinct(), churned).write.mode("overwrite").parquet(path)
 
 
 def start_zombie_alerts(
@@ -118,13 +127,16 @@ def start_zombie_alerts(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        now = zombie_flags(batch, churned, "changed_at")
+        now = zombie_flags(latest_per_subscription(batch), churned)
         write_layer(now, f"{state_dir}/alert_flags", batch_id)
         before = _current(_all_flags(spark, state_dir, before=batch_id))
         stored = spark.read.parquet(f"{state_dir}/alert_flags/batch_id={batch_id}")
-        prev = before.select("subscription_id", F.col("is_zombie").alias("was_zombie"))
+        prev = before.select(
+            "subscription_id", F.col("is_zombie").alias("was_zombie"), F.struct("last_changed_at", "last_change_id").alias("known")
+        )
+        newer = F.col("known").isNull() | (F.struct("last_changed_at", "last_change_id") > F.col("known"))
         flipped = stored.join(prev, "subscription_id", "left").where(
-            F.col("is_zombie") != F.coalesce(F.col("was_zombie"), F.lit(False))
+            newer & (F.col("is_zombie") != F.coalesce(F.col("was_zombie"), F.lit(False)))
         )
         events = flipped.select(
             F.when(F.col("is_zombie"), F.lit("raise")).otherwise(F.lit("retract")).alias("event"),
@@ -138,7 +150,7 @@ def start_zombie_alerts(
             compact_flags(spark, state_dir, batch_id)
 
     writer = (
-        winners(feed_stream(spark, landing_dir, max_files_per_trigger))
+        first_deliveries(feed_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoints/zombie_alerts")
         .foreachBatch(store)
@@ -181,5 +193,5 @@ def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_alert_events(spark: SparkSession, state_dir: str) -> DataFrame:
     """Raise and retract events in batch order."""
-    schema = T.StructType([T.StructField("event", T.StringType()), *FLAG_SCHEMA.fields[:1], *FLAG_SCHEMA.fields[2:]])
+    schema = T.StructType([T.StructField("event", T.StringType()), *FLAG_SCHEMA.fields[:1], *FLAG_SCHEMA.fields[2:5]])
     return read_layers(spark, f"{state_dir}/alert_events", schema)

@@ -66,7 +66,7 @@ def test_report_totals_agree(spark, sf_mid):
     current = trend[dt.date(2025, 3, 1)]
     seg = reporting.mrr_by_segment(spark, sf_mid).collect()
     known = reporting.mrr_snapshot_monthly(spark, sf_mid).where(F.col("report_month") == dt.date(2025, 3, 1))
-    assert sum(r.active_subscriptions for r in seg) >= 0
+    assert 0 < sum(r.active_subscriptions for r in seg if r.segment == "SMB") <= current.active_subscriptions
     assert current.total_mrr == known.agg(F.sum("mrr_amount")).first()[0]
 
 

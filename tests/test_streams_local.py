@@ -50,8 +50,9 @@ def test_alert_stream_with_compaction_equals_batch_definition(spark, sf_small, s
     )
     got = zombie_alerts.read_alerts(spark, state)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
-    events = zombie_alerts.read_alert_events(spark, state)
-    assert events.where(F.col("event") == "retract").count() >= 0
+    events = {r["event"]: r["count"] for r in zombie_alerts.read_alert_events(spark, state).groupBy("event").count().collect()}
+    at_first = spark.read.parquet(os.path.join(state, "alert_base")).where("is_zombie").count()
+    assert at_first + events.get("raise", 0) - events.get("retract", 0) == got.count() > 0
 
 
 def test_activity_stream_with_compaction_equals_batch_totals(spark, sf_small, scratch):
