@@ -52,8 +52,8 @@ LAYOUT_WORDS = frozenset("has layout no with without".split())
 ARTICLE_TAGS = ("article", "main")
 #: Shares of a host's text that its article element holds, without and with a tag that marks it.
 HELD, HELD_MARKED = 0.9, 0.5
-#: A text is template on more than half of a host's pages, after adding so many pages without it; more for texts in a marked article.
-DOUBT, DOUBT_MARKED = 1, 9
+#: A token is template on more than half of a host's pages, after adding so many pages without it.
+DOUBT = 1
 
 
 class Page(NamedTuple):
@@ -241,10 +241,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = counts.where("token is not null and pages > 1").join(hosts, "host")
     marked = F.col("marked") * 2 > F.col("pages")
     is_text = F.col("depth") == 0
-    doubt = F.when(is_text & marked, DOUBT_MARKED).otherwise(DOUBT)
     holds = F.col("chars") >= F.when(marked, HELD_MARKED).otherwise(HELD) * F.col("all_chars")
     return (
-        tokens.where(F.col("pages") * 2 > F.col("all_pages") + doubt)
+        tokens.where(F.col("pages") * 2 > F.col("all_pages") + DOUBT)
         .groupBy("host")
         .agg(
             F.max(F.when(~is_text & holds, F.struct(marked.alias("marked"), "depth", "token")))["token"].alias("root"),
@@ -254,10 +253,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def page_text(html: str, root: int | None, fixed: frozenset[int] = frozenset()) -> str:
-    """The article of one page: blocks joined by newlines, without the template's texts.
+    """The article of one page: blocks joined by newlines.
 
-    It is what the host's root element holds; on a page without that, a marked article, or
-    else the whole page.  A page with no text of its own repeats others and keeps its text.
+    It is all that the host's root element holds, headings that every article repeats included;
+    on a page without that, a marked article.  Only a page without either is taken as a whole,
+    less the template's texts, unless it has no other.
     """
     page = parse_page(html)
     holders = [i for i, path in enumerate(_paths(page)) if path == root] if root is not None else []
@@ -267,7 +267,8 @@ def page_text(html: str, root: int | None, fixed: frozenset[int] = frozenset())
         holders, asides = _marked_articles(page)
     held = _inside(page, set(holders))
     taken = [text for text, i in page.blocks if not asides[i] and (held[i] or not holders)]
-    return "\n".join([text for text in taken if _text_hash(text) not in fixed] or taken)
+    own = taken if holders else [text for text in taken if _text_hash(text) not in fixed]
+    return "\n".join(own or taken)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

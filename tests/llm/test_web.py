@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,3 +86,12 @@ def test_repeated_texts_go_on_hosts_of_any_size(spark):
         odd = [None, "", "<p>Another page</p>", "<p>Banner of the host</p><p>Twice</p><p>Banner of the host</p>"]
         assert _texts(spark, pages + odd) == [f"Text {i}" for i in range(n)] + ["", "", "Another page", "Twice"]
     assert _texts(spark, ["<p>The same page</p>"] * 3) == ["The same page"] * 3
+
+
+@pytest.mark.parametrize("n", [8, 30, 300])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headings_of_every_article_stay_on_hosts_of_any_size(spark, n, tag):
+    body = '<{0} class="story"><h1>Title {1}</h1><h2>Summary</h2><p>{2} {1}</p><h2>Sources</h2><p>Agency</p></{0}>'
+    rows = [(i, f"http://{tag}.example/{i}", _page(i, body.format(tag, i, "Some text " * 20)), None) for i in range(n)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Title {i}\nSummary\n{'Some text ' * 20}{i}\nSources\nAgency" for i in range(n)}
