@@ -111,34 +111,44 @@ def _violating(table: DataFrame, check: Check) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
-def failed_rows(tables: Sequence[tuple[str, DataFrame, Sequence[Check]]], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def failed_rows(tables: Sequence[tuple[str, DataFrame, Sequence[Check]]], keys: Mapping[str, str]) -> DataFrame:
     """What stands behind each failure that :func:`quality_report` counts, one row per failure.
 
-    Columns: ``table_name, check_name, severity, row_key``.  ``row_key`` is JSON: the
-    repeated or unaccepted value for checks on values, else the table's ``keys`` columns.
-    All row-level checks of a table share one scan.
+    Columns: ``table_name, check_name, severity, row_key, failing_value``.  Checks on values list
+    each repeated or unaccepted value without a key; other checks list each violating row by the
+    table's column in ``keys``, with the checked amount, if there is one, as plain text.  A
+    repeated combination is listed once.  All row-level checks of a table share one scan.
     """
 
-    def listed(rows: DataFrame, table_name: str, name: Column, severity: Column, columns: Sequence[str]) -> DataFrame:
-        key = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-        return rows.select(F.lit(table_name).alias("table_name"), name.alias("check_name"), severity.alias("severity"), key.alias("row_key"))
+    def listed(rows: DataFrame, table: str, name: Column, severity: Column, key: Column, value: Column) -> DataFrame:
+        columns = {"check_name": name, "severity": severity, "row_key": key.cast("string"), "failing_value": value.cast("string")}
+        return rows.select(F.lit(table).alias("table_name"), *[column.alias(c) for c, column in columns.items()])
+
+    def amount(check: Check) -> Column:
+        shown = check.kind in ("non_negative", "rows") and check.column
+        return (F.col(check.column).cast("decimal(38,2)") if shown else F.lit(None)).cast("string")
 
     parts: list[DataFrame] = []
     for table_name, table, checks in tables:
+        key = F.col(keys[table_name])
         failing = [
-            F.when(_fails(c), F.struct(F.lit(c.check_name).alias("name"), F.lit(c.severity).alias("severity")))
+            F.when(_fails(c), F.struct(F.lit(c.check_name).alias("name"), F.lit(c.severity).alias("severity"), amount(c).alias("value")))
             for c in checks
             if _fails(c) is not None
         ]
         if failing:
-            rows = table.select(*keys[table_name], F.explode(F.array_compact(F.array(*failing))).alias("_check"))
-            parts.append(listed(rows, table_name, F.col("_check.name"), F.col("_check.severity"), keys[table_name]))
+            rows = table.select(key, F.explode(F.array_compact(F.array(*failing))).alias("_check"))
+            parts.append(listed(rows, table_name, F.col("_check.name"), F.col("_check.severity"), key, F.col("_check.value")))
         for c in checks:
-            if _fails(c) is None:
-                rows = _violating(table, c)
-                own = {"unique": [c.column], "accepted_values": [c.column], "unique_combination": c.columns}
-                columns = own.get(c.kind) or [k for k in keys[table_name] if k in rows.columns]
-                parts.append(listed(rows, table_name, F.lit(c.check_name), F.lit(c.severity), columns))
+            if _fails(c) is not None:
+                continue
+            rows, row_key, value = _violating(table, c), key, amount(c)
+            if c.kind in ("unique", "accepted_values"):
+                row_key, value = F.lit(None), F.col(c.column)
+            elif c.kind == "unique_combination":
+                groups = table.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_rows"), F.min(key).alias("_key"))
+                rows, row_key = groups.where("_rows > 1"), F.col("_key")
+            parts.append(listed(rows, table_name, F.lit(c.check_name), F.lit(c.severity), row_key, value))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -89,7 +89,13 @@ def mart_checks(fact: DataFrame, snapshot: DataFrame, sub_mrr: DataFrame, zombie
                 Check("not_null", "data_quality_severity"),
                 Check("accepted_values", "reconciliation_status", values=tuple(STATUSES), severity=WARN),
                 Check("accepted_values", "data_quality_severity", values=tuple(SEVERITIES)),
-                Check("rows", rows=reports.variance_tolerance_warnings(fact), severity=WARN, name="variance_tolerance"),
+                Check(
+                    "rows",
+                    "mrr_variance_abs",
+                    rows=reports.variance_tolerance_warnings(fact),
+                    severity=WARN,
+                    name="variance_tolerance",
+                ),
             ],
         ),
         (
@@ -137,13 +143,13 @@ def mart_checks(fact: DataFrame, snapshot: DataFrame, sub_mrr: DataFrame, zombie
     ]
 
 
-#: Columns that name a row of each mart.
+#: The column that names a row of each mart.
 MART_KEYS = {
-    "reconciliation_fact": ["reconciliation_id", "opportunity_id", "subscription_id"],
-    "mrr_snapshot_monthly": ["mrr_snapshot_id", "subscription_id", "report_month"],
-    "subscription_mrr": ["subscription_id", "opportunity_id"],
-    "zombie_subscriptions": ["subscription_id", "opportunity_id"],
-    "account_dimension": ["account_id"],
+    "reconciliation_fact": "opportunity_id",
+    "mrr_snapshot_monthly": "mrr_snapshot_id",
+    "subscription_mrr": "subscription_id",
+    "zombie_subscriptions": "subscription_id",
+    "account_dimension": "account_id",
 }
 
 
@@ -177,7 +183,7 @@ def mart_quality_report(
     return quality_report(_checked_marts(spark, source_dir, as_of, run_ts, lookback_months))
 
 
-def mart_check_failures(
+def mart_check_violations(
     spark: SparkSession,
     source_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,

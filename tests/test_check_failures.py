@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from decimal import Decimal as M
+
 from pyspark.sql import functions as F
 
 from revbridge.operators.quality import Check, failed_rows
-from revbridge.plans.checks import mart_check_failures, mart_quality_report
+from revbridge.plans.checks import mart_check_violations, mart_quality_report
 from revbridge.schemas import SOURCE_SCHEMAS
 from revbridge.sources.csv import load_checked, write_csv
 
 
 def test_each_counted_failure_is_listed(spark, odd_dir):
     counted = mart_quality_report(spark, odd_dir).where("failures > 0")
-    listed = mart_check_failures(spark, odd_dir).groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("n"))
+    listed = mart_check_violations(spark, odd_dir).groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("n"))
     expected = {(r.table_name, r.check_name): r.failures for r in counted.collect()}
     assert expected
     assert {(r.table_name, r.check_name): r.n for r in listed.collect()} == expected
 
 
-def test_keys_name_the_failing_rows(spark):
-    table = spark.createDataFrame([("a", 1, "x"), ("a", -1, None), (None, None, "y")], "id string, n int, kind string")
-    checks = [Check("unique", "id"), Check("not_null", "id"), Check("non_negative", "n"), Check("accepted_values", "kind", values=("x",))]
-    got = {(r.check_name, r.row_key) for r in failed_rows([("t", table, checks)], {"t": ["id", "n"]}).collect()}
-    assert got == {
-        ("unique:id", '{"id":"a"}'),
-        ("not_null:id", '{"id":null,"n":null}'),
-        ("non_negative:n", '{"id":"a","n":-1}'),
-        ("accepted_values:kind", '{"kind":"y"}'),
-    }
+def test_violations_name_rows_values_and_amounts(spark):
+    table = spark.createDataFrame(
+        [("a", M("1250"), "x", 1), ("a", M("-1250"), None, 1), (None, None, "y", 2)], "id string, n decimal(16,2), kind string, day int"
+    )
+    checks = [
+        Check("unique", "id"), Check("not_null", "id"), Check("non_negative", "n"), Check("accepted_values", "kind", values=("x",)),
+        Check("unique_combination", columns=("id", "day"), severity="warn"), Check("expression", predicate=F.col("day") < 2, name="early"),
+        Check("rows", "n", rows=table.where("n > 0"), name="large"),
+    ]
+    got = [tuple(r) for r in failed_rows([("t", table, checks)], {"t": "id"}).collect()]
+    assert sorted(got, key=str) == sorted(
+        [
+            ("t", "unique:id", "error", None, "a"),
+            ("t", "not_null:id", "error", None, None),
+            ("t", "non_negative:n", "error", "a", "-1250.00"),
+            ("t", "accepted_values:kind", "error", None, "y"),
+            ("t", "unique_combination", "warn", "a", None),
+            ("t", "early", "error", None, None),
+            ("t", "large", "error", "a", "1250.00"),
+        ],
+        key=str,
+    )
 
 
 def test_csv_keeps_control_characters(spark, scratch):
