@@ -94,21 +94,6 @@ def impact_ladder(mismatch: Decimal = MISMATCH_THRESHOLD) -> Column:
     )
 
 
-def with_status(flagged: DataFrame, mismatch: Decimal = MISMATCH_THRESHOLD) -> DataFrame:
-    """Append ``reconciliation_status``."""
-    return flagged.withColumn("reconciliation_status", status_ladder(mismatch))
-
-
-def with_severity(flagged: DataFrame, **thresholds: Decimal) -> DataFrame:
-    """Append ``data_quality_severity``."""
-    return flagged.withColumn("data_quality_severity", severity_ladder(**thresholds))
-
-
-def with_financial_impact(flagged: DataFrame, mismatch: Decimal = MISMATCH_THRESHOLD) -> DataFrame:
-    """Append ``annual_financial_impact``."""
-    return flagged.withColumn("annual_financial_impact", impact_ladder(mismatch))
-
-
 def classify(matched: DataFrame) -> DataFrame:
     """Flags, status, severity and impact over matched rows with variances."""
     flagged = with_discrepancy_flags(matched)

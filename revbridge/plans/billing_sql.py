@@ -6,7 +6,14 @@ Runs over views named after the source tables, with the jobs' default parameters
 from __future__ import annotations
 
 from revbridge.plans.feed_sql import STATE, SUBSCRIPTION_CHANGE_MERGE_SQL, SUBSCRIPTION_HISTORY_SQL
-from revbridge.plans.reference_sql import DEAL_BILLING_MATCH_SQL, MRR_SNAPSHOT_MONTHLY_SQL, RECONCILIATION_FACT_SQL
+from revbridge.plans.reference_sql import (
+    AS_OF,
+    CURRENT_MONTH,
+    DEAL_BILLING_MATCH_SQL,
+    FIRST_MONTH,
+    MRR_SNAPSHOT_MONTHLY_SQL,
+    RECONCILIATION_FACT_SQL,
+)
 
 _HELD = f"""
 SELECT * FROM ({SUBSCRIPTION_HISTORY_SQL}) WHERE valid_from IS NULL OR valid_to IS NULL OR valid_from <> valid_to
@@ -139,6 +146,53 @@ SELECT *, CAST(round(CAST(mrr_amount AS DECIMAL(20,2)) * usd_rate, 2) AS DECIMAL
 """
 
 
+# Value in cents that a contract has earned after k months.
+_EARNED = "CAST(sign(cents) * ((2 * abs(cents) * greatest(0, least({k}, term)) + term) // (2 * term)) AS HUGEINT)"
+
+
+def _dollars(cents: str) -> str:
+    return f"CAST(CAST(coalesce(sum({cents}), 0) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2))"
+
+
+CONTRACT_BACKLOG_MONTHLY_SQL = f"""
+WITH deals AS (
+  SELECT DISTINCT opportunity_id, date_trunc('month', close_date) AS closed, CAST(amount * 100 AS HUGEINT) AS cents,
+         CAST(contract_term_months AS HUGEINT) AS term
+  FROM opportunities
+  WHERE stage_name = 'Closed Won' AND close_date IS NOT NULL AND amount IS NOT NULL AND contract_term_months > 0
+), months AS (
+  SELECT CAST(m AS DATE) AS report_month
+  FROM generate_series(CAST({FIRST_MONTH} AS TIMESTAMP), CAST({CURRENT_MONTH} AS TIMESTAMP), INTERVAL 1 MONTH) t(m)
+), k AS (
+  SELECT *, date_diff('month', closed, report_month) + 1 AS k FROM months LEFT JOIN deals ON closed <= report_month
+)
+SELECT report_month, {_dollars(f"CASE WHEN k > 1 THEN cents - {_EARNED.format(k='k - 1')} END")} AS opening_backlog,
+       {_dollars("CASE WHEN k = 1 THEN cents END")} AS booked,
+       {_dollars(f"{_EARNED.format(k='k')} - {_EARNED.format(k='k - 1')}")} AS earned,
+       {_dollars(f"cents - {_EARNED.format(k='k')}")} AS closing_backlog,
+       {_dollars(f"{_EARNED.format(k='k + 12')} - {_EARNED.format(k='k')}")} AS due_in_12_months
+FROM k GROUP BY report_month
+"""
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT subscription_id, account_id, subscription_start_date AS b, subscription_end_date AS e, status FROM subscriptions
+), o AS (
+  SELECT a.segment, date_diff('day', b, least(e, {AS_OF})) AS d, coalesce(status = 'Canceled' AND e <= {AS_OF}, false) AS gone
+  FROM s LEFT JOIN (SELECT DISTINCT account_id, segment FROM accounts) a ON s.account_id = a.account_id
+  WHERE b < e AND b < {AS_OF}
+), steps AS (
+  SELECT segment, d, count(*) FILTER (WHERE gone) AS canceled,
+         (SELECT count(*) FROM o x WHERE x.segment IS NOT DISTINCT FROM o.segment AND x.d >= o.d) AS at_risk
+  FROM o GROUP BY segment, d HAVING count(*) FILTER (WHERE gone) > 0
+)
+SELECT segment, CAST(d AS INTEGER) AS duration_days, at_risk, canceled,
+       (SELECT product(1 - x.canceled / x.at_risk) FROM steps x
+        WHERE x.segment IS NOT DISTINCT FROM steps.segment AND x.d <= steps.d) AS survival
+FROM steps
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -148,4 +202,6 @@ def reference_queries() -> dict[str, str]:
         "mrr_change_by_reason": MRR_CHANGE_BY_REASON_SQL,
         "renewal_outcomes": RENEWAL_OUTCOMES_SQL,
         "mrr_snapshot_usd": MRR_SNAPSHOT_USD_SQL,
+        "contract_backlog_monthly": CONTRACT_BACKLOG_MONTHLY_SQL,
+        "subscription_survival": SUBSCRIPTION_SURVIVAL_SQL,
     }

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from revbridge.operators import marts
 from revbridge.operators.classify import reconcile
-from revbridge.operators.staging import stage_opportunities, stage_subscriptions
+from revbridge.operators.staging import stage_accounts, stage_opportunities, stage_subscriptions
 from revbridge.schemas import SOURCE_SCHEMAS
 from revbridge.session import ensure_checkpoint_dir, new_work_dir
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS
@@ -48,7 +48,7 @@ def build_marts(
     that left the window), so a rerun or a restart leaves one copy of each row.
     With a ``database`` the marts can be read by name there.  Returns the rows written per mart.
     """
-    accounts = read_source(spark, "accounts", source_dir)
+    accounts = stage_accounts(read_source(spark, "accounts", source_dir))
     opportunities = stage_opportunities(read_source(spark, "opportunities", source_dir))
     subscriptions = stage_subscriptions(read_source(spark, "subscriptions", source_dir))
     counts: dict[str, int] = {}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revbridge.operators.classify import reconcile
 from revbridge.operators.marts import account_dimension, monthly_snapshot, reconciliation_fact, zombie_subscriptions
-from revbridge.operators.staging import stage_opportunities, stage_subscriptions
+from revbridge.operators.staging import stage_accounts, stage_opportunities, stage_subscriptions
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS
 from revbridge.sources.tables import read_source
 
@@ -51,4 +51,4 @@ def zombies(
 
 
 def accounts_dim(spark: SparkSession, source_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return account_dimension(read_source(spark, "accounts", source_dir), run_ts)
+    return account_dimension(stage_accounts(read_source(spark, "accounts", source_dir)), run_ts)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revbridge.operators import currency, diagnostics, marts, reports
+from revbridge.operators import backlog, currency, diagnostics, marts, reports, survival
 from revbridge.operators.matching import deal_billing_match as _match
 from revbridge.plans import inputs
 from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS, VARIANCE_TOLERANCE
@@ -303,3 +303,16 @@ def mrr_snapshot_usd(
         as_of,
         lookback_months,
     )
+
+
+def contract_backlog_monthly(
+    spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, lookback_months: int = LOOKBACK_MONTHS
+) -> DataFrame:
+    """Value of won contracts booked, earned and still to be earned, month by month."""
+    return backlog.contract_backlog(inputs.staged_opportunities(spark, source_dir), as_of, lookback_months)
+
+
+def subscription_survival(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of subscriptions that survive each length of billing, by customer segment."""
+    accounts, subscriptions = (read_source(spark, name, source_dir) for name in ("accounts", "subscriptions"))
+    return survival.subscription_survival(accounts, subscriptions, as_of)

@@ -30,9 +30,14 @@ class ExtractLoadError(ValueError):
     """A CSV extract whose header or values do not fit the table's schema."""
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headered CSV files, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write ``df`` as a folder of headered CSV files, replacing ``path``.
+
+    Values may hold line breaks, so a file can't be split when it is read.  No file has more
+    than ``rows_per_file`` rows, and loading uses as many tasks as there are files.
+    """
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false")
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, table: str, schema: T.StructType, path: str) -> DataFrame:

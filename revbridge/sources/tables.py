@@ -21,8 +21,3 @@ def read_source(spark: SparkSession, entity: str, location: str) -> DataFrame:
     """
     schema = SOURCE_SCHEMAS[entity]
     return spark.read.schema(schema).parquet(source_path(location, entity))
-
-
-def read_sources(spark: SparkSession, location: str, *entities: str) -> dict[str, DataFrame]:
-    """Scan several source tables; returns them by name."""
-    return {name: read_source(spark, name, location) for name in entities}

@@ -8,7 +8,7 @@ from decimal import Decimal as M
 import pytest
 from pyspark.sql import functions as F
 
-from revbridge.operators import changes, currency, episodes, repair, revenue_changes
+from revbridge.operators import backlog, changes, currency, episodes, repair, revenue_changes, survival
 from revbridge.operators.staging import stage_opportunities, stage_subscriptions
 from revbridge.plans import finance, reporting
 from revbridge.schemas import ACCOUNTS, EXCHANGE_RATES, OPPORTUNITIES, SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
@@ -212,3 +212,31 @@ def test_the_current_month_report_reads_one_partition(spark, published):
     plan = finance.report(spark, "mrr_by_segment", "finance_test")._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "PartitionFilters: [" in line and "report_month" in line]
     assert any("report_month" in line.split("PartitionFilters: [")[1].split("]")[0] for line in scans)
+
+
+def test_backlog_rolls_forward_and_earns_every_cent(spark):
+    deals = [("O1", "A", "Closed Won", D(2024, 1, 31), M("100.00"), "x", 3), ("O2", "A", "Closed Won", D(2024, 2, 1), M("-0.05"), "x", 2)]
+    deals += [deals[0], ("O3", "A", "Closed Won", D(2024, 2, 1), M("5.00"), "x", 0), ("O4", "A", "closed won", D(2024, 2, 1), M("5.00"), "x", 1)]
+    staged = stage_opportunities(spark.createDataFrame(deals, OPPORTUNITIES))
+    got = [tuple(r)[1:] for r in backlog.contract_backlog(staged, D(2024, 5, 9), 5).orderBy("report_month").collect()]
+    assert got == [
+        (0, 0, 0, 0, 0),
+        (0, 100, M("33.33"), M("66.67"), M("66.67")),
+        (M("66.67"), M("-0.05"), M("33.31"), M("33.31"), M("33.31")),
+        (M("33.31"), 0, M("33.31"), 0, 0),
+        (0, 0, 0, 0, 0),
+        (0, 0, 0, 0, 0),
+    ]
+
+
+def test_survival_counts_running_subscriptions_until_they_drop_out(spark):
+    as_of, accounts = D(2024, 3, 1), spark.createDataFrame([("A1", "x", "SMB", None), ("A1", "y", "SMB", None)], ACCOUNTS)
+    rows = [
+        subscription("S1", status="Canceled", end=D(2024, 1, 11)), subscription("S1", status="Canceled", end=D(2024, 1, 11)),
+        subscription("S2", end=D(2024, 1, 21)), subscription("S3", status="Canceled", end=D(2024, 1, 31)),
+        subscription("S4", status="Canceled", end=D(2024, 3, 2)), subscription("S5", status="Canceled", end=None),
+        subscription("S6", status="Canceled", end=START), subscription("S7", start=as_of, end=D(2025, 1, 1)),
+    ]
+    got = survival.subscription_survival(accounts, spark.createDataFrame(rows, SUBSCRIPTIONS), as_of).orderBy("duration_days").collect()
+    assert [tuple(r)[:4] for r in got] == [("SMB", 10, 4, 1), ("SMB", 30, 2, 1)]
+    assert [r.survival for r in got] == pytest.approx([0.75, 0.375])

@@ -52,3 +52,11 @@ def test_csv_keeps_control_characters(spark, scratch):
     write_csv(spark.createDataFrame(rows, schema), f"{scratch}/accounts")
     loaded = load_checked(spark, "accounts", schema, f"{scratch}/accounts")
     assert {r.account_id: r.account_name for r in loaded.collect()} == names
+
+
+def test_csv_extracts_are_cut_into_files(spark, scratch):
+    rows = spark.range(25).select(*[F.concat(F.lit(name), "id").alias(name) for name in SOURCE_SCHEMAS["accounts"].names])
+    write_csv(rows.coalesce(1), f"{scratch}/cut", rows_per_file=10)
+    loaded = load_checked(spark, "accounts", SOURCE_SCHEMAS["accounts"], f"{scratch}/cut")
+    assert len(spark.read.text(f"{scratch}/cut").inputFiles()) == 3
+    assert loaded.exceptAll(rows).isEmpty()
