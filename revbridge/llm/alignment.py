@@ -15,6 +15,7 @@ in blocks: a block asks once for each pair of tokens in it, however many documen
 from __future__ import annotations
 
 import base64
+import gc
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, count
@@ -44,11 +45,11 @@ BLOCK_BYTES = 4 << 20
 
 
 class Window(NamedTuple):
-    """Groups of a window as text, and linked pairs, each with a number of links."""
+    """Groups of a window as text, the pair of each link, and links of long groups as pairs with their number."""
 
     text: str
     pairs: list[int]
-    links: list[int]
+    repeated: list[tuple[int, int]]
 
 
 class Aligned(NamedTuple):
@@ -101,7 +102,11 @@ class Aligner:
             windows = self._windows(left, right, left_cuts, right_cuts, anchors[at : at + AT_ONCE + 1])
             texts.append(";".join([w.text for w in windows]))
             found = np.fromiter(chain.from_iterable([w.pairs for w in windows]), np.int64)
-            times = np.fromiter(chain.from_iterable([w.links for w in windows]), np.int64)
+            times = np.ones(len(found), np.int64)
+            repeated = [pair for w in windows if w.repeated for pair in w.repeated]
+            if repeated:
+                more = np.array(repeated, np.int64)
+                found, times = np.concatenate((found, more[:, 0])), np.concatenate((times, more[:, 1]))
             _merge(pairs, links, found, times)
         if len(pairs) > 1:
             found, times = np.concatenate(pairs), np.concatenate(links)
@@ -137,29 +142,22 @@ class Aligner:
         return windows
 
     def _align(self, left: tuple[int, ...], right: tuple[int, ...], left_cuts: list[int], right_cuts: list[int]) -> Window:
-        names, texts, pairs, links = self.names, [], [], []
+        names, texts, pairs, repeated = self.names, [], [], []
         i, k = left_cuts[0], right_cuts[0]
         for j, m in zip(left_cuts[1:], right_cuts[1:], strict=True):
             if j - i == m - k == 1:
                 a, b = left[i], right[k]
                 texts.append(f"{names[a]}|{names[b]}")
                 pairs.append(a << 32 | b)
-                links.append(1)
             else:
                 texts.append(f"{','.join([names[a] for a in left[i:j]])}|{','.join([names[b] for b in right[k:m]])}")
-                some, linked = _links(left[i:j], right[k:m])
-                pairs += some
-                links += linked
+                if (j - i) * (m - k) <= SHORT:
+                    pairs += [a << 32 | b for a in left[i:j] for b in right[k:m]]
+                else:  # long groups repeat few tokens many times
+                    theirs = Counter(right[k:m]).items()
+                    repeated += [(a << 32 | b, n * times) for a, n in Counter(left[i:j]).items() for b, times in theirs]
             i, k = j, m
-        return Window(";".join(texts), pairs, links)
-
-
-def _links(left: tuple[int, ...], right: tuple[int, ...]) -> tuple[list[int], list[int]]:
-    """Pairs of a group and how often each is linked; long groups repeat few tokens many times."""
-    if len(left) * len(right) <= SHORT:
-        return [a << 32 | b for a in left for b in right], [1] * (len(left) * len(right))
-    ours, theirs = Counter(left).items(), Counter(right).items()
-    return [a << 32 | b for a, _ in ours for b, _ in theirs], [n * times for _, n in ours for _, times in theirs]
+        return Window(";".join(texts), pairs, repeated)
 
 
 def _merge(pairs: list[np.ndarray], links: list[np.ndarray], found: np.ndarray, times: np.ndarray) -> None:
@@ -174,21 +172,25 @@ def _merge(pairs: list[np.ndarray], links: list[np.ndarray], found: np.ndarray,
 def _alignments(ranks: bytes, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, blocks = Aligner(ranks, pieces), count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                rows = [aligner.align(text.as_py()) for text in part["text"]]
-                ends = np.cumsum([0, *(len(row.pairs) for row in rows)]).astype(np.int32)
-                lists = [
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([getattr(row, name) for row in rows])))
-                    for name in ("pairs", "links")
-                ]
-                numbers = [pa.array([getattr(row, name) for row in rows], pa.int64()) for name in ("n_left", "n_right", "n_groups")]
-                block = pa.array(np.full(len(rows), next(blocks)))
-                groups = pa.array([row.groups for row in rows], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *numbers, groups, *lists, block],
-                    names=["doc_id", "n_left", "n_right", "n_groups", "groups", "pairs", "links", "block"],
-                )
+        gc.disable()  # millions of small objects without cycles: searching them takes a tenth of the time
+        try:
+            for batch in batches:
+                for part in slices(batch, "text", BLOCK_BYTES):
+                    rows = [aligner.align(text.as_py()) for text in part["text"]]
+                    ends = np.cumsum([0, *(len(row.pairs) for row in rows)]).astype(np.int32)
+                    lists = [
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([getattr(row, name) for row in rows])))
+                        for name in ("pairs", "links")
+                    ]
+                    numbers = [pa.array([getattr(row, name) for row in rows], pa.int64()) for name in ("n_left", "n_right", "n_groups")]
+                    block = pa.array(np.full(len(rows), next(blocks)))
+                    groups = pa.array([row.groups for row in rows], pa.string())
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], *numbers, groups, *lists, block],
+                        names=["doc_id", "n_left", "n_right", "n_groups", "groups", "pairs", "links", "block"],
+                    )
+        finally:
+            gc.enable()
 
     return run
 
