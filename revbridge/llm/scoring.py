@@ -2,13 +2,16 @@
 
 Words fall into classes: each of the most frequent words has one of its own, all others
 share a few by hash.  The model predicts the next word's class from the two classes
-before it, bilinearly in learned vectors, and the word within its class by its count.
-Both parts are normalised, so every text gets a proper probability.
+before it, bilinearly in learned vectors.  Within a shared class, every word above a count
+threshold has a vector of its own as well, met by that of the class before it; rarer words
+divide a fixed share of their class by their counts.  Both parts are normalised, so every
+text gets a proper probability.
 
 Counts cover every training document.  Texts are read once to count which classes follow
 each pair of classes.  Noise-contrastive estimation then trains the vectors on these
 counts: each task passes over its own counts from the same start, and the tasks' vectors
-are averaged, weighted by the tokens they stand for.
+are averaged, weighted by the tokens they stand for.  With the classes' vectors fixed, each
+word's vector depends on that word's counts alone, so words are fitted apart from each other.
 
 Frequent words' counts go to every task, in a table of bounded size.  The other words of
 a document meet their counts in a join; they are rare by construction, so no key is hot.
@@ -33,8 +36,11 @@ from revbridge.llm.words import hash_strings, row_sums, slices, split_words
 OWN, SHARED = 191, 64
 END, CLASSES = OWN + SHARED, OWN + SHARED + 1
 BEFORE = CLASSES
-#: Words whose counts every task holds.
-FREQUENT = 200_000
+#: A word gets its own vector, and every task its count, from so many sightings and this share of all
+#: tokens on.  The share bounds the number of such words at 400,000, whatever the corpus.
+SIGHTINGS, SHARE = 10, 1 / 400_000
+#: Steps in which a word's vector is fitted, the longest one, and how strongly vectors are held near zero.
+STEPS, LONGEST, PRIOR = 8, 2.0, 1.0
 #: Distinct pairs of context classes.
 CONTEXTS = (CLASSES + 1) ** 2
 DIMENSIONS, NOISE, RATE, PASSES = 32, 1000, 0.1, 3
@@ -100,6 +106,25 @@ class Trainer:
             values += self.rate * by / np.sqrt(seen)
 
 
+class WordVectors(NamedTuple):
+    """Vectors of the frequent words (zero for those with a class of their own) and of the class before them.
+
+    ``log_sizes[b, c]`` is the logarithm of what the words of class ``c`` weigh together behind class ``b``.
+    """
+
+    words: np.ndarray
+    before: np.ndarray
+    log_sizes: np.ndarray
+
+    def fit_to(self, before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How much likelier (natural logarithm) each word is behind a class than its count says."""
+        out = np.empty(len(places))
+        for low in range(0, len(places), BATCH * 8):
+            span = slice(low, low + BATCH * 8)
+            out[span] = np.einsum("ij,ij->i", self.before[before[span]], self.words[places[span]])
+        return out
+
+
 class Vocabulary(NamedTuple):
     """The frequent words, most frequent first, with their counts, and the size of every class."""
 
@@ -140,14 +165,23 @@ def _contexts(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _followers(vocabulary: Vocabulary):
-    """Count the classes behind each pair of classes over many texts; pairs leave in random order."""
+    """Count the classes behind each pair of classes over many texts; pairs leave in random order.
+
+    Frequent words of shared classes are counted behind single classes too: there ``context`` is
+    -1 less the class, and ``target`` the word's place.
+    """
+    single = CONTEXTS * CLASSES
     shuffled = np.random.default_rng(5).permutation(CONTEXTS)
     pairs = np.argsort(shuffled)
 
     def merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, counts = (np.concatenate(x) for x in zip(*counted, strict=True))
         found, rows = np.unique(keys, return_inverse=True)
-        table = pa.table({"context": pairs[found // CLASSES], "target": found % CLASSES, "n": np.bincount(rows, counts)})
+        cut = np.searchsorted(found, single)
+        places, before = np.divmod(found[cut:] - single, CLASSES + 1)
+        context = np.concatenate((pairs[found[:cut] // CLASSES], -1 - before))
+        target = np.concatenate((found[:cut] % CLASSES, places))
+        table = pa.table({"context": context, "target": target, "n": np.bincount(rows, counts)})
         return table.cast(FOLLOWERS).to_batches(max_chunksize=BATCH * 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +189,13 @@ def _followers(vocabulary: Vocabulary):
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, starts, words = split_words(pc.ascii_lower(part["text"]))
-                contexts, targets = _contexts(word_classes(vocabulary.places(words), words)[codes], starts)
+                places = vocabulary.places(words)
+                contexts, targets = _contexts(word_classes(places, words)[codes], starts)
                 place = shuffled[contexts[:, 0] * (CLASSES + 1) + contexts[:, 1]]
                 counted.append(np.unique(place * CLASSES + targets, return_counts=True))
+                shared = places[codes] >= OWN
+                before = contexts[targets != END, 1][shared]
+                counted.append(np.unique(single + places[codes][shared] * (CLASSES + 1) + before, return_counts=True))
                 if sum(len(keys) for keys, _ in counted) > HELD:
                     yield from merged(counted)
                     counted = []
@@ -186,10 +224,86 @@ def _trained(vocabulary: Vocabulary, start: Parameters, rate: float):
     return run
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> Parameters:
+def fit_words(seen: np.ndarray, expected: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Vectors of words by noise-contrastive estimation, given how often each was seen behind every class.
+
+    ``expected`` is how often its share of its class would put it there; noise is drawn from that.
+    The vectors before it are fixed, so each word has one best vector, found by Newton's steps.
+    """
+    vectors = np.zeros((len(seen), before.shape[1]))
+    squares = (before[:, :, None] * before[:, None, :]).reshape(len(before), -1)
+    for _ in range(STEPS):
+        true = 1 / (1 + NOISE * np.exp(-np.clip(vectors @ before.T, -30, 30)))
+        slope = (seen * (1 - true) - NOISE * expected * true) @ before - PRIOR * vectors
+        bend = ((seen + NOISE * expected) * true * (1 - true)) @ squares
+        bend = bend.reshape(len(seen), *2 * before.shape[1:]) + PRIOR * np.eye(before.shape[1])
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        vectors += step * np.minimum(1, LONGEST / np.maximum(np.linalg.norm(step, axis=1, keepdims=True), 1e-9))
+    return vectors
+
+
+def _fitted(before: np.ndarray, behind: np.ndarray):
+    """Fit words that come with their class, their share of it and their counts behind single classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, BATCH // 4):
+                batch = whole.slice(low, BATCH // 4)
+                places, counts = batch["target"].to_numpy(), batch["counts"]
+                rows = pc.list_parent_indices(counts).to_numpy()
+                pairs = counts.flatten()
+                seen = np.zeros((len(places), CLASSES + 1))
+                seen[rows, -1 - pairs.field("context").to_numpy()] = pairs.field("n").to_numpy()
+                expected = behind[:, batch["class"].to_numpy()].T * batch["share"].to_numpy()[:, None]
+                vectors = fit_words(seen, expected, before).astype(np.float32)
+                values = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), DIMENSIONS).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([batch["target"], values], names=["place", "vector"])
+
+    return run
+
+
+def train_words(followers: DataFrame, vocabulary: Vocabulary, p: Parameters) -> WordVectors:
+    """Vectors of all frequent words in shared classes, fitted word by word."""
+    spark, words = followers.sparkSession, len(vocabulary.words)
+    classes = word_classes(np.arange(words), vocabulary.words)
+    weights, sizes = vocabulary.counts + 0.5, vocabulary.class_counts + 0.5 * (vocabulary.class_words + 1)
+    behind = np.zeros((CLASSES + 1, CLASSES))
+    after = followers.where("context >= 0").groupBy((F.col("context") % (CLASSES + 1)).alias("before"), "target").agg(F.sum("n").alias("n"))
+    table = after.toArrow()
+    behind[table["before"].to_numpy(), table["target"].to_numpy()] = table["n"].to_numpy()
+
+    vectors = np.zeros((words, DIMENSIONS), np.float32)
+    if words > OWN:
+        shares = pa.table({"target": np.arange(words, dtype=np.int32), "class": classes, "share": weights / sizes[classes]})
+        # One exchange by word serves the sums, the lists (one entry per class at most) and the join.
+        pairs = followers.where("context < 0").repartition("target").groupBy("target", "context").agg(F.sum("n").alias("n"))
+        lists = pairs.groupBy("target").agg(F.collect_list(F.struct("context", "n")).alias("counts"))
+        fitted = lists.join(spark.createDataFrame(shares), "target").transform(
+            map_batches, _fitted(p.second, behind), "place int, vector array<float>"
+        )
+        learned = fitted.toArrow()
+        vectors[learned["place"].to_numpy()] = learned["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+
+    # What a class weighs: its frequent words, tilted by the class before, and its rare and unseen ones by their counts.
+    shared = np.arange(OWN, max(OWN, words))
+    rest = sizes - np.bincount(classes[shared], weights[shared], CLASSES)
+    totals = np.tile(rest, (CLASSES + 1, 1))
+    for number, before in enumerate(p.second):
+        totals[number] += np.bincount(classes[shared], weights[shared] * np.exp(vectors[shared] @ before), CLASSES)
+    totals[:, :OWN] = totals[:, END] = 1.0
+    return WordVectors(vectors, p.second, np.log(totals))
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[Parameters, WordVectors]:
+    """Learn the classes' vectors, then the words'."""
+    followers = stored(texts.transform(map_batches, _followers(vocabulary), "context int, target int, n long"), "scoring-class-counts")
+    p = train_classes(followers.where("context >= 0"), vocabulary)
+    return p, train_words(followers, vocabulary, p)
+
+
+def train_classes(followers: DataFrame, vocabulary: Vocabulary) -> Parameters:
     """Average the vectors that all tasks learn from their own counts, several times over in ever smaller steps."""
     p = initial_parameters(vocabulary.class_counts)
-    followers = stored(texts.transform(map_batches, _followers(vocabulary), "context int, target int, n long"), "scoring-class-counts")
     for number in range(PASSES):
         learned = followers.transform(map_batches, _trained(vocabulary, p, RATE / 4**number), "i int, value double, tokens long")
         mean = learned.groupBy("i").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow()
@@ -203,11 +317,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Parameters:
     return p
 
 
-def _scored(vocabulary: Vocabulary, p: Parameters, tokens: int, distinct: int):
+def _scored(vocabulary: Vocabulary, p: Parameters, vectors: WordVectors, tokens: int, distinct: int):
     base = np.log10((vocabulary.counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
-    # Within its class, a word has its share of the class; one more word stands for all unseen ones.
-    spread_over = np.log10(vocabulary.class_counts + 0.5 * (vocabulary.class_words + 1))
-    spread_over[:OWN] = spread_over[END] = 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +338,11 @@ def _scored(vocabulary: Vocabulary, p: Parameters, tokens: int, distinct: int):
                     chances[span] = class_log_probabilities(p, block)[inverse[span] - low, targets[span]]
                 ends = starts + np.arange(len(starts))
                 count = np.where(frequent, vocabulary.counts[places], 1) if len(vocabulary.counts) else np.ones(len(words))
-                within = np.where(frequent & (places >= OWN), np.log10(count + 0.5), 0.0) - spread_over[classes]
+                weight = np.where(places >= OWN, np.log(count + 0.5), 0.0)
+                before = contexts[targets != END, 1]
+                within = weight[codes] - vectors.log_sizes[before, classes[codes]]
+                fitted = np.flatnonzero(places[codes] >= OWN)
+                within[fitted] += vectors.fit_to(before[fitted], places[codes[fitted]])
                 known = row_sums(frequent[codes].astype(np.int64), starts)
                 plain = row_sums(np.where(frequent, base[places] if len(base) else 0.0, 0.0)[codes], starts)
                 rare = np.flatnonzero(~frequent[codes])
@@ -241,7 +356,7 @@ def _scored(vocabulary: Vocabulary, p: Parameters, tokens: int, distinct: int):
                         pa.array(np.diff(ends)),
                         pa.array(known),
                         pa.array(plain),
-                        pa.array(row_sums(chances, ends) / math.log(10) + row_sums(within[codes], starts)),
+                        pa.array((row_sums(chances, ends) + row_sums(within, starts)) / math.log(10)),
                         lists,
                     ],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
@@ -268,15 +383,15 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_column: str
     words = training.select("text").transform(map_batches, _word_counts, "word string, shared int, n long")
     counts = stored(words.groupBy("word", "shared").agg(F.sum("n").alias("n")), "scoring-word-counts")
     ends = training.count()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     sizes = counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, distinct = sum(r["n"] for r in sizes) + ends, sum(r["words"] for r in sizes) + bool(ends)
+    frequent = counts.where(F.col("n") >= max(SIGHTINGS, tokens * SHARE)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     vocabulary = _vocabulary(frequent, {r["shared"]: (r["n"], r["words"]) for r in sizes}, ends)
-    parameters = train(training.select("text"), vocabulary)
+    parameters, vectors = train(training.select("text"), vocabulary)
 
     scored = texts.transform(
         map_batches,
-        _scored(vocabulary, parameters, tokens, distinct),
+        _scored(vocabulary, parameters, vectors, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<string>",
     )
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scoring-frequent-words")
