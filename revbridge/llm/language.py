@@ -6,6 +6,7 @@ cut it into pieces, found by a forward pass over the word's characters.  The sam
 backwards gives expected piece counts, from which the probabilities are fitted.
 
 All work is done once per distinct word of a batch, on arrays of words of one length.
+Very long words, such as texts without white space, are passed over letter by letter.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from revbridge.llm.words import mixed, row_sums, slices, split_words
 #: Documents of each language that the model is fitted on, about; all documents are scored.
 DOCUMENTS_PER_LANGUAGE = 1000
 ROUNDS = 3
-#: Longest piece used, and the length at which long words are cut.
-PIECE_CHARS, WORD_CHARS = 6, 24
+#: Longest words that are handled together with others of their length; probabilities of longer ones could vanish.
+WORD_CHARS = 24
 #: Words fitted at once; they bound the memory for their pieces.
 FITTED = 1 << 15
 UNDETERMINED = "und"
@@ -41,14 +42,21 @@ FOREIGN = 1 / 50
 ALLOWANCE = 0.4
 
 
+class Pieces(NamedTuple):
+    """Sorted hashes of the pieces, and the length of the longest."""
+
+    hashes: np.ndarray
+    longest: int
+
+
 class Model(NamedTuple):
-    """``chances[i]`` are the piece's probabilities by language for the piece hash ``pieces[i]``; the last row is for no piece.
+    """``chances[i]`` are the piece's probabilities by language for the piece hash ``pieces.hashes[i]``; the last row is for no piece.
 
     ``letters[c]`` is the log-probability of the letter with code point ``c`` in a text of no language.
     """
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     chances: np.ndarray
     letters: np.ndarray
 
@@ -61,14 +69,14 @@ def piece_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def load_pieces(model_file: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's letter-only pieces in lower case."""
+def load_pieces(model_file: str) -> Pieces:
+    """All letter-only pieces of the vocabulary, in lower case."""
     from sentencepiece import SentencePieceProcessor
 
     vocabulary = SentencePieceProcessor(model_file=model_file)
     texts = {vocabulary.id_to_piece(i).strip("▁").lower() for i in range(vocabulary.get_piece_size())}
-    kept = [text for text in texts if text.isalpha() and len(text) <= PIECE_CHARS]
-    return np.sort(np.concatenate([piece_hashes(matrix) for _, matrix in by_length(kept)]))
+    kept = [text for text in texts if text.isalpha()]
+    return Pieces(np.sort(np.concatenate([piece_hashes(matrix) for _, matrix in by_length(kept)])), max(map(len, kept)))
 
 
 def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,39 +89,81 @@ def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, points[starts[at][:, None] + np.arange(length)].astype(np.uint64)
 
 
-def _piece_rows(pieces: np.ndarray, words: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """For every span of the words, the row of its piece; spans that are a piece in no word are left out."""
-    rows, length = {}, words.shape[1]
-    for start in range(length):
+def _piece_rows(pieces: Pieces, words: np.ndarray, starts: int | None = None) -> dict[tuple[int, int], np.ndarray]:
+    """For every span of the words, the row of its piece; spans that are a piece in no word are left out.
+
+    ``starts`` limits the spans to those that begin at one of the first so many letters.
+    """
+    rows, length, known_pieces = {}, words.shape[1], pieces.hashes
+    for start in range(length if starts is None else starts):
         hashes = np.zeros(len(words), np.uint64)
-        for end in range(start + 1, min(length, start + PIECE_CHARS) + 1):
+        for end in range(start + 1, min(length, start + pieces.longest) + 1):
             hashes = mixed(hashes + words[:, end - 1] + np.uint64(1))
-            found = np.minimum(np.searchsorted(pieces, hashes), len(pieces) - 1)
-            known = pieces[found] == hashes
+            found = np.minimum(np.searchsorted(known_pieces, hashes), len(known_pieces) - 1)
+            known = known_pieces[found] == hashes
             if end == start + 1 or known.any():
-                rows[start, end] = np.where(known, found, len(pieces) + (end > start + 1))
+                rows[start, end] = np.where(known, found, len(known_pieces) + (end > start + 1))
     return rows
 
 
-def _forward(chances: np.ndarray, rows: dict[tuple[int, int], np.ndarray], length: int) -> list[np.ndarray]:
+def _forward(chances: np.ndarray, rows: dict[tuple[int, int], np.ndarray], length: int, longest: int) -> list[np.ndarray]:
     """Probability of each word's first characters, over all segmentations; one array per position."""
     sums = [np.ones((len(rows[0, 1]), chances.shape[1]))]
     for end in range(1, length + 1):
         total = 0
-        for start in range(max(0, end - PIECE_CHARS), end):
+        for start in range(max(0, end - longest), end):
             if (start, end) in rows:
                 total = total + sums[start] * chances[rows[start, end]]
         sums.append(total)
     return sums
 
 
+def _ending_pieces(pieces: Pieces, word: np.ndarray) -> np.ndarray:
+    """Rows of the pieces of 1, 2, ... letters that end at each letter of one word."""
+    padded = np.concatenate((word, np.zeros(pieces.longest - 1, np.uint64)))
+    found = _piece_rows(pieces, np.lib.stride_tricks.sliding_window_view(padded, pieces.longest), starts=1)
+    out = np.full((len(word), pieces.longest), len(pieces.hashes) + 1, np.int32)
+    for (_, size), rows in found.items():
+        out[size - 1 :, size - 1] = rows[: max(0, len(word) - size + 1)]
+    return out
+
+
+def _growth(chances: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """By what factor each letter of one word changes the probability of the letters so far; no length makes it vanish."""
+    factors = np.empty((len(ending), chances.shape[1]))
+    # Probabilities of the beginnings that lack 0, 1, ... letters, relative to the whole so far.
+    shorter = np.zeros((ending.shape[1], chances.shape[1]))
+    shorter[0] = 1
+    for at, rows in enumerate(ending):
+        factors[at] = (shorter * chances[rows]).sum(axis=0)
+        shorter[1:] = shorter[:-1] / factors[at]
+    return factors
+
+
+def _add_expected(expected: np.ndarray, chances: np.ndarray, ending: np.ndarray, seen: np.ndarray) -> None:
+    """Add the expected piece counts of one word that was ``seen`` so often in each language."""
+    factors = _growth(chances, ending)
+    cuts = np.zeros((len(ending) + 1, len(seen)))
+    cuts[-1] = seen
+    for end in range(len(ending), 0, -1):
+        first = max(0, end - ending.shape[1])
+        rows = ending[end - 1, : end - first]
+        through = cuts[end] * chances[rows] / np.cumprod(factors[first:end][::-1], axis=0)
+        cuts[first:end] += through[::-1]
+        np.add.at(expected, rows, through)
+
+
 def word_scores(model: Model, words: list[str]) -> np.ndarray:
     """Log-probability of each word in each language."""
     out = np.zeros((len(words), len(model.languages)))
     for at, matrix in by_length(words):
-        for start in range(0, matrix.shape[1], WORD_CHARS):
-            part = matrix[:, start : start + WORD_CHARS]
-            out[at] += np.log(_forward(model.chances, _piece_rows(model.pieces, part), part.shape[1])[-1])
+        length = matrix.shape[1]
+        if length <= WORD_CHARS:
+            rows = _piece_rows(model.pieces, matrix)
+            out[at] = np.log(_forward(model.chances, rows, length, model.pieces.longest)[-1])
+        else:
+            for place, word in zip(at, matrix, strict=True):
+                out[place] = np.log(_growth(model.chances, _ending_pieces(model.pieces, word))).sum(axis=0)
     return out
 
 
@@ -142,26 +192,27 @@ def _with_fallbacks(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([chances, extra])
 
 
-def fit(pieces: np.ndarray, languages: list[str], words: list[str], counts: np.ndarray) -> Model:
+def fit(pieces: Pieces, languages: list[str], words: list[str], counts: np.ndarray) -> Model:
     """Expectation-maximisation from word counts by language (words x languages)."""
-    chances = _with_fallbacks(np.ones((len(pieces), len(languages))))
-    # Long words are cut as in ``word_scores``.
-    parts = [(word[at : at + WORD_CHARS], i) for i, word in enumerate(words) for at in range(0, len(word), WORD_CHARS)]
-    owners = np.array([i for _, i in parts], np.int64)
+    chances = _with_fallbacks(np.ones((len(pieces.hashes), len(languages))))
     groups = [
-        (counts[owners[at[low : low + FITTED]]], matrix[low : low + FITTED])
-        for at, matrix in by_length([part for part, _ in parts])
+        (counts[at[low : low + FITTED]], matrix[low : low + FITTED])
+        for at, matrix in by_length(words)
         for low in range(0, len(at), FITTED)
     ]
     for _ in range(ROUNDS):
         expected = np.zeros_like(chances)
         for seen, matrix in groups:
+            if matrix.shape[1] > WORD_CHARS:
+                for times, word in zip(seen, matrix, strict=True):
+                    _add_expected(expected, chances, _ending_pieces(pieces, word), times)
+                continue
             length, rows = matrix.shape[1], _piece_rows(pieces, matrix)
-            before = _forward(chances, rows, length)
+            before = _forward(chances, rows, length, pieces.longest)
             after = [None] * length + [seen / before[-1]]
             for start in reversed(range(length)):
                 total = 0
-                for end in range(start + 1, min(length, start + PIECE_CHARS) + 1):
+                for end in range(start + 1, min(length, start + pieces.longest) + 1):
                     if (start, end) in rows:
                         through = chances[rows[start, end]] * after[end]
                         for column in range(len(languages)):
@@ -170,11 +221,11 @@ def fit(pieces: np.ndarray, languages: list[str], words: list[str], counts: np.n
                             )
                         total = total + through
                 after[start] = total
-        chances = _with_fallbacks(expected[: len(pieces)])
+        chances = _with_fallbacks(expected[: len(pieces.hashes)])
     return Model(languages, pieces, chances, letter_frequencies(words, counts.sum(axis=1)))
 
 
-def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
+def train_model(labelled: DataFrame, pieces: Pieces) -> Model:
     """Fit a model on ``doc_id, text, lang``; rows without text or language are passed over.
 
     At most about ``DOCUMENTS_PER_LANGUAGE`` documents of each language are used, drawn
@@ -184,7 +235,7 @@ def train_model(labelled: DataFrame, pieces: np.ndarray) -> Model:
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], pieces, np.zeros((len(pieces) + 2, 0)), np.zeros(0))
+        return Model([], pieces, np.zeros((len(pieces.hashes) + 2, 0)), np.zeros(0))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, DOCUMENTS_PER_LANGUAGE / sizes[lang]))))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
     words = F.explode(F.split(F.lower("text"), r"\P{L}+"))
@@ -256,8 +307,17 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     model = train_model(labelled, load_pieces(vocabulary_file()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rated = with_language(docs, model, added=("_language", "_language_score"), background=True)
-    return rated.where((F.col("_language") != UNDETERMINED) & (F.col("_language_score") >= min_score)).select(*docs.columns)
+    language, score = (unused_name(docs, name) for name in ("language", "language_score"))
+    rated = with_language(docs, model, added=(language, score), background=True)
+    return rated.where((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).select(*docs.columns)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,19 @@ from collections import Counter
 
 import numpy as np
 
+from revbridge.llm import language
 from revbridge.llm.language import fit, keep_identified, load_pieces, train_model, vocabulary_file, with_language, word_scores
-from revbridge.llm.scoring import CLASSES, Trainer, class_log_probabilities, initial_parameters, score_documents
+from revbridge.llm.scoring import (
+    CLASSES,
+    OWN,
+    Trainer,
+    _vocabulary,
+    class_log_probabilities,
+    initial_parameters,
+    score_documents,
+    train_words,
+    word_classes,
+)
 from revbridge.llm.tables import in_fold, read_table
 from tests.llm.rows import documents
 
@@ -16,26 +27,47 @@ from tests.llm.rows import documents
 def test_word_scores_sum_over_all_segmentations():
     pieces = load_pieces(vocabulary_file())
     model = fit(pieces, ["a", "b"], ["anden", "under", "rend"], np.array([[5.0, 0], [1, 4], [0, 9]]))
-    from revbridge.llm.language import PIECE_CHARS, UNSEEN, piece_hashes
+    from revbridge.llm.language import UNSEEN, piece_hashes
 
     def chance(text: str) -> np.ndarray:
         key = piece_hashes(np.array([[ord(c) for c in text]], np.uint64))[0]
-        at = np.searchsorted(pieces, key)
-        known = at < len(pieces) and pieces[at] == key
+        at = np.searchsorted(pieces.hashes, key)
+        known = at < len(pieces.hashes) and pieces.hashes[at] == key
         return model.chances[at] if known else np.full(2, UNSEEN if len(text) == 1 else 0.0)
 
     def total(word: str) -> np.ndarray:
-        return sum((chance(word[:k]) * total(word[k:]) for k in range(1, min(len(word), PIECE_CHARS) + 1)), np.zeros(2)) if word else np.ones(2)
+        return sum((chance(word[:k]) * total(word[k:]) for k in range(1, len(word) + 1)), np.zeros(2)) if word else np.ones(2)
 
     assert np.allclose(word_scores(model, ["render", "q", ""]), np.log([total("render"), total("q"), [1, 1]]))
 
 
-def test_all_parts_of_long_words_are_learned():
+def test_every_letter_piece_is_used():
+    from sentencepiece import SentencePieceProcessor
+
+    vocabulary = SentencePieceProcessor(model_file=vocabulary_file())
+    texts = {vocabulary.id_to_piece(i).strip("▁").lower() for i in range(vocabulary.get_piece_size())}
+    letters = [text for text in texts if text.isalpha()]
     pieces = load_pieces(vocabulary_file())
-    counts = np.array([[3.0, 1], [1, 4]])
-    whole = fit(pieces, ["a", "b"], ["x" * 24 + "under", "render"], counts)
-    parts = fit(pieces, ["a", "b"], ["x" * 24, "under", "render"], counts[[0, 0, 1]])
-    assert np.allclose(whole.chances, parts.chances)
+    assert (len(pieces.hashes), pieces.longest) == (len(letters), max(map(len, letters)))
+
+
+def test_long_words_are_summed_and_learned_like_short_ones(monkeypatch):
+    pieces, counts = load_pieces(vocabulary_file()), np.array([[3.0, 1], [1, 4], [2, 2]])
+    words = ["understanding", "q", "represent"]
+    together = fit(pieces, ["a", "b"], words, counts)
+    scores = word_scores(together, words)
+    monkeypatch.setattr(language, "WORD_CHARS", 0)
+    one_by_one = fit(pieces, ["a", "b"], words, counts)
+    assert np.allclose(one_by_one.chances, together.chances)
+    assert np.allclose(word_scores(one_by_one, words), scores)
+    # No probability vanishes, however long the word.
+    long = word_scores(together, ["q" * 5000, "q" * 10000])
+    assert np.isfinite(long).all() and np.allclose(long[1], 2 * long[0], rtol=1e-3)
+
+
+def test_columns_named_like_the_prediction_are_kept(spark):
+    docs = documents(spark, {1: "some plain words", 2: "12345"}).selectExpr("*", "'y' as language", "'z' as _language")
+    assert [(r.language, r._language) for r in keep_identified(docs).collect()] == [("y", "z")]
 
 
 def test_languages_of_held_out_documents(spark, sf_small):
@@ -112,3 +144,28 @@ def test_training_learns_what_follows_and_stays_finite_on_large_counts():
     often = before % 10 == 0
     assert (scores.argmax(axis=1) == follows)[often].all()
     assert np.exp(scores[often, follows[often]]).min() > 0.8
+
+
+def test_frequent_words_have_vectors_and_each_class_adds_up_to_one(spark):
+    # Made-up counts: every second word of the shared classes follows class 3 alone, the others class 5.
+    import pyarrow as pa
+
+    words = pa.array([f"w{i:04}" for i in range(OWN + 600)])
+    counts = np.full(len(words), 400)
+    shared = word_classes(np.full(len(words), -1), words) - OWN
+    table = pa.table({"word": words, "shared": shared, "n": counts})
+    sizes = {int(c): (int(counts[shared == c].sum()), int((shared == c).sum())) for c in np.unique(shared)}
+    vocabulary = _vocabulary(table, sizes, 10)
+    places = np.arange(OWN, len(words))
+    classes = word_classes(np.arange(len(words)), words)
+    before = np.where(places % 2, 3, 5)
+    rows = [(-1 - int(b), int(w), 400) for w, b in zip(places, before)] + [(int(b), int(classes[w]), 400) for w, b in zip(places, before)]
+    vectors = train_words(spark.createDataFrame(rows, "context int, target int, n long"), vocabulary, initial_parameters(vocabulary.class_counts))
+    assert (np.abs(vectors.words[OWN:]).sum(axis=1) > 0).all() and not vectors.words[:OWN].any()
+    usual, other = vectors.fit_to(before, places), vectors.fit_to(8 - before, places)
+    assert (usual > other).all()
+    for b in (0, 3, 5, CLASSES):
+        chances = np.log(400.5) + vectors.fit_to(np.full(len(places), b), places) - vectors.log_sizes[b, classes[places]]
+        total = np.bincount(classes[places], np.exp(chances), CLASSES)
+        unseen = 0.5 / np.exp(vectors.log_sizes[b])
+        assert np.allclose((total + unseen)[np.unique(classes[places])], 1)
