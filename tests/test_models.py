@@ -71,6 +71,30 @@ def test_risk_model_beats_chance_on_held_out_deals(spark, sf_mid):
     assert predicted >= majority - 0.02
 
 
+def test_risk_model_finds_a_pattern_in_held_out_deals(spark):
+    # Made-up deals: small-business upsells and long terms are billed wrongly nine times in ten, others one time in ten.
+    rng = np.random.default_rng(5)
+    accounts = [("A1", "SMB", "EMEA"), ("A2", "Enterprise", "EMEA"), ("A3", None, None)]
+    deals, labels = [], []
+    for i in range(1200):
+        account, kind, term = accounts[i % 3][0], ["Upsell", "New Business"][i // 3 % 2], [12, 60][int(rng.random() < 0.3)]
+        risky = (account, kind) == ("A1", "Upsell") or term == 60
+        value = 12000 if i % 10 else None
+        deals.append((f"D{i}", account, "Closed Won", dt.date(2024, 1 + i % 12, 1), kind, term, value, term > 12))
+        labels.append((f"D{i}", True, "MRR Mismatch" if rng.random() < (0.9 if risky else 0.1) else "Matched"))
+    opportunities = spark.createDataFrame(
+        deals,
+        "opportunity_id string, crm_account_id string, stage_name string, close_date date, opportunity_type string, "
+        "contract_term_months int, total_contract_value int, is_multi_year_contract boolean",
+    )
+    fact = spark.createDataFrame(labels, "opportunity_id string, is_won boolean, reconciliation_status string")
+    features = risk.deal_features(opportunities, spark.createDataFrame(accounts, "account_id string, segment string, region string"))
+    held_out = F.crc32("opportunity_id") % 3 == 0
+    labelled = risk.labelled_deals(fact, features)
+    scored = risk.train(labelled.where(~held_out)).transform(labelled.where(held_out))
+    assert BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored) > 0.8
+
+
 def test_risk_scores_every_open_deal(spark, sf_mid):
     scored = models.mismatch_risk_model(spark, sf_mid)
     open_deals = read_source(spark, "opportunities", sf_mid).where(F.col("stage_name") == "Negotiation")
