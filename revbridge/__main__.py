@@ -102,6 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.output:
             parser.error("refresh needs --output")
         version = refresh.refresh(spark, args.source, args.output, None, run_ts=now)
+        version = refresh.compact_when_due(spark, args.output) or version
         print(f"committed version {version}")
     return 0
 

@@ -211,6 +211,12 @@ def compact(spark: SparkSession, store_dir: str) -> int:
     return nxt
 
 
+def compact_when_due(spark: SparkSession, store_dir: str, max_layers: int = 10) -> int | None:
+    """Fold the layers once ``max_layers`` lie above the base; returns the new version, if any."""
+    version, payload = latest_commit(spark, store_dir) or (0, {})
+    return compact(spark, store_dir) if version - payload.get("base", 0) >= max_layers else None
+
+
 # Slice ends used when a caller gives none: a month, the same slice again, six
 # more weeks, and finally everything that has arrived.
 DEFAULT_SLICE_ENDS: tuple[dt.datetime | None, ...] = (

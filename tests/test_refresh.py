@@ -68,3 +68,16 @@ def test_compaction_keeps_the_mart_and_moves_the_base(spark, sf_small, scratch):
     refresh.refresh(spark, sf_small, store, None)
     got = refresh.read_store(spark, store).select(*feed.MERGED_RECONCILIATION_COLUMNS)
     assert _same(got, feed.merged_reconciliation(spark, sf_small))
+
+
+def test_layers_are_folded_when_enough_have_gathered(spark, sf_small, scratch):
+    store = f"{scratch}/store"
+    assert refresh.compact_when_due(spark, store) is None
+    refresh.refresh(spark, sf_small, store, dt.datetime(2025, 1, 20, tzinfo=UTC))
+    assert refresh.compact_when_due(spark, store, max_layers=2) is None
+    refresh.refresh(spark, sf_small, store, None)
+    version = refresh.compact_when_due(spark, store, max_layers=2)
+    assert latest_commit(spark, store) == (version, {**latest_commit(spark, store)[1], "base": version})
+    assert refresh.compact_when_due(spark, store, max_layers=2) is None
+    got = refresh.read_store(spark, store).select(*feed.MERGED_RECONCILIATION_COLUMNS)
+    assert _same(got, feed.merged_reconciliation(spark, sf_small))
