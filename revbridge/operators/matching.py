@@ -53,7 +53,13 @@ def match_subscriptions(opportunities: DataFrame, subscriptions: DataFrame) -> D
     deal id (or group of copied subscription rows) lands in one task; a plain
     left join could only split the deal side.  The price is a second scan and
     shuffle of the deals.
+
+    Adaptive execution may give the two parts different partition counts after
+    Spark has planned later steps on equal ones, and the query then fails
+    ("Can't zip RDDs").  So the session no longer counts on a union's
+    partitioning; it stays so, as the frame may be evaluated at any later time.
     """
+    opportunities.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     subs = subscriptions.where(F.col("crm_opportunity_id").isNotNull()).select(*_SUB_COLUMNS)
     o = opportunities.alias("o")
     matched = o.join(subs.alias("s"), F.col("o.opportunity_id") == F.col("s.crm_opportunity_id"), "inner")

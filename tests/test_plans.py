@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from revbridge.operators.matching import MATCHED_COLUMNS, match_subscriptions
 from revbridge.operators.staging import stage_opportunities, stage_subscriptions
-from revbridge.plans import inputs, reporting
+from revbridge.plans import feed, inputs, reporting
 from revbridge.schemas import OPPORTUNITIES, SUBSCRIPTIONS
+from revbridge.session import session_conf
 
 
 def _plan(df) -> str:
@@ -73,3 +74,9 @@ def test_sizing_scales_with_the_input():
     assert sizing_conf(100 * 1024**4, max_partitions=5000)["spark.sql.shuffle.partitions"] == "5000"
     mid = sizing_conf(1024**4)
     assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (128 * 1024 * 1024))
+
+
+def test_status_shift_without_broadcast_joins(spark, sf_mid):
+    expected = sorted(feed.status_shift_after_feed(spark, sf_mid).collect(), key=str)
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as on tables too large to broadcast
+        assert sorted(feed.status_shift_after_feed(spark, sf_mid).collect(), key=str) == expected
