@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from revbridge.session import MB, session_conf
+
+#: Partitions one task writes side by side, and the rows each of them buffers.
+OPEN_PARTITIONS, BUFFER_BYTES = 64, 8 * MB
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` without storing it."""
@@ -21,14 +26,18 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     example months that left the snapshot window) disappear, so a rerun or a
     restart after a failed run leaves exactly one copy of every row.  The count
     is read back from the Parquet footers, which costs no second pass.
+
+    Every task writes its rows of all partitions side by side, so a partitioned
+    table is neither shuffled nor sorted on its way to storage.  A task that meets
+    more than ``OPEN_PARTITIONS`` partitions sorts the rest.
     """
-    if partition_by:  # a few files per partition, however many tasks made its rows
-        df = df.hint("rebalance", *partition_by)
+    spark = df.sparkSession
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+        writer = writer.partitionBy(*partition_by).option("parquet.block.size", str(BUFFER_BYTES))
+    with session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS) if partition_by else None):
+        writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).count()
 
 
 def name_table(

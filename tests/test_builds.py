@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revbridge.plans import builds, reporting
 from revbridge.schemas import ACCOUNTS
 from revbridge.sources.csv import ExtractLoadError, load_checked, write_csv
+from revbridge.sources.sinks import publish_table
 from revbridge.sources.tables import read_source
 
 
@@ -88,3 +89,12 @@ def test_csv_null_and_empty_text_stay_distinct(spark, scratch):
     write_csv(df, path)
     loaded = load_checked(spark, "accounts", ACCOUNTS, path)
     assert sorted(loaded.collect()) == sorted(df.collect())
+
+
+def test_partitioned_table_is_written_without_a_shuffle(spark, scratch):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id", "id % 3 AS part")
+    assert publish_table(rows, f"{scratch}/table", ["part"]) == 400
+    stored = spark.read.parquet(f"{scratch}/table")
+    files = stored.select("part", F.input_file_name()).distinct().groupBy("part").count()
+    assert dict(files.collect()) == {0: 4, 1: 4, 2: 4}  # one of each task that made the rows
+    assert stored.exceptAll(rows).isEmpty()
