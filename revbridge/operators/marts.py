@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -197,25 +198,34 @@ def month_spine(spark, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -
     )
 
 
-def live_months(fact: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Expand billed fact rows into the window months they were live.
+def live_spans(fact: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Billed fact rows live in the window, with their ``first_month`` and ``last_month`` there.
 
     A subscription counts in month ``m`` when ``month(start) <= m < month(end)``.
-    Instead of a range join against a month spine (a nested-loop join in Spark),
-    each row's interval is clipped to the window and exploded with ``sequence``:
-    no exchange, and only kept rows are produced.  NULL dates are dropped first
-    (``greatest``/``least`` skip NULLs), and ``sequence`` is only called when the
-    clipped bounds are in order.
+    NULL dates are dropped first (``greatest``/``least`` skip NULLs).
     """
     first, last = month_window(as_of, lookback_months)
     start, end = F.col("subscription_start_date"), F.col("subscription_end_date")
     lo = F.greatest(month_floor(start), F.lit(first))
     hi = F.least(F.add_months(month_floor(end), -1), F.lit(last))
-    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-    return (
-        fact.where(F.col("subscription_id").isNotNull() & start.isNotNull() & end.isNotNull())
-        .select("*", F.explode(months).alias("report_month"))
-    )
+    billed = fact.where(F.col("subscription_id").isNotNull() & start.isNotNull() & end.isNotNull() & (lo <= hi))
+    return billed.select("*", lo.alias("first_month"), hi.alias("last_month"))
+
+
+def each_month() -> F.Column:
+    """One row for each month of a row of :func:`live_spans`."""
+    lo, hi = F.col("first_month"), F.col("last_month")
+    return F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))).alias("report_month")
+
+
+def live_months(fact: DataFrame, as_of: dt.date, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Expand billed fact rows into the window months they were live.
+
+    Instead of a range join against a month spine (a nested-loop join in Spark),
+    each row's interval is clipped to the window and exploded with ``sequence``:
+    no exchange, and only kept rows are produced.
+    """
+    return live_spans(fact, as_of, lookback_months).select("*", each_month()).drop("first_month", "last_month")
 
 
 def monthly_snapshot(
@@ -223,11 +233,13 @@ def monthly_snapshot(
     as_of: dt.date,
     run_ts: dt.datetime,
     lookback_months: int = LOOKBACK_MONTHS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per billed fact row and window month it was live.
 
     Today's status, severity and impact repeat in every month; the first month
-    counts in full and the end month not at all, with no proration.
+    counts in full and the end month not at all, with no proration.  ``carried``
+    names further columns of ``fact`` to keep.
     """
     expanded = live_months(fact, as_of, lookback_months)
     return expanded.select(
@@ -248,4 +260,5 @@ def monthly_snapshot(
         "has_mrr_mismatch",
         "annual_financial_impact",
         _ts(run_ts).alias("updated_at"),
+        *carried,
     )

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revbridge.functions.dates import days_between, month_floor
+from revbridge.functions.money import annualize
+from revbridge.operators.marts import each_month
 from revbridge.schemas import SEVERITIES, STAGE_CHURNED, STAGE_WON, TYPE_ADD_ON, TYPE_NEW
 from revbridge.settings import VARIANCE_TOLERANCE
 
@@ -139,10 +141,25 @@ def mrr_by_segment(snapshot: DataFrame, accounts: DataFrame, as_of: dt.date) ->
     return _segment_totals(rows, ["segment", "region"]).orderBy(F.desc("total_mrr"), "segment", "region")
 
 
-def mrr_trend_by_segment(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Monthly subscriptions, MRR and ARR per segment and region."""
-    rows = _segment_rows(snapshot, accounts, ["report_month"])
-    return _segment_totals(rows, ["report_month", "segment", "region"])
+def mrr_trend_by_segment(spans: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly subscriptions, MRR and ARR per segment and region.
+
+    ``spans`` are the fact's rows with their first and last live month.  Joins and
+    shuffles carry one row per span; months are only expanded in the task that
+    sums them up.  Where spans of one subscription overlap, a month counts for the
+    span that begins first, so each subscription counts once a month.
+    """
+    keys = ["segment", "region", "subscription_id"]
+    mrr = F.col("mrr_amount")
+    billed = spans.join(account_segments(accounts), "crm_account_id").groupBy(*keys, "first_month", "last_month").agg(
+        F.sum(mrr * F.col("copies")).alias("mrr"), F.sum(annualize(mrr) * F.col("copies")).alias("arr")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("first_month", "last_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = billed.withColumn("counted_to", F.max("last_month").over(earlier)).select("*", each_month())
+    new = F.col("counted_to").isNull() | (F.col("report_month") > F.col("counted_to"))
+    return months.groupBy("report_month", "segment", "region").agg(
+        F.count_if(new).alias("active_subscriptions"), _sum("mrr").alias("total_mrr"), _sum("arr").alias("total_arr")
+    )
 
 
 def orphan_summary(fact: DataFrame) -> DataFrame:

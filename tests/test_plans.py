@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+from revbridge.operators import reports
 from revbridge.operators.matching import MATCHED_COLUMNS, match_subscriptions
 from revbridge.operators.staging import stage_opportunities, stage_subscriptions
 from revbridge.plans import feed, inputs, reporting
@@ -80,3 +81,19 @@ def test_status_shift_without_broadcast_joins(spark, sf_mid):
     expected = sorted(feed.status_shift_after_feed(spark, sf_mid).collect(), key=str)
     with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as on tables too large to broadcast
         assert sorted(feed.status_shift_after_feed(spark, sf_mid).collect(), key=str) == expected
+
+
+def test_segment_trend_expands_months_after_the_last_row_shuffle(spark, sf_small):
+    above = _plan(reporting.mrr_trend_by_segment(spark, sf_small)).split("Generate explode")[0]
+    assert above.count("Exchange hashpartitioning") == 1  # the sums per month, segment and region
+
+
+def test_overlapping_spans_count_a_subscription_once_a_month(spark):
+    # Made-up spans for the test; S1 is billed twice in February and March.
+    jan, feb, mar, apr = (dt.date(2024, month, 1) for month in (1, 2, 3, 4))
+    spans = [("S1", jan, mar, "1"), ("S1", feb, mar, "2"), ("S1", feb, apr, None), ("S2", apr, apr, "5")]
+    schema = "subscription_id string, first_month date, last_month date, mrr_amount decimal(16,2), crm_account_id string"
+    df = spark.createDataFrame([(s, lo, hi, m and Decimal(m), "A") for s, lo, hi, m in spans], schema)
+    accounts = spark.createDataFrame([("A", "Acme", "SMB", None)] * 2, "account_id string, account_name string, segment string, region string")
+    got = {r.report_month: (r.active_subscriptions, r.total_mrr) for r in reports.mrr_trend_by_segment(df, accounts).collect()}
+    assert got == {jan: (1, 2), feb: (1, 6), mar: (1, 6), apr: (2, 10)}
