@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from revbridge.functions.dates import month_window
 
 
-def segment_monthly_mrr(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Total MRR per (segment, month); rows of unknown accounts drop out."""
+def segment_monthly_mrr(snapshot: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Total MRR per (segment, month); rows of unknown accounts drop out.
+
+    Without ``accounts`` the snapshot's rows carry ``segment`` and ``copies``
+    already; they are then summed up where they are made.
+    """
     from revbridge.operators.reports import account_segments
 
-    pre = snapshot.groupBy("report_month", "crm_account_id").agg(F.sum("mrr_amount").alias("mrr"))
-    return (
-        pre.join(account_segments(accounts), "crm_account_id")
-        .groupBy("segment", "report_month")
-        .agg(F.sum(F.col("mrr") * F.col("copies")).cast("decimal(38,2)").alias("total_mrr"))
-    )
+    rows = snapshot
+    if accounts is not None:
+        summed = snapshot.groupBy("report_month", "crm_account_id").agg(F.sum("mrr_amount").alias("mrr_amount"))
+        rows = summed.join(account_segments(accounts), "crm_account_id")
+    total = F.sum(F.col("mrr_amount") * F.col("copies")).cast("decimal(38,2)")
+    return rows.groupBy("segment", "report_month").agg(total.alias("total_mrr"))
 
 
 def linear_trend_forecast(

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revbridge.operators import forecast, risk
+from revbridge.operators.marts import monthly_snapshot
+from revbridge.operators.reports import account_segments
 from revbridge.plans import inputs
-from revbridge.settings import DEFAULT_AS_OF
+from revbridge.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from revbridge.sources.tables import read_source
 
 OPEN_STAGE = "Negotiation"
@@ -19,9 +21,11 @@ def mrr_forecast(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, fit_months: int = 25, horizon: int = 3
 ) -> DataFrame:
     """Total MRR per segment for the next ``horizon`` months (linear trend)."""
-    monthly = forecast.segment_monthly_mrr(
-        inputs.snapshot(spark, source_dir, as_of), read_source(spark, "accounts", source_dir)
-    )
+    # Segments join the fact, before its rows are repeated for every month.
+    segments = account_segments(read_source(spark, "accounts", source_dir))
+    billed = inputs.fact(spark, source_dir).join(segments, "crm_account_id")
+    snapshot = monthly_snapshot(billed, as_of, DEFAULT_RUN_TS, carried=["segment", "copies"])
+    monthly = forecast.segment_monthly_mrr(snapshot)
     return forecast.linear_trend_forecast(monthly, as_of, fit_months, horizon)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -100,3 +101,9 @@ def test_risk_scores_every_open_deal(spark, sf_mid):
     open_deals = read_source(spark, "opportunities", sf_mid).where(F.col("stage_name") == "Negotiation")
     assert scored.count() == open_deals.count()
     assert scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).isEmpty()
+
+
+def test_forecast_does_not_shuffle_accounts_by_month(spark, sf_mid):
+    plan = models.mrr_forecast(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(segment" in plan
+    assert not re.search(r"hashpartitioning\(report_month#\d+, crm_account_id", plan)
