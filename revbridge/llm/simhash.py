@@ -83,13 +83,15 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     low = F.col("print").bitwiseAND(F.lit(HALF)) + F.lit(1 << 32)  # its own range of keys
     entries = prints.select(F.explode(F.array(high, low)).alias("key"), F.col("print").alias("other"))
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-    table = entries.join(sizes.where(F.col("size") <= CROWDED), "key").select("key", "other")
+    table = entries.join(sizes.where(F.col("size") <= CROWDED).hint("merge"), "key").select("key", "other")
     table = table.unionByName(sizes.where(F.col("size") > CROWDED).select("key", F.lit(None).cast("long").alias("other")))
 
     near_high = prints.select("print", _around("mask", 32)).select(high.bitwiseXOR(F.col("mask")).alias("key"), "print")
     lookups = near_high.unionByName(prints.select(low.alias("key"), "print"))
     close = (F.col("print") < F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= 2)
-    found = stored(lookups.join(table, "key").where(F.col("other").isNull() | close).select("print", "other"), "simhash-matches")
+    # Spark's size estimates leave out that lookups are many rows for each fingerprint; it would broadcast them.
+    matches = lookups.join(table.hint("merge"), "key").where(F.col("other").isNull() | close)
+    found = stored(matches.select("print", "other"), "simhash-matches")
 
     crowd = found.where("other is null").select("print").distinct()
     met = crowd.select("print", _around("mask", 64)).select(F.col("print").bitwiseXOR(F.col("mask")).alias("at"), "print")
@@ -113,7 +115,8 @@ def similar_documents(
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = stored(map_batches(texts, _fingerprints(shingle_words), "doc_id long, print long"), "simhash-fingerprints")
     nodes = stored(signed.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash-nodes")
-    labels = connected_components(close_fingerprints(nodes.select("print"))).withColumnRenamed("node", "print")
+    links = stored(close_fingerprints(nodes.select("print")), "simhash-links")
+    labels = connected_components(links).withColumnRenamed("node", "print")
     labelled = nodes.join(labels, "print", "left").select("print", "first", F.coalesce("label", "print").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     groups = labelled.select("print", "label").join(smallest, "label").select("print", "component_id")

@@ -8,8 +8,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from revbridge.llm import simhash
+from revbridge.llm.tables import stored
+from revbridge.session import session_conf
 from tests.llm.rows import documents, story
 
 
@@ -65,6 +68,13 @@ def test_links_connect_the_same_groups_however_crowded_the_tables_are(spark, mon
     assert labels == _groups(dict(zip(signed.values(), signed, strict=True)))
 
 
+def test_lookups_are_not_broadcast(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("print"))
+    with session_conf(spark, "spark.sql.maxBroadcastTableSize", str(4 << 20)):
+        links = simhash.close_fingerprints(stored(rows, "test"))
+        assert links.count() == 0
+
+
 def test_odd_tables(spark):
     docs = documents(spark, [(None, "lonely words here"), (3, "x y z"), (3, "x y z"), (None, "X y z"), (2, None)])
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in simhash.similar_documents(docs).collect()), key=str)
