@@ -25,14 +25,16 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     The write is a static overwrite: partitions that ``df`` no longer has (for
     example months that left the snapshot window) disappear, so a rerun or a
     restart after a failed run leaves exactly one copy of every row.  The count
-    is read back from the Parquet footers, which costs no second pass.
+    is read back from the Parquet footers, which costs no second pass.  Files are
+    packed with Zstandard: ids and their hashes fill most of a mart, and Spark's
+    default codec leaves such text almost as long as it was.
 
     Every task writes its rows of all partitions side by side, so a partitioned
     table is neither shuffled nor sorted on its way to storage.  A task that meets
     more than ``OPEN_PARTITIONS`` partitions sorts the rest.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", compression="zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("parquet.block.size", str(BUFFER_BYTES))
     with session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS) if partition_by else None):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,10 @@ def test_partitioned_table_is_written_without_a_shuffle(spark, scratch):
     files = stored.select("part", F.input_file_name()).distinct().groupBy("part").count()
     assert dict(files.collect()) == {0: 4, 1: 4, 2: 4}  # one of each task that made the rows
     assert stored.exceptAll(rows).isEmpty()
+
+
+def test_published_hashes_take_little_more_than_their_bytes(spark, scratch):
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    assert publish_table(rows, f"{scratch}/t") == 20_000
+    written = sum(file.stat().st_size for file in Path(scratch, "t").glob("*.parquet"))
+    assert written < 20_000 * 16 * 1.3
