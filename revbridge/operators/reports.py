@@ -78,6 +78,10 @@ def mrr_trend(snapshot: DataFrame) -> DataFrame:
     Months without snapshot rows are absent.  At-risk MRR is the Critical part,
     which in the snapshot means zombies only; clean plus at-risk need not equal
     the total.
+
+    One pass sums each month's money and notes each subscription's months as bits of
+    an int per year.  Both combine before the shuffle, so a subscription crosses the
+    network about once a year of the window where its months are stored together.
     """
     mrr = F.col("mrr_amount")
     sums = {
@@ -86,9 +90,22 @@ def mrr_trend(snapshot: DataFrame) -> DataFrame:
         "clean_mrr": F.when(F.col("reconciliation_status") == "Matched", mrr).otherwise(F.lit(0)),
         "at_risk_mrr": F.when(F.col("data_quality_severity") == "Critical", mrr).otherwise(F.lit(0)),
     }
+    month, money = F.col("report_month"), F.col("money")
+    parts = snapshot.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("money"))
+    combined = parts.groupBy(
+        "money",
+        F.when(money, month).alias("summed_month"),
+        F.when(~money, F.col("subscription_id")).alias("subscription_id"),
+        F.when(~money, F.year(month)).alias("year"),
+    ).agg(
+        F.bit_or(F.when(~money, F.expr("shiftleft(1, month(report_month))"))).alias("months"),
+        *[F.sum(F.when(money, expr)).alias(name) for name, expr in sums.items()],
+    )
+    billed = F.expr("transform(filter(sequence(1, 12), m -> getbit(months, m) = 1), m -> make_date(year, m, 1))")
     return (
-        distinct_with_sums(snapshot, ["report_month"], "subscription_id", sums, "active_subscriptions")
-        .select("report_month", "active_subscriptions", *sums)
+        combined.select("*", F.explode(F.when(money, F.array("summed_month")).otherwise(billed)).alias("report_month"))
+        .groupBy("report_month")
+        .agg(F.count("subscription_id").alias("active_subscriptions"), *[_sum(name).alias(name) for name in sums])
         .orderBy(F.desc("report_month"))
     )
 

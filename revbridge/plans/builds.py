@@ -44,8 +44,10 @@ def build_marts(
     The reconciliation fact is written first and the three facts derived from
     it read the stored copy: the join runs once, and a lost executor later in
     the run recomputes from storage rather than from the sources.  Each write
-    fully replaces its table (the snapshot, partitioned by month, loses months
-    that left the window), so a rerun or a restart leaves one copy of each row.
+    fully replaces its table (the snapshot loses months that left the window), so a
+    rerun or a restart leaves one copy of each row.  The snapshot keeps the months of
+    a subscription together: its ids repeat from row to row and take next to no space,
+    while a folder for every month would store them all again.
     With a ``database`` the marts can be read by name there.  Returns the rows written per mart.
     """
     accounts = stage_accounts(read_source(spark, "accounts", source_dir))
@@ -53,17 +55,17 @@ def build_marts(
     subscriptions = stage_subscriptions(read_source(spark, "subscriptions", source_dir))
     counts: dict[str, int] = {}
 
-    def publish(name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        counts[name] = publish_table(df, f"{output_dir}/{name}", partition_by)
+    def publish(name: str, df: DataFrame) -> None:
+        counts[name] = publish_table(df, f"{output_dir}/{name}")
         if database:
-            name_table(spark, f"{database}.{name}", f"{output_dir}/{name}", df.schema, partition_by)
+            name_table(spark, f"{database}.{name}", f"{output_dir}/{name}", df.schema)
 
     publish("account_dimension", marts.account_dimension(accounts, run_ts))
     publish("reconciliation_fact", marts.reconciliation_fact(reconcile(opportunities, subscriptions), run_ts))
     stored = spark.read.parquet(f"{output_dir}/reconciliation_fact")
     publish("subscription_mrr", marts.subscription_mrr(stored, run_ts))
     publish("zombie_subscriptions", marts.zombie_subscriptions(stored, as_of, run_ts))
-    publish("mrr_snapshot_monthly", marts.monthly_snapshot(stored, as_of, run_ts, lookback_months), ["report_month"])
+    publish("mrr_snapshot_monthly", marts.monthly_snapshot(stored, as_of, run_ts, lookback_months))
     return counts
 
 
@@ -77,8 +79,6 @@ def read_mart(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
         "zombie_subscriptions": marts.ZOMBIE_COLUMNS,
         "mrr_snapshot_monthly": marts.SNAPSHOT_COLUMNS,
     }[name]
-    if name == "mrr_snapshot_monthly":
-        df = df.withColumn("report_month", F.col("report_month").cast("date"))
     return df.select(*order) if order else df
 
 

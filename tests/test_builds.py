@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from revbridge.operators import reports
 from revbridge.plans import builds, reporting
 from revbridge.schemas import ACCOUNTS
 from revbridge.sources.csv import ExtractLoadError, load_checked, write_csv
@@ -29,6 +30,27 @@ def test_rerun_replaces_every_mart(spark, sf_small, scratch):
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
 
 
+def test_months_of_the_snapshot_share_the_space_of_their_ids(spark, sf_small, scratch):
+    rows = builds.build_marts(spark, sf_small, scratch)["mrr_snapshot_monthly"]
+    written = sum(file.stat().st_size for file in Path(scratch, "mrr_snapshot_monthly").rglob("*.parquet"))
+    assert written < 45 * rows  # each row names its own key and three ids, 140 characters
+
+
+def test_trend_counts_a_subscription_once_a_month(spark):
+    months = [dt.date(2024, 12, 1), dt.date(2025, 1, 1)]
+    billed = [("S1", months[0], 5), ("S1", months[0], 7), ("S1", months[1], 7), ("S2", months[1], None), (None, months[1], 1)]
+    snapshot = spark.createDataFrame(billed, "subscription_id string, report_month date, mrr int").select(
+        "subscription_id",
+        "report_month",
+        F.col("mrr").cast("decimal(16,2)").alias("mrr_amount"),
+        (F.col("mrr") * 12).cast("decimal(18,2)").alias("arr_amount"),
+        F.lit("Matched").alias("reconciliation_status"),
+        F.lit("None").alias("data_quality_severity"),
+    )
+    got = [(r.report_month, r.active_subscriptions, int(r.total_mrr), int(r.total_arr)) for r in reports.mrr_trend(snapshot).collect()]
+    assert got == [(months[1], 2, 8, 96), (months[0], 1, 12, 144)]
+
+
 def test_month_freeze_replaces_only_its_month(spark, sf_small, scratch):
     dates = [dt.date(2025, 1, 31), dt.date(2025, 3, 31), dt.date(2025, 3, 10)]
     df = builds.month_end_snapshot_history(spark, sf_small, dates, output_dir=scratch)
