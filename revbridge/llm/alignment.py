@@ -4,9 +4,8 @@ Every text is tokenised in full by a byte-level BPE vocabulary (left) and a piec
 (right).  Where tokens of both end at the same byte, the text is cut; the tokens between two
 cuts are a group, and every left token of a group is linked with every right one.
 
-Most of this work repeats, word by word.  A shared end before a token that begins with a space
-on both sides is an anchor.  Anchors split a text into windows, short runs of token ids, and a
-window with ids that were seen before is not aligned again.
+A single space between two other characters parts the tokens of both sides, whatever stands around
+it.  So each word is tokenised and aligned once, many new ones at a time, and then looked up.
 
 How often two tokens are linked is counted over all documents.  Counts come back to documents
 in blocks: a block asks once for each pair of tokens in it, however many documents share it.
@@ -16,9 +15,9 @@ from __future__ import annotations
 
 import base64
 import gc
-from collections import Counter
+import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +34,10 @@ from revbridge.llm.words import slices
 
 #: Splits a text before its parts are merged into tokens; it belongs to the rank file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Windows remembered by a task before it starts afresh, and windows aligned at once.
-REMEMBERED = 1 << 17
+#: Spaces at which a text is cut into words: white space beside them would be joined with them into tokens.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Characters of the words remembered by a task before it starts afresh, and new words aligned at once.
+REMEMBERED = 1 << 21
 AT_ONCE = 1 << 14
 #: Links of a group that are listed one by one.
 SHORT = 64
@@ -44,12 +45,15 @@ SHORT = 64
 BLOCK_BYTES = 4 << 20
 
 
-class Window(NamedTuple):
-    """Groups of a window as text, the pair of each link, and links of long groups as pairs with their number."""
+class Words(NamedTuple):
+    """Aligned words: groups as text, tokens on either side, linked pairs and how often each is linked, and pairs by word."""
 
-    text: str
-    pairs: list[int]
-    repeated: list[tuple[int, int]]
+    texts: list[str]
+    n_left: np.ndarray
+    n_right: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
 
 
 class Aligned(NamedTuple):
@@ -67,106 +71,133 @@ NOTHING = Aligned(0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 class Aligner:
-    """Aligns texts; a pair of ids is written as ``left << 32 | right``."""
+    """Aligns texts, and remembers their words; a pair of ids is written as ``left << 32 | right``."""
 
     def __init__(self, ranks: bytes, pieces: bytes) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.left = tiktoken.Encoding("left", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self.right = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.left_bytes = [b""] * (max(merges.values()) + 1)
-        for token, rank in merges.items():
-            self.left_bytes[rank] = token
-        self.right_bytes = [self._piece(i) for i in range(self.right.get_piece_size())]
-        self.left_sizes, self.right_sizes = (np.array(list(map(len, x))) for x in (self.left_bytes, self.right_bytes))
-        self.names = list(map(str, range(max(len(self.left_bytes), len(self.right_bytes)))))
-        self.left_spaced, self.right_spaced = (
-            np.array([token.startswith(b" ") for token in x]) for x in (self.left_bytes, self.right_bytes)
-        )
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
-
-    def _piece(self, i: int) -> bytes:
-        piece = self.right.id_to_piece(i)
-        return bytes([int(piece[1:-1], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
+        self.left_sizes = np.zeros(max(merges.values()) + 1, np.int64)
+        self.left_sizes[list(merges.values())] = list(map(len, merges))
+        names = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
+        self.right_bytes = [
+            bytes([int(name[1:-1], 16)]) if self.right.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
+        ]
+        self.right_sizes = np.array(list(map(len, self.right_bytes)))
+        self.by_word = not any("▁" in name.lstrip("▁") for name in names)  # else a piece may reach into the next word
+        self.names = [f"{i}{mark}" for i in range(max(len(self.left_sizes), len(names))) for mark in ",|;"]
+        self.name_sizes = np.array(list(map(len, self.names)))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh with word 0, which stands for all words that the right side can't spell out."""
+        self.codes: dict[str, int] = {}
+        self.characters = 0
+        none = np.empty(0, np.int64)
+        self.words = Words([""], *(np.zeros(1, np.int64) for _ in range(3)), none, none)
+        self.first = np.zeros(1, np.int64)
 
     def align(self, text: str | None) -> Aligned:
         """Align a text with a space before it; one that either side can't spell out has no tokens."""
-        if not text:
-            return NOTHING
-        spaced = " " + text
-        left, right = tuple(self.left.encode_ordinary(spaced)), tuple(self.right.encode(text))
-        if spaced.encode() != b"".join(map(self.right_bytes.__getitem__, right)):  # the left side spells any bytes
+        return self.align_all([text])[0]
+
+    def align_all(self, texts: list[str | None]) -> list[Aligned]:
+        """Align each text as ``align`` does."""
+        if self.characters > REMEMBERED:
+            self._forget()
+        cut = BETWEEN_WORDS.split if self.by_word else lambda text: [text]
+        parts = [cut(text) if text else [] for text in texts]
+        self._learn(set().union(*parts).difference(self.codes))
+        return [self._looked_up(words) if words else NOTHING for words in parts]
+
+    def _looked_up(self, parts: list[str]) -> Aligned:
+        codes, words = np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts)), self.words
+        if not codes.all():
             return NOTHING
-        left_cuts, right_cuts, anchors = self._shared_ends(left, right)
-        texts, pairs, links = [], [], []
-        for at in range(0, len(anchors) - 1, AT_ONCE):
-            windows = self._windows(left, right, left_cuts, right_cuts, anchors[at : at + AT_ONCE + 1])
-            texts.append(";".join([w.text for w in windows]))
-            found = np.fromiter(chain.from_iterable([w.pairs for w in windows]), np.int64)
-            times = np.ones(len(found), np.int64)
-            repeated = [pair for w in windows if w.repeated for pair in w.repeated]
-            if repeated:
-                more = np.array(repeated, np.int64)
-                found, times = np.concatenate((found, more[:, 0])), np.concatenate((times, more[:, 1]))
-            _merge(pairs, links, found, times)
-        if len(pairs) > 1:
-            found, times = np.concatenate(pairs), np.concatenate(links)
-            pairs, links = [], []
-            _merge(pairs, links, found, times)
-        return Aligned(len(left), len(right), len(left_cuts) - 1, ";".join(texts), pairs[0], links[0])
-
-    def _shared_ends(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
-        """Tokens before each shared end on either side, from none on, and which of these ends are anchors."""
-        a, b = np.array(left), np.array(right)
-        left_ends, right_ends = np.cumsum(self.left_sizes[a]), np.cumsum(self.right_sizes[b])
-        partner = np.searchsorted(right_ends, left_ends[:-1])
-        at = np.flatnonzero(right_ends[partner] == left_ends[:-1]) + 1
-        to = partner[at - 1] + 1
-        spaced = np.flatnonzero(self.left_spaced[a[at]] & self.right_spaced[b[to]]) + 1
-        return [0, *at.tolist(), len(left)], [0, *to.tolist(), len(right)], [0, *spaced.tolist(), len(at) + 1]
-
-    def _windows(
-        self, left: tuple[int, ...], right: tuple[int, ...], left_cuts: list[int], right_cuts: list[int], anchors: list[int]
-    ) -> list[Window]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, windows, start = self.known, [], anchors[0]
-        i, k = left_cuts[start], right_cuts[start]
-        for end in anchors[1:]:
-            j, m = left_cuts[end], right_cuts[end]
-            ids = left[i:j], right[k:m]
-            window = known.get(ids)
-            if window is None:
-                window = known[ids] = self._align(left, right, left_cuts[start : end + 1], right_cuts[start : end + 1])
-            windows.append(window)
-            start, i, k = end, j, m
-        return windows
-
-    def _align(self, left: tuple[int, ...], right: tuple[int, ...], left_cuts: list[int], right_cuts: list[int]) -> Window:
-        names, texts, pairs, repeated = self.names, [], [], []
-        i, k = left_cuts[0], right_cuts[0]
-        for j, m in zip(left_cuts[1:], right_cuts[1:], strict=True):
-            if j - i == m - k == 1:
-                a, b = left[i], right[k]
-                texts.append(f"{names[a]}|{names[b]}")
-                pairs.append(a << 32 | b)
+        groups = ";".join(map(words.texts.__getitem__, codes.tolist()))
+        kinds, times = np.unique(codes, return_counts=True)
+        sizes = words.n_pairs[kinds]
+        at = _ranges(self.first[kinds], sizes)
+        pairs, links = _merged(words.pairs[at], words.links[at] * np.repeat(times, sizes))
+        return Aligned(int(words.n_left[codes].sum()), int(words.n_right[codes].sum()), groups.count("|"), groups, pairs, links)
+
+    def _learn(self, new: set[str]) -> None:
+        if not new:
+            return
+        joinable, learned = [], [self.words]
+        for part in new:
+            if not self.by_word or part[0].isspace() or part[-1].isspace():  # a text's ends; these would run together
+                self._learn_joined([part], learned)
             else:
-                texts.append(f"{','.join([names[a] for a in left[i:j]])}|{','.join([names[b] for b in right[k:m]])}")
-                if (j - i) * (m - k) <= SHORT:
-                    pairs += [a << 32 | b for a in left[i:j] for b in right[k:m]]
-                else:  # long groups repeat few tokens many times
-                    theirs = Counter(right[k:m]).items()
-                    repeated += [(a << 32 | b, n * times) for a, n in Counter(left[i:j]).items() for b, times in theirs]
-            i, k = j, m
-        return Window(";".join(texts), pairs, repeated)
-
-
-def _merge(pairs: list[np.ndarray], links: list[np.ndarray], found: np.ndarray, times: np.ndarray) -> None:
-    """Append the distinct pairs in order, and the links of each."""
-    order = np.argsort(found)
-    found = found[order]
-    first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-    pairs.append(found[first])
-    links.append(np.add.reduceat(times[order], first))
+                joinable.append(part)
+        for at in range(0, len(joinable), AT_ONCE):
+            self._learn_joined(joinable[at : at + AT_ONCE], learned)
+        self.words = Words(self.words.texts, *(np.concatenate(columns) for columns in list(zip(*learned, strict=True))[1:]))
+        self.first = np.cumsum(self.words.n_pairs) - self.words.n_pairs
+        self.characters += sum(map(len, new))
+
+    def _learn_joined(self, parts: list[str], learned: list[Words]) -> None:
+        text = " ".join(parts)
+        right = self.right.encode(text)
+        if (" " + text).encode() == b"".join(map(self.right_bytes.__getitem__, right)):  # the left side spells any bytes
+            known = self.words.texts
+            ends = np.cumsum([len(part.encode()) + 1 for part in parts])
+            learned.append(self._align(np.array(self.left.encode_ordinary(" " + text)), np.array(right), ends))
+            self.codes.update(zip(parts, range(len(known), len(known) + len(parts)), strict=True))
+            known += learned[-1].texts
+        elif len(parts) == 1:
+            self.codes[parts[0]] = 0
+        else:
+            self._learn_joined(parts[: len(parts) // 2], learned)
+            self._learn_joined(parts[len(parts) // 2 :], learned)
+
+    def _align(self, left: np.ndarray, right: np.ndarray, word_ends: np.ndarray) -> Words:
+        """Align the tokens of words that end at the given bytes."""
+        left_ends, right_ends = np.cumsum(self.left_sizes[left]), np.cumsum(self.right_sizes[right])
+        partner = np.searchsorted(right_ends, left_ends)
+        left_last = right_ends[partner] == left_ends
+        right_last = np.zeros(len(right), bool)
+        right_last[partner[left_last]] = True
+        left_stops, right_stops = np.flatnonzero(left_last) + 1, np.flatnonzero(right_last) + 1
+        ours, theirs = np.diff(left_stops, prepend=0), np.diff(right_stops, prepend=0)
+        last_groups = np.searchsorted(left_ends[left_last], word_ends)
+
+        named = np.empty(len(left) + len(right), np.int64)
+        named[np.arange(len(left)) + np.repeat(right_stops - theirs, ours)] = 3 * left + left_last
+        named[np.arange(len(right)) + np.repeat(left_stops, theirs)] = 3 * right + 2 * right_last
+        text = "".join(map(self.names.__getitem__, named.tolist()))
+        stops = np.cumsum(self.name_sizes[named])[(left_stops + right_stops)[last_groups] - 1].tolist()
+        texts = [text[start : stop - 1] for start, stop in zip([0, *stops], stops, strict=False)]
+
+        sizes, long = ours * theirs, {}
+        for group in np.flatnonzero(sizes > SHORT).tolist():  # long groups repeat few tokens many times
+            a, n = np.unique(left[left_stops[group] - ours[group] : left_stops[group]], return_counts=True)
+            b, m = np.unique(right[right_stops[group] - theirs[group] : right_stops[group]], return_counts=True)
+            long[group] = np.add.outer(a << 32, b).ravel(), np.outer(n, m).ravel()
+            sizes[group] = len(a) * len(b)
+        ends = np.cumsum(sizes)
+        inside, width = _ranges(np.zeros_like(sizes), sizes), np.repeat(theirs, sizes)
+        pairs = left[np.repeat(left_stops - ours, sizes) + inside // width] << 32
+        pairs |= right[np.repeat(right_stops - theirs, sizes) + inside % width]
+        links = np.ones(len(pairs), np.int64)
+        for group, (found, times) in long.items():
+            pairs[ends[group] - len(found) : ends[group]], links[ends[group] - len(found) : ends[group]] = found, times
+        by_word = (np.diff(stops[last_groups], prepend=0) for stops in (left_stops, right_stops, ends))
+        return Words(texts, *by_word, pairs, links)
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its size, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)
+
+
+def _merged(pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and the links of each."""
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+    return pairs[first], np.add.reduceat(links[order], first)
 
 
 def _alignments(ranks: bytes, pieces: bytes):
@@ -176,7 +207,7 @@ def _alignments(ranks: bytes, pieces: bytes):
         try:
             for batch in batches:
                 for part in slices(batch, "text", BLOCK_BYTES):
-                    rows = [aligner.align(text.as_py()) for text in part["text"]]
+                    rows = aligner.align_all(part["text"].to_pylist())
                     ends = np.cumsum([0, *(len(row.pairs) for row in rows)]).astype(np.int32)
                     lists = [
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([getattr(row, name) for row in rows])))

@@ -95,6 +95,31 @@ def test_windows_are_aligned_alike_when_memory_is_short(vocabularies, monkeypatc
         assert other.pairs.tolist() == one.pairs.tolist() and other.links.tolist() == one.links.tolist()
 
 
+def test_words_learned_together_are_aligned_as_in_their_texts(vocabularies):
+    texts = ["  two  ends \n", "a   b \n c\n d", "\u00a0x \u3000y\tz  ", "it's 12 34's ...  (x) \n\n  y", "no ▁ here", "zy" * 99 + " zy"]
+    for text, found in zip(texts, alignment.Aligner(*vocabularies).align_all(texts), strict=True):
+        groups = _groups(text)
+        assert found.groups == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+        assert (found.n_left, found.n_right) == tuple(sum(len(g[side]) for g in groups) for side in (0, 1))
+        assert found.links.sum() == sum(len(a) * len(b) for a, b in groups)
+
+
+def test_a_known_word_is_not_tokenised_again(vocabularies):
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode(self, text):
+            self.seen.append(text)
+            return self.tokenizer.encode(text)
+
+    aligner = alignment.Aligner(*vocabularies)
+    aligner.right = Watched(aligner.right)
+    aligner.align("the river runs past the mill")
+    aligner.align("past the mill the old river runs")
+    assert sorted(" ".join(aligner.right.seen).split()) == ["mill", "old", "past", "river", "runs", "the"]
+
+
 def test_digests_of_a_whole_table(spark, sf_small):
     rows = {r.doc_id: r for r in alignment.document_alignments(spark, sf_small).collect()}
     texts = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()
